@@ -47,18 +47,18 @@ def top_actor_days_per_op(rates_long: DataFrame, top: int = 10) -> DataFrame:
         "op_id", F.col("rank").cast("int").alias("rank"), "actor_id", "day", "rate")
 
 
-def op_usage(op_days: DataFrame, dictionary: DataFrame, labelled_counts: DataFrame) -> DataFrame:
+def op_usage(op_days: DataFrame, dictionary: DataFrame, flagged_counts: DataFrame) -> DataFrame:
     """Per dictionary op: events, actors, actor-days and events on flagged actor-days.
 
-    ``op_days`` is events reduced to (actor_id, day, op_id, n); ``labelled_counts``
-    is the long-form count table of labelled feature rows with ``is_flagged``.
+    ``op_days`` is events reduced to (actor_id, day, op_id, n); ``flagged_counts``
+    is the long-form count table (op_id, n) of the flagged feature rows.
     """
     usage = op_days.groupBy("op_id").agg(
         F.sum("n").alias("n_events"),
         F.countDistinct("actor_id").alias("n_actors"),
         F.count(F.lit(1)).alias("n_actor_days"),
     )
-    flagged = labelled_counts.where("is_flagged").groupBy("op_id").agg(F.sum("n").alias("n_flagged_events"))
+    flagged = flagged_counts.groupBy("op_id").agg(F.sum("n").alias("n_flagged_events"))
     out = dictionary.select("op_id").join(usage, "op_id", "left").join(flagged, "op_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("op_id",
