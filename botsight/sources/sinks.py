@@ -22,8 +22,12 @@ def write_metric_reports(reports: DataFrame, path: str) -> None:
     write_partitioned(reports.select("metric", "value", "model", "run_id"), path, ["model", "run_id"])
 
 
+REPORT_SCHEMA = "metric string, value double, model string, run_id string"
+
+
 def read_metric_reports(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("run_id", "model", "metric", "value")
+    """Stored reports; the schema keeps run ids as text (they look like numbers)."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(path).select("run_id", "model", "metric", "value")
 
 
 def write_curves(curves: DataFrame, path: str) -> None:
