@@ -128,13 +128,15 @@ def split_examples(df: DataFrame) -> DataFrame:
 
 
 def random_split(df: DataFrame, seed: int = 22, weights=(0.7, 0.3)) -> DataFrame:
-    """Adds ``split`` from a seeded random draw per row, unstratified.
+    """Adds ``split`` from ``randomSplit(weights, seed)``, unstratified.
 
-    Unlike ``randomSplit`` this is one column, so train and test come from a
-    single pass and stay disjoint and complete by construction.
+    ``randomSplit`` samples each half in its own pass, so ``df`` should be
+    materialised (checkpointed) first; then the halves are disjoint and
+    complete, and the assignment is reproducible for the same input.
     """
-    cut = weights[0] / float(sum(weights))
-    return df.withColumn("split", F.when(F.rand(seed) < F.lit(cut), F.lit("train")).otherwise(F.lit("test")))
+    train, test = df.randomSplit(list(weights), seed)
+    return (train.withColumn("split", F.lit("train"))
+            .unionByName(test.withColumn("split", F.lit("test"))))
 
 
 def class_balance(split_df: DataFrame) -> DataFrame:

@@ -26,18 +26,21 @@ class DetectionInputs:
     """Raw inputs and the stages derived from them.
 
     Either give a ``data_dir`` holding ``action_log``, ``op_codes`` and
-    ``flagged_players`` parquet tables, or pass DataFrames directly.
+    ``flagged_players`` parquet tables, or pass DataFrames directly.  Given
+    ``events`` (actor_id, day, ts, op_id) replace the parsed log, so the
+    feature stages also run on events that never were log lines.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *,
                  action_log: DataFrame | None = None, op_codes: DataFrame | None = None,
-                 flagged: DataFrame | None = None, year: int | None = LOG_YEAR,
-                 on_missing_day: str = "error"):
+                 flagged: DataFrame | None = None, events: DataFrame | None = None,
+                 year: int | None = LOG_YEAR, on_missing_day: str = "error"):
         self.spark = spark
         self.data_dir = data_dir
         self._action_log = action_log
         self._op_codes = op_codes
         self._flagged = flagged
+        self._events = events
         self.year = year
         self.on_missing_day = on_missing_day
 
@@ -88,8 +91,19 @@ class DetectionInputs:
 
     @cached_property
     def events(self) -> DataFrame:
+        if self._events is not None:
+            return self._events
         return self.parsed.select(*PA.EVENT_COLUMNS)
 
+    def with_events(self, events: DataFrame) -> "DetectionInputs":
+        """The same dictionary and flagged list over another set of events."""
+        other = DetectionInputs(self.spark, self.data_dir, action_log=self._action_log,
+                                op_codes=self.op_codes, flagged=self.flagged, events=events,
+                                year=self.year, on_missing_day=self.on_missing_day)
+        other.__dict__["dictionary"] = self.dictionary
+        other.__dict__["dictionary_info"] = self.dictionary_info
+        return other
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return (self.classified.where(F.col("reason").isNotNull())
