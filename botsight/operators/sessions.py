@@ -45,7 +45,16 @@ def daily_activity(events: DataFrame, dictionary: DataFrame | None = None,
     op_counts, a map from ``feature_idx`` to event count (needs
     ``dictionary``; empty without it).
     """
-    ops = actor_day_ops(events)
+    return activity_from_ops(actor_day_ops(events), dictionary, broadcast_dictionary)
+
+
+def activity_from_ops(ops: DataFrame, dictionary: DataFrame | None = None,
+                      broadcast_dictionary: bool = True) -> DataFrame:
+    """``daily_activity`` from rows already reduced by ``actor_day_ops``.
+
+    Streaming jobs keep those per-op totals as state and rebuild the
+    actor-days they touch from them.
+    """
     if dictionary is not None:
         slots = dictionary.select("op_id", "feature_idx")
         if broadcast_dictionary:
