@@ -4,6 +4,9 @@ A line looks like ``2016-03-01 10:10:00 PLAYER|[5300101][z7]item9,p1,3``:
 a leading timestamp, then a marker ``PLAYER|[`` or ``LOGIN|[`` with a
 seven-digit op code and ``]``, then the argument list.  All expressions are
 built-in Spark functions, so they run inside whole-stage code generation.
+Parsing reads every byte of the log, so each line gets one regex scan (for
+the marker); the timestamp is checked on the fixed-width prefix and the
+trimming uses character-set trims rather than regex replaces.
 """
 
 from __future__ import annotations
@@ -11,24 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading timestamp, to the second.
-TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})"
+# Leading timestamp, to the second: the first 19 characters must have this shape.
+TIMESTAMP_WIDTH = 19
+TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 # First marker whose op code has exactly seven digits followed by ']'.
-OP_PATTERN = r"(?:PLAYER|LOGIN)\|\[([0-9]{7})\]"
-# Everything after that same first marker (DOTALL: free text may hold line breaks).
-ARGS_PATTERN = r"(?s)(?:PLAYER|LOGIN)\|\[[0-9]{7}\](.*)"
-# Characters U+0000..U+0020 trimmed from both ends of the actor field.
-EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
-TRAILING_BRACKETS_PATTERN = r"\]+$"
-
-
-def _nonempty(col: Column) -> Column:
-    return F.nullif(col, F.lit(""))
+MARKER_PATTERN = r"(?:PLAYER|LOGIN)\|\[[0-9]{7}\]"
+# After the channel word: '|[' + 7 digits + ']'.
+CODE_OFFSET = 2
+CODE_WIDTH = 7
+ARGS_OFFSET = 10
+# Characters U+0000..U+0020 are trimmed from both ends of the actor field.
+EDGE_CONTROL_CODES = range(0x00, 0x21)
 
 
 def timestamp_text(line: Column) -> Column:
     """The leading ``yyyy-MM-dd HH:mm:ss`` text, or null when the line lacks it."""
-    return _nonempty(F.regexp_extract(line, TIMESTAMP_PATTERN, 1))
+    head = F.substring(line, 1, TIMESTAMP_WIDTH)
+    return F.when(head.rlike(TIMESTAMP_SHAPE), head)
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -36,16 +38,35 @@ def parse_timestamp(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
-def op_code(line: Column) -> Column:
+def marker_bar(line: Column) -> Column:
+    """1-based position of the ``|`` of the first complete marker, or null.
+
+    Fast path: the first ``|[`` of the line, checked in place (channel word
+    before it, seven digits and ``]`` after it).  Every marker contains
+    ``|[``, so when that check passes it is the first marker.  Only lines
+    where it fails (another channel word first, an 8-digit code) fall back
+    to a regex scan.
+    """
+    bar = F.instr(line, "|[")
+    word = (((bar > 6) & (F.substr(line, bar - 6, F.lit(6)) == F.lit("PLAYER")))
+            | ((bar > 5) & (F.substr(line, bar - 5, F.lit(5)) == F.lit("LOGIN"))))
+    code = F.substr(line, bar + F.lit(CODE_OFFSET), F.lit(CODE_WIDTH + 1)).rlike(r"^[0-9]{7}\]")
+    start = F.regexp_instr(line, F.lit(MARKER_PATTERN))
+    scanned = start + F.when(F.substr(line, start, F.lit(1)) == F.lit("P"), F.lit(6)).otherwise(F.lit(5))
+    return F.when((bar > 0) & word & code, bar).when(start > 0, scanned)
+
+
+def op_code(line: Column, bar: Column | None = None) -> Column:
     """The seven digits of the first complete marker, or null."""
-    return _nonempty(F.regexp_extract(line, OP_PATTERN, 1))
+    bar = marker_bar(line) if bar is None else bar
+    return F.substr(line, bar + F.lit(CODE_OFFSET), F.lit(CODE_WIDTH))
 
 
-def argument_text(line: Column) -> Column:
+def argument_text(line: Column, bar: Column | None = None) -> Column:
     """Argument text: after the marker, trailing ``]`` removed, then after the last ``]``."""
-    after_marker = F.regexp_extract(line, ARGS_PATTERN, 1)
-    stripped = F.regexp_replace(after_marker, TRAILING_BRACKETS_PATTERN, "")
-    return F.substring_index(stripped, "]", -1)
+    bar = marker_bar(line) if bar is None else bar
+    after_marker = F.substr(line, bar + F.lit(ARGS_OFFSET))
+    return F.substring_index(F.rtrim(after_marker, F.lit("]")), "]", -1)
 
 
 def argument_field(args: Column, position: Column) -> Column:
@@ -55,4 +76,5 @@ def argument_field(args: Column, position: Column) -> Column:
 
 def trim_edge_controls(text: Column) -> Column:
     """Remove U+0000..U+0020 from both ends; a no-break space is kept."""
-    return F.regexp_replace(text, EDGE_CONTROL_PATTERN, "")
+    controls = F.concat(*[F.char(F.lit(code)) for code in EDGE_CONTROL_CODES])
+    return F.btrim(text, controls)

@@ -74,6 +74,23 @@ def inspect_dictionary(dictionary: DataFrame) -> DictionaryInfo:
     return DictionaryInfo(int(row["n"]), bool(row["login"]), bool(row["logout"]))
 
 
+def localize(dictionary: DataFrame) -> tuple[DataFrame, DictionaryInfo]:
+    """Collect a dictionary of checked size into a local table, with its facts.
+
+    At most ``MAX_BROADCAST_OPS + 1`` rows are fetched; a dictionary within
+    the bound becomes a local relation that every join broadcasts without
+    re-running its aggregation, and a larger one stays distributed (and is
+    joined by shuffle).
+    """
+    rows = dictionary.limit(MAX_BROADCAST_OPS + 1).collect()
+    if len(rows) > MAX_BROADCAST_OPS:
+        return dictionary, inspect_dictionary(dictionary)
+    ops = {r["op_id"] for r in rows}
+    info = DictionaryInfo(len(rows), LOGIN_OP in ops, LOGOUT_OP in ops)
+    spark = dictionary.sparkSession
+    return spark.createDataFrame(rows, dictionary.schema), info
+
+
 def require_session_ops(info: DictionaryInfo) -> None:
     """Fail early: without login and logout codes no actor-day can qualify."""
     missing = [code for code, ok in ((LOGIN_OP, info.has_login), (LOGOUT_OP, info.has_logout)) if not ok]

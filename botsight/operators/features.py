@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..constants import FLAGGED_LABEL, NORMAL_LABEL
 from ..functions.hashing import hash_split
-from ..functions.vectors import l2_normalize
+from ..functions.vectors import with_unit_norm
 
 KEY = ("actor_id", "day")
 ON_MISSING_DAY = ("error", "drop", "normal")
@@ -119,7 +119,7 @@ def check_flagged_coverage(days: DataFrame, flagged: DataFrame) -> None:
 
 def normalize(df: DataFrame, input_col: str = "rates", output_col: str = "features") -> DataFrame:
     """Scales an array column to unit Euclidean norm; zero vectors stay zero."""
-    return df.withColumn(output_col, l2_normalize(F.col(input_col)))
+    return with_unit_norm(df, input_col, output_col)
 
 
 def split_examples(df: DataFrame) -> DataFrame:

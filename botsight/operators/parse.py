@@ -39,12 +39,13 @@ def classify_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = L
     received_at) are carried through.  ``dictionary`` is the output of
     ``load_op_dictionary``.  ``year=None`` accepts any year.
     """
-    ts_text = P.timestamp_text(F.col("line"))
-    fields = lines.select(
-        "*",
-        ts_text.alias("_ts_text"),
-        P.op_code(F.col("line")).alias("op_id"),
-        P.argument_text(F.col("line")).alias("_args"),
+    line = F.col("line")
+    located = lines.select("*", P.marker_bar(line).alias("_bar"))
+    fields = located.select(
+        *lines.columns,
+        P.timestamp_text(line).alias("_ts_text"),
+        P.op_code(line, F.col("_bar")).alias("op_id"),
+        P.argument_text(line, F.col("_bar")).alias("_args"),
     )
     positions = dictionary.select("op_id", F.col("actor_idx").alias("_actor_idx"))
     if broadcast_dictionary:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..constants import SAVED_WIDTH
-from ..functions.vectors import densify, l2_normalize, strictly_increasing
+from ..functions.vectors import strictly_increasing, with_dense, with_unit_norm
 
 
 def saved_vector_problem(width: int = SAVED_WIDTH):
@@ -23,8 +23,8 @@ def saved_vector_problem(width: int = SAVED_WIDTH):
 def reload_saved_features(saved: DataFrame, width: int = SAVED_WIDTH) -> DataFrame:
     """Valid saved rows as dense ``features`` arrays of ``width`` slots."""
     valid = saved.where(saved_vector_problem(width).isNull())
-    return valid.select("example_id", "label",
-                        densify(F.col("indices"), F.col("values"), F.col("size")).alias("features"))
+    dense = with_dense(valid, "indices", "values", F.col("size"), "features")
+    return dense.select("example_id", "label", "features")
 
 
 def quarantine_saved_features(saved: DataFrame, width: int = SAVED_WIDTH) -> DataFrame:
@@ -35,7 +35,7 @@ def quarantine_saved_features(saved: DataFrame, width: int = SAVED_WIDTH) -> Dat
 
 def normalize_saved_features(dense: DataFrame) -> DataFrame:
     """Reloaded vectors scaled to unit Euclidean norm; zero vectors stay zero."""
-    return dense.withColumn("features", l2_normalize(F.col("features")))
+    return with_unit_norm(dense, "features", "features")
 
 
 def saved_feature_profile(dense: DataFrame) -> DataFrame:

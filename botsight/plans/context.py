@@ -61,13 +61,18 @@ class DetectionInputs:
     def flagged(self) -> DataFrame:
         return self._flagged if self._flagged is not None else T.read_flagged(self.spark, self._path("flagged_players"))
 
+    @cached_property
+    def _localized(self) -> tuple[DataFrame, D.DictionaryInfo]:
+        return D.localize(D.load_op_dictionary(self.op_codes))
+
     @cached_property
     def dictionary(self) -> DataFrame:
-        return D.load_op_dictionary(self.op_codes)
+        """The dictionary in force, as a local table when its size allows."""
+        return self._localized[0]
 
     @cached_property
     def dictionary_info(self) -> D.DictionaryInfo:
-        return D.inspect_dictionary(self.dictionary)
+        return self._localized[1]
 
     def require_session_ops(self) -> None:
         D.require_session_ops(self.dictionary_info)
@@ -100,8 +105,7 @@ class DetectionInputs:
         other = DetectionInputs(self.spark, self.data_dir, action_log=self._action_log,
                                 op_codes=self.op_codes, flagged=self.flagged, events=events,
                                 year=self.year, on_missing_day=self.on_missing_day)
-        other.__dict__["dictionary"] = self.dictionary
-        other.__dict__["dictionary_info"] = self.dictionary_info
+        other.__dict__["_localized"] = self._localized
         return other
 
     @cached_property

@@ -30,7 +30,7 @@ def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = DetectionInputs(spark, data_dir)
     dedup = DetectionInputs(spark, data_dir, action_log=A.first_copies(ctx.action_log),
                             op_codes=ctx.op_codes, flagged=ctx.flagged)
-    dedup.__dict__["dictionary_info"] = ctx.dictionary_info
+    dedup.__dict__["_localized"] = ctx._localized
     changed = compare_builds(ctx.features, dedup.features, "full_hours", "dedup_hours")
     # Copies of one text parse to the same actor-day: extra copies per actor-day.
     repeats = (ctx.parsed.groupBy(*KEY, "line").agg(F.count(F.lit(1)).alias("_copies"))

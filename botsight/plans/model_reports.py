@@ -36,9 +36,16 @@ def examples_from_features(features: DataFrame, normalize: bool = True) -> DataF
 
 @contextmanager
 def materialized(df: DataFrame):
-    """Checkpoint ``df`` to the shared folder and keep it cached for the block."""
+    """Checkpoint ``df`` to the shared folder and keep it cached for the block.
+
+    The rows are cached before the checkpoint so that writing it does not
+    recompute the lineage; the checkpointed copy is what the block uses, so a
+    lost executor re-reads files instead of re-running the whole job.
+    """
     shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True).persist()
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True).persist()
+    cached.unpersist()
     try:
         yield stored
     finally:
@@ -121,8 +128,11 @@ def _single_model(spark: SparkSession, data_dir: str, fn):
 
 
 def _collect_rows(df: DataFrame) -> DataFrame:
-    """Hold-out rows are a fraction of the feature table; store them once."""
-    return df.checkpoint(eager=True)
+    """Store the hold-out rows once, so the model is not re-applied per action."""
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
 
 
 def svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

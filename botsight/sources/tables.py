@@ -53,9 +53,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan with fewer partitions than cores across all cores.
+
+    A large log arrives as many files and splits, so its scan is already
+    parallel and is returned unchanged.  A small one (a single file with
+    one row group) would run all parsing in one task; hashing it on a
+    unique key (no sort, unlike round-robin) is cheap and lets every core
+    parse.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
 def read_action_log(spark: SparkSession, path: str) -> DataFrame:
     """Raw log lines with their lineage columns (line_id, source, received_at)."""
-    return spark.read.schema(ACTION_LOG_SCHEMA).parquet(path)
+    return spread_small_scan(spark.read.schema(ACTION_LOG_SCHEMA).parquet(path), "line_id")
 
 
 def read_log_text(spark: SparkSession, path: str) -> DataFrame:
