@@ -145,3 +145,15 @@ SELECT label, CAST(slot AS INTEGER) AS slot, count(*) AS n_rows,
 FROM (SELECT label, unnest(features) AS x, unnest(range(len(features))) AS slot FROM dense)
 GROUP BY label, slot
 """
+
+QUARANTINED_SAVED_FEATURES_SQL = r"""
+SELECT * FROM (SELECT *, CASE
+    WHEN size <> 200 THEN 'wrong_size'
+    WHEN len(indices) <> len("values") THEN 'length_mismatch'
+    WHEN NOT coalesce(list_bool_and(list_transform(indices, lambda i: i >= 0 AND i < size)), true)
+        THEN 'index_out_of_range'
+    WHEN list_sort(indices) <> indices OR len(list_distinct(indices)) <> len(indices) THEN 'indices_not_increasing'
+    WHEN list_count("values") <> len("values") THEN 'null_value'
+END AS reason
+FROM saved_features) WHERE reason IS NOT NULL
+"""

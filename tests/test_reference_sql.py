@@ -61,6 +61,7 @@ CASES = [
     (FR.reload_saved_features, FQ.RELOADED_SAVED_FEATURES_SQL),
     (FR.normalize_saved_features, FQ.NORMALIZED_SAVED_FEATURES_SQL),
     (FR.saved_feature_profile, FQ.SAVED_FEATURE_PROFILE_SQL),
+    (FR.saved_feature_quarantine, FQ.QUARANTINED_SAVED_FEATURES_SQL),
     (SR.threshold_curve, SQ.THRESHOLD_CURVE_SQL),
     (SR.score_metrics, SQ.SCORE_AREAS_SQL),
     (SR.flagged_score_metrics, SQ.FLAGGED_SCORE_AREAS_SQL),
@@ -81,7 +82,7 @@ CASES = [
 ODD_CASES = [c for c in CASES if c[0] in (
     LR.parse_action_log, LR.quarantine_bad_lines, LR.load_op_dictionary, LR.flagged_pairs,
     LR.actor_days, LR.online_hours, LR.duplicate_lines, LR.whitespace_mismatched_flags,
-    FR.build_labelled_features, FR.split_examples, FR.reload_saved_features,
+    FR.build_labelled_features, FR.split_examples, FR.reload_saved_features, FR.saved_feature_quarantine,
     SR.threshold_curve, SR.score_metrics, SR.prediction_metrics)]
 
 
