@@ -94,9 +94,11 @@ def attach_labels(days: DataFrame, flagged: DataFrame, on_missing_day: str = "er
     is_flagged = F.coalesce(F.col("_flag"), F.lit(False))
     labelled = labelled.withColumn("is_flagged", is_flagged).drop("_flag")
     if on_missing_day != "normal":
-        # Distinct flagged days: one row per calendar day, a small table.
+        # Distinct flagged days: one row per calendar day, bounded by the time
+        # span rather than the data volume, so it is broadcast; a shuffle on
+        # ``day`` alone would put a busy day's rows in one task.
         listed = flagged.select("day").distinct().withColumn("_listed", F.lit(True))
-        labelled = labelled.join(listed, "day", "left")
+        labelled = labelled.join(F.broadcast(listed), "day", "left")
         if on_missing_day == "error":
             guard = F.when(F.col("_listed").isNull(),
                            F.raise_error(F.concat(F.lit("flagged list has no entry for day "),

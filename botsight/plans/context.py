@@ -100,6 +100,14 @@ class DetectionInputs:
             return self._events
         return self.parsed.select(*PA.EVENT_COLUMNS)
 
+    def with_lines(self, action_log: DataFrame) -> "DetectionInputs":
+        """The same dictionary and flagged list over other raw lines."""
+        other = DetectionInputs(self.spark, self.data_dir, action_log=action_log,
+                                op_codes=self.op_codes, flagged=self.flagged,
+                                year=self.year, on_missing_day=self.on_missing_day)
+        other.__dict__["_localized"] = self._localized
+        return other
+
     def with_events(self, events: DataFrame) -> "DetectionInputs":
         """The same dictionary and flagged list over another set of events."""
         other = DetectionInputs(self.spark, self.data_dir, action_log=self._action_log,

@@ -88,7 +88,13 @@ def merge_batch(ctx: DetectionInputs, batch_day, store_path: str, table_path: st
     """
     spark = ctx.spark
     batch = str(batch_day)
-    received = ctx.parsed.where(F.to_date("received_at") == F.lit(batch_day))
+    # A time range on the raw lines reaches the parquet scan (row-group
+    # statistics; the log is written in receipt order), so a batch reads
+    # only its own day of lines rather than the whole log.
+    start = F.lit(str(batch_day)).cast("timestamp_ntz")
+    lines = ctx.action_log.where((F.col("received_at") >= start)
+                                 & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
+    received = ctx.with_lines(lines).parsed
     new_events = received.select("line_id", *KEY, "ts", "op_id").withColumn("batch", F.lit(batch))
     sinks.write_partitioned(new_events, store_path, ["day", "batch"])
     stored = spark.read.parquet(store_path)
