@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..constants import LOG_YEAR
 from ..functions import parsing as P
-from .dictionary import MAX_BROADCAST_OPS
 
 # Quarantine reasons, in the order the checks are made.
 REASONS = (
@@ -72,20 +71,32 @@ def classify_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = L
             .drop("_ts_text", "_args", "_actor_idx", "_raw_actor"))
 
 
+# Reasons that ``strict`` parsing treats as broken input rather than noise.
+STRICT_REASONS = ("missing_actor", "empty_actor")
+
+
 def parsed_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR,
-                 broadcast_dictionary: bool = True) -> DataFrame:
-    """Lines that parse, keeping the event columns and every input column."""
+                 broadcast_dictionary: bool = True, strict: bool = False) -> DataFrame:
+    """Lines that parse, keeping the event columns and every input column.
+
+    With ``strict=True`` a line whose op is known but whose actor field is
+    missing or empty fails the job instead of being dropped.
+    """
     classified = classify_lines(lines, dictionary, year, broadcast_dictionary)
+    if strict:
+        bad = F.col("reason").isin(*STRICT_REASONS)
+        message = F.concat(F.lit("malformed log line ("), F.col("reason"), F.lit("): "), F.col("line"))
+        classified = classified.where(F.coalesce(F.when(bad, F.raise_error(message)).cast("boolean"), F.lit(True)))
     return classified.where(F.col("reason").isNull()).drop("reason")
 
 
 def parse_action_log(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR,
-                     broadcast_dictionary: bool = True) -> DataFrame:
+                     broadcast_dictionary: bool = True, strict: bool = False) -> DataFrame:
     """One event per parsing line: ``line_id, actor_id, day, ts, op_id``.
 
     Repeated lines give repeated events; each keeps its own ``line_id``.
     """
-    return parsed_lines(lines, dictionary, year, broadcast_dictionary).select(*EVENT_COLUMNS)
+    return parsed_lines(lines, dictionary, year, broadcast_dictionary, strict).select(*EVENT_COLUMNS)
 
 
 def quarantine_bad_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR,
@@ -95,7 +106,3 @@ def quarantine_bad_lines(lines: DataFrame, dictionary: DataFrame, year: int | No
     return (classified.where(F.col("reason").isNotNull())
             .select("line_id", "source", "reason", "line"))
 
-
-def broadcast_ok(n_ops: int) -> bool:
-    """Whether a dictionary of ``n_ops`` entries may be broadcast."""
-    return n_ops <= MAX_BROADCAST_OPS

@@ -28,7 +28,8 @@ def busiest_actors(events: DataFrame, top: int = 20) -> DataFrame:
     its own k best and only those reach the final merge.
     """
     counts = events.groupBy("actor_id").agg(F.count(F.lit(1)).alias("n_events"))
-    total = events.select(F.count(F.lit(1))).scalar()
+    # The total comes from the same per-actor counts, so the log is scanned once.
+    total = counts.select(F.sum("n_events")).scalar()
     best = counts.orderBy(F.desc("n_events"), F.asc("actor_id")).limit(top)
     rank = F.row_number().over(Window.orderBy(F.desc("n_events"), F.asc("actor_id")))
     return best.select(rank.cast("int").alias("rank"), "actor_id", "n_events",

@@ -73,18 +73,21 @@ def model_predictions(name: str, examples: DataFrame, keys: list[str], with_marg
 
 
 def evaluate_models(examples: DataFrame, keys: list[str]) -> DataFrame:
-    """Train all five models on one split; one row per (model, metric) on test rows."""
-    reports = []
-    for name in SCORING_MODELS:
-        scored = model_scores(name, examples, keys).withColumn("model", F.lit(name))
-        reports.append(RP.score_report(CV.score_metrics(scored, ["model"]), ["model"]))
-    for name in PREDICTING_MODELS:
-        predicted = model_predictions(name, examples, keys).withColumn("model", F.lit(name))
-        reports.append(RP.prediction_report(C.prediction_metrics(predicted, ["model"]), ["model"]))
-    out = reports[0]
-    for extra in reports[1:]:
-        out = out.unionByName(extra)
-    return out
+    """Train all five models on one split; one row per (model, metric) on test rows.
+
+    The hold-out rows of all scoring models are measured in one grouped pass,
+    and likewise those of all predicting models.
+    """
+    scored = [model_scores(name, examples, keys).withColumn("model", F.lit(name)) for name in SCORING_MODELS]
+    predicted = [model_predictions(name, examples, keys).withColumn("model", F.lit(name))
+                 for name in PREDICTING_MODELS]
+    scores, predictions = scored[0], predicted[0]
+    for extra in scored[1:]:
+        scores = scores.unionByName(extra)
+    for extra in predicted[1:]:
+        predictions = predictions.unionByName(extra)
+    return RP.score_report(CV.score_metrics(scores, ["model"]), ["model"]).unionByName(
+        RP.prediction_report(C.prediction_metrics(predictions, ["model"]), ["model"]))
 
 
 def store_report(report: DataFrame, path: str, run_id: str) -> DataFrame:

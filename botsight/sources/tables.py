@@ -104,7 +104,7 @@ def read_op_codes_text(spark: SparkSession, path: str) -> DataFrame:
     return (exploded.where(F.trim("text") != "")
             .select((F.col("pos") + 1).cast("int").alias("line_no"),
                     F.get(fields, 0).alias("op_id"),
-                    F.try_cast(F.trim(F.get(fields, 1)), "int").alias("actor_idx"),
+                    F.trim(F.get(fields, 1)).try_cast("int").alias("actor_idx"),
                     F.lit(None).cast("string").alias("op_name")))
 
 
@@ -120,7 +120,7 @@ def read_flagged_text(spark: SparkSession, path: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path)
-            .select("day".try_cast("date").alias("day"), "actor_id"))
+            .select(F.col("day").try_cast("date").alias("day"), "actor_id"))
 
 
 def read_saved_features(spark: SparkSession, path: str) -> DataFrame:
