@@ -157,3 +157,39 @@ SELECT * FROM (SELECT *, CASE
 END AS reason
 FROM saved_features) WHERE reason IS NOT NULL
 """
+
+
+def features_cte(log_source: str = "action_log", event_filter: str = "TRUE") -> str:
+    """``FEATURES_CTE`` over another set of raw lines and/or a filter on parsed lines."""
+    cte = FEATURES_CTE.replace("    FROM action_log\n),\nlooked_up", f"    FROM {log_source}\n),\nlooked_up")
+    return cte.replace("events AS (SELECT line_id, actor_id, day, ts, op_id FROM parsed)",
+                       f"events AS (SELECT line_id, actor_id, day, ts, op_id FROM parsed WHERE {event_filter})")
+
+
+_FEATURE_ROWS = " SELECT actor_id, day, online_hours, rates FROM features"
+
+# Each byte-identical line text kept once, at its smallest line_id.
+_FIRST_COPIES = "(SELECT * FROM action_log QUALIFY row_number() OVER (PARTITION BY line ORDER BY line_id) = 1)"
+
+DUPLICATE_IMPACT_SQL = ("WITH full_build AS (" + features_cte() + _FEATURE_ROWS + "),\n"
+                        "dedup_build AS (" + features_cte(_FIRST_COPIES) + _FEATURE_ROWS + "),\n"
+                        "repeats AS (" + FEATURES_CTE + r"""
+    SELECT actor_id, day, sum(copies - 1) AS n_repeats
+    FROM (SELECT actor_id, day, line, count(*) AS copies FROM parsed GROUP BY ALL HAVING count(*) > 1)
+    GROUP BY ALL)
+SELECT actor_id, day, f.online_hours AS full_hours, d.online_hours AS dedup_hours,
+       CAST(coalesce(r.n_repeats, 0) AS BIGINT) AS n_repeats
+FROM full_build f FULL JOIN dedup_build d USING (actor_id, day)
+LEFT JOIN repeats r USING (actor_id, day)
+WHERE f.online_hours IS NULL OR d.online_hours IS NULL OR f.online_hours <> d.online_hours OR f.rates <> d.rates
+""")
+
+LATE_DATA_RESTATEMENT_SQL = (
+    "WITH on_time AS (" + features_cte(event_filter="received_at < CAST(day AS TIMESTAMP) + INTERVAL 25 HOUR")
+    + _FEATURE_ROWS + "),\nfinal_build AS (" + features_cte() + _FEATURE_ROWS + r""")
+SELECT actor_id, day, o.online_hours AS on_time_hours, f.online_hours AS final_hours,
+       coalesce(o.online_hours IS NOT NULL AND f.online_hours IS NOT NULL AND o.rates <> f.rates, false)
+           AS rates_changed
+FROM on_time o FULL JOIN final_build f USING (actor_id, day)
+WHERE o.online_hours IS NULL OR f.online_hours IS NULL OR o.online_hours <> f.online_hours OR o.rates <> f.rates
+""")

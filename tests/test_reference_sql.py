@@ -74,6 +74,8 @@ CASES = [
     (SR.run_over_run_metrics, SQ.RUN_OVER_RUN_SQL),
     (SR.model_agreement, SQ.MODEL_AGREEMENT_SQL),
     (SR.best_model_per_run, SQ.BEST_MODEL_PER_RUN_SQL),
+    (I.duplicate_impact, FQ.DUPLICATE_IMPACT_SQL),
+    (I.late_data_restatement, FQ.LATE_DATA_RESTATEMENT_SQL),
     (MR.bayes_parameters, MQ.BAYES_PARAMETERS_SQL),
     (MR.bayes_predictions, MQ.BAYES_PREDICTIONS_SQL),
 ]
