@@ -28,4 +28,4 @@ def bayes_parameters(train: DataFrame, n_slots: int, features_col: str = "featur
         "label", F.col("feature_idx").cast("int").alias("feature_idx"),
         (F.log(F.col("s") + F.lit(smoothing))
          - F.log(F.sum("s").over(per_class) + F.lit(n_slots * smoothing))).alias("log_theta"))
-    return theta.join(F.broadcast(priors), "label").select("label", "feature_idx", "log_prior", "log_theta")
+    return theta.join(priors, "label").select("label", "feature_idx", "log_prior", "log_theta")

@@ -97,7 +97,3 @@ def require_session_ops(info: DictionaryInfo) -> None:
     if missing:
         raise DictionaryError(f"operation dictionary lacks session op(s): {', '.join(missing)}")
 
-
-def maybe_broadcast(dictionary: DataFrame, info: DictionaryInfo) -> DataFrame:
-    """Broadcast the dictionary only when its measured size allows it."""
-    return F.broadcast(dictionary) if info.broadcastable else dictionary

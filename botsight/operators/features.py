@@ -49,15 +49,15 @@ def explode_slots(df: DataFrame, array_col: str, value_col: str, dictionary: Dat
     return exploded.join(slots, "feature_idx").select(*KEY, "op_id", "feature_idx", value_col)
 
 
-def action_counts(rated: DataFrame, dictionary: DataFrame) -> DataFrame:
+def action_counts(rated: DataFrame, dictionary: DataFrame, broadcast_dictionary: bool = True) -> DataFrame:
     """Zero-filled count of every dictionary op per kept actor-day (long form)."""
-    out = explode_slots(rated, "counts", "n", dictionary)
+    out = explode_slots(rated, "counts", "n", dictionary, broadcast_dictionary)
     return out.withColumn("n", F.col("n").cast("bigint"))
 
 
-def action_rates(rated: DataFrame, dictionary: DataFrame) -> DataFrame:
+def action_rates(rated: DataFrame, dictionary: DataFrame, broadcast_dictionary: bool = True) -> DataFrame:
     """Actions per online hour of every dictionary op per kept actor-day (long form)."""
-    return explode_slots(rated, "rates", "rate", dictionary)
+    return explode_slots(rated, "rates", "rate", dictionary, broadcast_dictionary)
 
 
 def flagged_pairs(flagged: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def op_usage(op_days: DataFrame, dictionary: DataFrame, flagged_counts: DataFram
                       F.coalesce(F.col("n_flagged_events").cast("bigint"), zero).alias("n_flagged_events"))
 
 
-def flagged_rate_profile(labelled: DataFrame, dictionary: DataFrame) -> DataFrame:
+def flagged_rate_profile(labelled: DataFrame, dictionary: DataFrame, broadcast_dictionary: bool = True) -> DataFrame:
     """Per (op, is_flagged): actor-days, mean rate and mean share of the unit vector."""
     pairs = labelled.select("is_flagged", F.posexplode(F.arrays_zip("rates", "features")).alias("feature_idx", "v"))
     per_slot = pairs.groupBy("feature_idx", "is_flagged").agg(
@@ -77,7 +77,9 @@ def flagged_rate_profile(labelled: DataFrame, dictionary: DataFrame) -> DataFram
         F.avg("v.rates").alias("mean_rate"),
         F.avg("v.features").alias("mean_share"),
     )
-    slots = F.broadcast(dictionary.select("op_id", "feature_idx"))
+    slots = dictionary.select("op_id", "feature_idx")
+    if broadcast_dictionary:
+        slots = F.broadcast(slots)
     return per_slot.join(slots, "feature_idx").select("op_id", "is_flagged", "n_days", "mean_rate", "mean_share")
 
 

@@ -44,6 +44,6 @@ def saved_feature_profile(dense: DataFrame) -> DataFrame:
     slots = (dense.select("label", F.posexplode("features").alias("slot", "x"))
              .groupBy("label", "slot").agg(F.count_if(F.col("x") != 0).alias("n_nonzero"),
                                            F.sum("x").alias("_sum")))
-    return slots.join(F.broadcast(per_label), "label").select(
+    return slots.join(per_label, "label").select(
         "label", F.col("slot").cast("int").alias("slot"), "n_rows", "n_nonzero",
         (F.col("_sum") / F.col("n_rows")).alias("mean_value"))

@@ -23,13 +23,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> DetectionInputs:
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled count of every dictionary op per kept actor-day."""
     ctx = _inputs(spark, data_dir)
-    return FT.action_counts(ctx.rated, ctx.dictionary)
+    return FT.action_counts(ctx.rated, ctx.dictionary, ctx.broadcast)
 
 
 def action_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions per online hour of every dictionary op per kept actor-day."""
     ctx = _inputs(spark, data_dir)
-    return FT.action_rates(ctx.rated, ctx.dictionary)
+    return FT.action_rates(ctx.rated, ctx.dictionary, ctx.broadcast)
 
 
 def label_actor_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,26 +99,26 @@ def feature_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def op_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dictionary op: events, actors, actor-days and events on flagged days."""
     ctx = _inputs(spark, data_dir)
-    flagged_counts = FT.explode_slots(ctx.labelled.where("is_flagged"), "counts", "n", ctx.dictionary)
+    flagged_counts = FT.explode_slots(ctx.labelled.where("is_flagged"), "counts", "n", ctx.dictionary, ctx.broadcast)
     return PR.op_usage(S.actor_day_ops(ctx.events), ctx.dictionary, flagged_counts)
 
 
 def flagged_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op and class: actor-days, mean rate and mean share of the action mix."""
     ctx = _inputs(spark, data_dir)
-    return PR.flagged_rate_profile(FT.normalize(ctx.features), ctx.dictionary)
+    return PR.flagged_rate_profile(FT.normalize(ctx.features), ctx.dictionary, ctx.broadcast)
 
 
 def top_actors_per_op(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op, the ten kept actor-days with the highest rate."""
     ctx = _inputs(spark, data_dir)
-    return PR.top_actor_days_per_op(FT.action_rates(ctx.rated, ctx.dictionary))
+    return PR.top_actor_days_per_op(FT.action_rates(ctx.rated, ctx.dictionary, ctx.broadcast))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op: approximate median and 95th percentile of the rate over kept actor-days."""
     ctx = _inputs(spark, data_dir)
-    return PR.rate_quantiles(FT.action_rates(ctx.rated, ctx.dictionary))
+    return PR.rate_quantiles(FT.action_rates(ctx.rated, ctx.dictionary, ctx.broadcast))
 
 
 # Saved vectors ---------------------------------------------------------------------
