@@ -30,3 +30,12 @@ def _micros_of_day(ts: Column) -> Column:
     # ``second`` drops the fraction; the fraction comes from the formatted micros.
     seconds_micros = F.date_format(ts, "ssSSSSSS").cast("bigint")
     return whole + seconds_micros
+
+
+def hour_start(ts: Column) -> Column:
+    """The wall-clock hour of a ``timestamp_ntz``, built from its calendar fields.
+
+    ``date_trunc`` would pass the value through the session time zone, which
+    shifts wall-clock times that fall in a daylight-saving gap.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.time import seconds_between
+from ..functions.time import hour_start, seconds_between
 
 # Unicode White_Space: tab..carriage return, next line, and every separator.
 UNICODE_EDGE_SPACE_PATTERN = r"^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$"
@@ -105,7 +105,7 @@ def late_arrivals(parsed: DataFrame, late_after_seconds: float = 3600.0) -> Data
 def late_lines_by_arrival_hour(parsed: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
     """Per hour of arrival: parsed lines and those more than an hour late."""
     delayed = with_delay(parsed)
-    return delayed.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour")).agg(
+    return delayed.groupBy(hour_start(F.col("received_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("delay") > F.lit(late_after_seconds)).alias("n_late"),
     )

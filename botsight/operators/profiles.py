@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import LOGIN_OP, LOGOUT_OP
+from ..functions.time import hour_start
 
 KEY = ["actor_id", "day"]
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
     """Per hour of event time: events, logins, logouts and distinct actors."""
-    hour = F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")
+    hour = hour_start(F.col("ts")).alias("hour")
     return events.groupBy(hour).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("op_id") == LOGIN_OP).alias("n_logins"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..constants import LOG_YEAR
-from ..functions.time import epoch_seconds, seconds_between
+from ..functions.time import epoch_seconds, hour_start, seconds_between
 from ..operators import dictionary as D
 from ..operators import features as FT
 from ..operators import parse as PA
@@ -211,7 +211,7 @@ def late_line_stream(lines: DataFrame, dictionary: DataFrame, output_dir: str, c
     out = output_dir.rstrip("/")
     parsed = PA.parsed_lines(lines, dictionary)
     delay = seconds_between(F.col("ts"), F.col("received_at"))
-    hourly = parsed.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour")).agg(
+    hourly = parsed.groupBy(hour_start(F.col("received_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(delay > F.lit(late_after_seconds)).alias("n_late"))
 
