@@ -77,6 +77,17 @@ class DetectionInputs:
     def require_session_ops(self) -> None:
         D.require_session_ops(self.dictionary_info)
 
+    def validate(self) -> None:
+        """Check the stored inputs' schemas, then the dictionary's session codes."""
+        if self.data_dir is not None:
+            checks = ((self._action_log, "action_log", T.ACTION_LOG_SCHEMA),
+                      (self._op_codes, "op_codes", T.OP_CODES_SCHEMA),
+                      (self._flagged, "flagged_players", T.FLAGGED_SCHEMA))
+            for given, name, schema in checks:
+                if given is None:
+                    T.require_columns(self.spark, self._path(name), schema)
+        self.require_session_ops()
+
     @property
     def n_ops(self) -> int:
         return self.dictionary_info.n_ops

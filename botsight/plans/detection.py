@@ -27,7 +27,7 @@ def run_detection(ctx: DetectionInputs, output_dir: str, run_id: str) -> DataFra
     at any point yields the same export and exactly one report per model,
     while other runs' reports stay untouched.
     """
-    ctx.require_session_ops()
+    ctx.validate()
     out = output_dir.rstrip("/")
     stored = export_features(ctx, f"{out}/features/{run_id}")
     with materialized(examples_from_features(stored)) as examples:

@@ -84,7 +84,11 @@ def flagged_unknown_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unflagged_days_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept days the flagged list does not cover (labelling would fail on them)."""
+    """Kept days the flagged list does not cover.
+
+    Labelling fails on these days: the feature build carries a guard that
+    raises when it meets one, so a run stops before writing any output.
+    """
     ctx = _inputs(spark, data_dir)
     return FT.unflagged_days(S.positive_days(ctx.activity), ctx.flagged)
 

@@ -131,3 +131,23 @@ def read_saved_features(spark: SparkSession, path: str) -> DataFrame:
 def read_model_scores(spark: SparkSession, path: str) -> DataFrame:
     """Hold-out scores and predictions of earlier model runs."""
     return spark.read.schema(MODEL_SCORES_SCHEMA).parquet(path)
+
+
+class InputError(ValueError):
+    """An input table is missing or lacks a column the job needs."""
+
+
+def require_columns(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fail unless the stored table has every column of ``schema`` with its type.
+
+    Reading with a fixed schema turns a missing column into nulls, so the
+    stored schema (from the file footers) is checked before a run starts.
+    """
+    try:
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    except Exception as exc:
+        raise InputError(f"cannot read input table {path}: {exc}") from exc
+    problems = [f"{f.name} ({f.dataType.simpleString()})" for f in schema.fields
+                if f.name not in stored or stored[f.name] != f.dataType]
+    if problems:
+        raise InputError(f"input table {path} lacks or mistypes: {', '.join(problems)}")

@@ -60,3 +60,12 @@ def test_missing_login_code_stops_the_run_before_any_output(spark, scratch_dir):
     with pytest.raises(DictionaryError):
         DT.run_detection(ctx, scratch_dir, "20160101000000")
     assert not os.path.exists(os.path.join(scratch_dir, "features"))
+
+
+def test_run_refuses_an_input_without_needed_columns(spark, scratch_dir):
+    from botsight.plans.context import DetectionInputs
+    from botsight.sources.tables import InputError
+    data_dir = os.path.join(scratch_dir, "inputs")
+    spark.createDataFrame([(1, "x")], "line_id long, text string").write.parquet(f"{data_dir}/action_log.parquet")
+    with pytest.raises(InputError, match="line"):
+        DT.run_detection(DetectionInputs(spark, data_dir), os.path.join(scratch_dir, "out"), "20160101000000")
