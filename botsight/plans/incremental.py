@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audits as A
-from ..operators import sessions as S
 from ..session import run_dir
 from ..sources import sinks
 from .context import FEATURE_COLUMNS, DetectionInputs
