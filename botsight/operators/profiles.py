@@ -141,3 +141,17 @@ def heavy_hitters(events: DataFrame, support: float = 0.01) -> DataFrame:
     counts = events.groupBy("actor_id").agg(F.count(F.lit(1)).alias("est_events"))
     total = counts.select(F.sum("est_events")).scalar()
     return counts.where(F.col("est_events") >= F.lit(support) * total)
+
+
+def rate_zscores(rates_long: DataFrame) -> DataFrame:
+    """Each actor-day's rate per op in standard deviations from that op's mean.
+
+    Per-op statistics are one aggregate (at most one row per dictionary op,
+    so the join back is a broadcast of a bounded table).  ``z`` is null when
+    an op's rates do not vary.
+    """
+    stats = rates_long.groupBy("op_id").agg(F.avg("rate").alias("mean_rate"),
+                                            F.stddev_pop("rate").alias("std_rate"))
+    joined = rates_long.join(F.broadcast(stats), "op_id")
+    z = F.try_divide(F.col("rate") - F.col("mean_rate"), F.when(F.col("std_rate") > 0, F.col("std_rate")))
+    return joined.select("op_id", "actor_id", "day", "rate", "mean_rate", "std_rate", z.alias("z"))

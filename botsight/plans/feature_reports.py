@@ -115,6 +115,12 @@ def top_actors_per_op(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.top_actor_days_per_op(FT.action_rates(ctx.rated, ctx.dictionary, ctx.broadcast))
 
 
+def actor_rate_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per op and kept actor-day: the rate in standard deviations from the op's mean."""
+    ctx = _inputs(spark, data_dir)
+    return PR.rate_zscores(FT.action_rates(ctx.rated, ctx.dictionary, ctx.broadcast))
+
+
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op: approximate median and 95th percentile of the rate over kept actor-days."""
     ctx = _inputs(spark, data_dir)

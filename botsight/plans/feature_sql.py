@@ -193,3 +193,11 @@ SELECT actor_id, day, o.online_hours AS on_time_hours, f.online_hours AS final_h
 FROM on_time o FULL JOIN final_build f USING (actor_id, day)
 WHERE o.online_hours IS NULL OR f.online_hours IS NULL OR o.online_hours <> f.online_hours OR o.rates <> f.rates
 """)
+
+ACTOR_RATE_ZSCORES_SQL = FEATURES_CTE + r"""
+, rated AS (SELECT op_id, actor_id, day, n / online_hours AS rate FROM grid),
+stats AS (SELECT op_id, avg(rate) AS mean_rate, stddev_pop(rate) AS std_rate FROM rated GROUP BY op_id)
+SELECT op_id, actor_id, day, rate, mean_rate, std_rate,
+       CASE WHEN std_rate > 0 THEN (rate - mean_rate) / std_rate END AS z
+FROM rated JOIN stats USING (op_id)
+"""

@@ -58,6 +58,7 @@ CASES = [
     (FR.op_usage, FQ.OP_USAGE_SQL),
     (FR.flagged_rate_profile, FQ.FLAGGED_RATE_PROFILE_SQL),
     (FR.top_actors_per_op, FQ.TOP_ACTORS_PER_OP_SQL),
+    (FR.actor_rate_zscores, FQ.ACTOR_RATE_ZSCORES_SQL),
     (FR.reload_saved_features, FQ.RELOADED_SAVED_FEATURES_SQL),
     (FR.normalize_saved_features, FQ.NORMALIZED_SAVED_FEATURES_SQL),
     (FR.saved_feature_profile, FQ.SAVED_FEATURE_PROFILE_SQL),
