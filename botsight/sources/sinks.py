@@ -36,7 +36,12 @@ def write_curves(curves: DataFrame, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", num_files: int | None = None) -> None:
-    """Replace a whole table; ``num_files`` keeps order when it is 1 or via range cuts."""
+    """Replace a whole table.
+
+    A sorted DataFrame keeps its order across the numbered part files.
+    ``num_files`` merges partitions without a shuffle (contiguous ranges, so
+    a sort order survives it too).
+    """
     if num_files:
         df = df.coalesce(num_files)
     df.write.mode("overwrite").format(fmt).save(path)
