@@ -36,7 +36,7 @@ def parse_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lines that do not parse with the first failing check, written to their own table."""
     ctx = _inputs(spark, data_dir)
-    path = output_dir or run_dir(spark, "quarantine")
+    path = f"{(output_dir or run_dir(spark, 'quarantine')).rstrip('/')}/quarantine"
     sinks.write_table(ctx.quarantine, path)
     return spark.read.parquet(path)
 
@@ -139,7 +139,7 @@ def longest_online(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Positive actor-days ranked by online time, written as the duration export in that order."""
     ranked = global_rank(S.positive_days(_inputs(spark, data_dir).activity), duration_order())
     ranked = ranked.select("rank", "actor_id", "day", "online_seconds", "online_hours")
-    path = output_dir or run_dir(spark, "durations")
+    path = f"{(output_dir or run_dir(spark, 'durations')).rstrip('/')}/positive_durations"
     sinks.write_table(ranked.orderBy("rank"), path)
     return spark.read.parquet(path)
 
@@ -175,7 +175,7 @@ def audit_exports(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def events_by_day_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Events stored partitioned by day; rows and distinct actors per stored day."""
-    path = output_dir or run_dir(spark, "events")
+    path = f"{(output_dir or run_dir(spark, 'events')).rstrip('/')}/events"
     sinks.write_events_by_day(_inputs(spark, data_dir).events, path)
     stored = spark.read.parquet(path)
     return stored.groupBy("day").agg(F.count(F.lit(1)).alias("n_events"),
