@@ -79,3 +79,39 @@ def test_zero_denominators_give_null(spark):
     df = spark.createDataFrame([("m", 0.0, 1.0), ("m", 0.0, 0.0)], "model string, prediction double, label double")
     row = C.prediction_metrics(df, ["model"]).first()
     assert row["recall"] == 0.0 and row["precision"] is None and row["f1"] is None
+
+
+def _python_areas(rows):
+    """ROC and PR trapezoid areas by a direct sweep over distinct scores, highest first."""
+    P = sum(1 for _, l in rows if l == 1.0)
+    N = len(rows) - P
+    tp = fp = 0
+    points = []
+    for t in sorted({s for s, _ in rows}, reverse=True):
+        tp += sum(1 for s, l in rows if s == t and l == 1.0)
+        fp += sum(1 for s, l in rows if s == t and l == 0.0)
+        points.append((tp, fp))
+    roc = pr = 0.0
+    prev_tp = prev_fp = 0
+    prev_precision = points[0][0] / sum(points[0])
+    for tp, fp in points:
+        roc += (fp - prev_fp) / N * (tp / P + prev_tp / P) / 2
+        precision = tp / (tp + fp)
+        pr += (tp - prev_tp) / P * (precision + prev_precision) / 2
+        prev_tp, prev_fp, prev_precision = tp, fp, precision
+    return roc, pr
+
+
+def test_bucketed_areas_equal_a_direct_sweep_for_many_groups(spark):
+    import random
+    rng = random.Random(3)
+    data = {g: [(round(rng.random(), 2), float(rng.random() < 0.6)) for _ in range(400 + 50 * i)]
+            for i, g in enumerate(["a", "b", "c"])}
+    df = spark.createDataFrame([(g, s, l) for g, rows in data.items() for s, l in rows],
+                               "model string, score double, label double")
+    got = {r["model"]: r for r in CV.score_metrics(df, ["model"], n_buckets=8).collect()}
+    for g, rows in data.items():
+        roc, pr = _python_areas(rows)
+        assert got[g]["area_roc"] == pytest.approx(roc, abs=1e-12)
+        assert got[g]["area_pr"] == pytest.approx(pr, abs=1e-12)
+        assert got[g]["n"] == len(rows)
