@@ -177,6 +177,10 @@ def train_on_saved_features(spark: SparkSession, data_dir: str, output_dir: str
     dense = SV.normalize_saved_features(SV.reload_saved_features(saved))
     path = output_dir or run_dir(spark, "saved-models")
     with materialized(dense) as stored_dense:
-        with materialized(FT.random_split(stored_dense, seed=SPLIT_SEED)) as examples:
+        # The seeded split of checkpointed rows is deterministic, so caching it is enough.
+        examples = FT.random_split(stored_dense, seed=SPLIT_SEED).persist()
+        try:
             stored = run_comparison(examples, path, run_id, ["example_id"])
+        finally:
+            examples.unpersist()
     return stored.select("model", "metric", "value")
