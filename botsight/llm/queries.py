@@ -12,6 +12,9 @@ from .near_duplicates import near_duplicates
 from .packing import pack, token_pieces
 from .personal_data import KINDS, find_personal_data, label_by_patterns, learn_tagger
 from .tables import falls_in
+from .top_matches import top_matches
+from .vector_duplicates import vector_duplicates
+from .vectors import usable
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +64,16 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.transform(F.concat("matched", "added"), lambda s: F.struct(order[s["kind"]].alias("k"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS], F.sha2(listed(F.col("matched")), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
+def embedding_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others, on components in steps of 1/64."""
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double"))
+    usable_rows = _table(spark, data_dir, "embeddings").where(usable(F.col("embedding")))
+    vectors = usable_rows.select("vec_id", whole.alias("vector"))
+    return top_matches(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding and how many others it links with."""
+    return vector_duplicates(_table(spark, data_dir, "embeddings"))
