@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .language_id import identify_language, learn_languages
+from .language_model import score_texts
 from .near_duplicates import near_duplicates
 from .packing import pack, token_pieces
 from .personal_data import KINDS, find_personal_data, label_by_patterns, learn_tagger
 from .tables import falls_in
 from .top_matches import top_matches
+from .url_rules import judge_urls
 from .vector_duplicates import vector_duplicates
 from .vectors import usable
+from .web_archive import archive_pages
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +80,25 @@ def embedding_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every embedding and how many others it links with."""
     return vector_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page by its URL, and the rule or path template that says so."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and list every capture read back from them, in the order of the merged index."""
+    captures = archive_pages(_table(spark, data_dir, "pages"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "range_no", "position")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of the others; a fifth of them is kept out of training."""
+    held_out = falls_in(F.col("doc_id"), 5, 1)
+    docs = _table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return score_texts(docs, docs.where("not held_out"))
