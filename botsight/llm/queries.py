@@ -12,6 +12,7 @@ from .language_model import score_texts
 from .near_duplicates import near_duplicates
 from .packing import pack, token_pieces
 from .personal_data import KINDS, find_personal_data, label_by_patterns, learn_tagger
+from .subwords import decoded, sampled_segmentations
 from .tables import falls_in
 from .top_matches import top_matches
 from .url_rules import judge_urls
@@ -102,3 +103,13 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = falls_in(F.col("doc_id"), 5, 1)
     docs = _table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return score_texts(docs, docs.where("not held_out"))
+
+
+def document_segmentations(spark: SparkSession, data_dir: str, samples: int = 2) -> DataFrame:
+    """Distinct sampled segmentations of every document, and whether decoding restores its text."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = vocabulary_file("piece_bpe_32k.model")
+    found = docs.select("doc_id", "text", F.posexplode(sampled_segmentations(F.col("text"), F.col("doc_id"), vocabulary, samples)).alias("sample", "s"))
+    restored = decoded(F.col("s.ids"), vocabulary) == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", (F.col("sample") + 1).alias("sample"), (F.octet_length("s.ids") / 4).cast("long").alias("n_pieces"),
+                        F.crc32("s.ids").alias("ids_crc32"), "s.log_prob", "s.inclusion", restored.alias("restored"))
