@@ -173,7 +173,7 @@ def _score_frequent(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
     keys = [f for f in docs.schema if f.name != "text"]
     own = pa.schema([("row", pa.int64()), ("n_tokens", pa.int64()), ("n_frequent", pa.int64()), ("base", pa.float64()), ("modelled", pa.float64()),
-                     ("slice", pa.int64()), ("texts", pa.binary()), ("hashes", pa.binary())])
+                     ("slice", pa.int64()), ("batch", pa.int64()), ("texts", pa.binary()), ("hashes", pa.binary())])
 
     def score(batches):
         known, weights = shared.value
@@ -209,29 +209,37 @@ def _score_frequent(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray
                 order = np.argsort(in_slice, kind="stable")
                 found, begins = np.unique(in_slice[order], return_index=True)
                 parts = np.split(order, begins[1:]) if len(order) else []
-                yield rows_of(len(found), slice=found, texts=[texts[p].tobytes() for p in parts], hashes=[tokens[p].tobytes() for p in parts])
+                yield rows_of(len(found), slice=found, batch=np.full(len(found), row), texts=[texts[p].tobytes() for p in parts], hashes=[tokens[p].tobytes() for p in parts])
             row += len(batch)
 
-    schema = "row long, n_tokens long, n_frequent long, base double, modelled double, slice long, texts binary, hashes binary"
+    schema = "row long, n_tokens long, n_frequent long, base double, modelled double, slice long, batch long, texts binary, hashes binary"
     return stored(docs.mapInArrow(score, ", ".join([schema, *(f"`{f.name}` {f.dataType.simpleString()}" for f in keys)])), "scores")
 
 
 def _rare_sums(blocks: DataFrame, rare_counts: DataFrame) -> DataFrame:
-    """(row, rare_log, n_seen): the sum of log10(count + 0.5) over each text's rare tokens, and how many training has."""
+    """(row, rare_log, n_seen): the sum of log10(count + 0.5) over each text's rare tokens, and how many training has.
+
+    Blocks go to the slice of the counts that they need and come back as
+    blocks, so the number of rows stays that of the texts however many slices there are.
+    """
 
     def look_up(counts: pa.Table, blocks: pa.Table) -> pa.Table:
         keys = counts["hash"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        n = np.append(counts["n"].to_numpy()[order], 0)  # the last one is for unseen tokens
+        n, keys = np.append(counts["n"].to_numpy()[order], 0), keys[order]  # the last one is for unseen tokens
+        found = [n[find(keys, np.frombuffer(h.as_py(), np.uint64))].tobytes() for h in blocks["hashes"]]
+        return pa.table({"batch": blocks["batch"], "texts": blocks["texts"], "counts": pa.array(found, pa.binary())})
+
+    def add_up(blocks: pa.Table) -> pa.Table:
         rows = np.frombuffer(b"".join(blocks["texts"].to_pylist()), np.int64)
-        found = n[find(keys[order], np.frombuffer(b"".join(blocks["hashes"].to_pylist()), np.uint64))]
+        found = np.frombuffer(b"".join(blocks["counts"].to_pylist()), np.int64)
         rows, which = np.unique(rows, return_inverse=True)
         sums = [np.bincount(which, values, len(rows)) for values in (np.log10(found + 0.5), found > 0)]
         return pa.table({"row": rows, "rare_log": sums[0], "n_seen": sums[1].astype(np.int64)})
 
     pairs = rare_counts.groupBy("slice").cogroup(blocks.groupBy("slice"))
-    found = pairs.applyInArrow(look_up, "row long, rare_log double, n_seen long")
-    return found.groupBy("row").agg(F.sum("rare_log").alias("rare_log"), F.sum("n_seen").alias("n_seen"))
+    found = pairs.applyInArrow(look_up, "batch long, texts binary, counts binary")
+    return found.groupBy("batch").applyInArrow(add_up, "row long, rare_log double, n_seen long")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -246,9 +254,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = learn_vocabulary(counts)
     slices = 1 + words.tokens // SLICE_TOKENS
     scored = _score_frequent(docs, words, train_classes(training, words), slices)
-    rare = counts.where(F.col("n") < words.least_frequent).withColumn("slice", F.col("hash").bitwiseAND(F.lit(0x7FFFFFFF)) % slices)
-    sums = _rare_sums(scored.where("slice is not null").select("slice", "texts", "hashes"), rare)
-    texts = scored.where("slice is null").drop("slice", "texts", "hashes").join(sums, "row", "left")
+    rare = counts.where(F.col("n") < words.least_frequent).withColumn("slice", F.col("hash").bitwiseAND(F.lit(0x7FFFFFFF)) % slices).select("slice", "hash", "n")
+    sums = _rare_sums(scored.where("slice is not null").select("slice", "batch", "texts", "hashes"), rare)
+    texts = scored.where("slice is null").drop("slice", "batch", "texts", "hashes").join(sums, "row", "left")
     rare_log, n_seen = F.coalesce("rare_log", F.lit(0.0)), F.coalesce("n_seen", F.lit(0))
     mass = float(np.log10(words.tokens + 0.5 * (words.distinct + 1)))
     return texts.select(

@@ -107,9 +107,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_segmentations(spark: SparkSession, data_dir: str, samples: int = 2) -> DataFrame:
     """Distinct sampled segmentations of every document, and whether decoding restores its text."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = vocabulary_file("piece_bpe_32k.model")
-    found = docs.select("doc_id", "text", F.posexplode(sampled_segmentations(F.col("text"), F.col("doc_id"), vocabulary, samples)).alias("sample", "s"))
-    restored = decoded(F.col("s.ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return found.select("doc_id", (F.col("sample") + 1).alias("sample"), (F.octet_length("s.ids") / 4).cast("long").alias("n_pieces"),
-                        F.crc32("s.ids").alias("ids_crc32"), "s.log_prob", "s.inclusion", restored.alias("restored"))
+    found = sampled_segmentations(_table(spark, data_dir, "documents"), vocabulary, samples)
+    restored = decoded(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", "sample", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
+                        F.crc32("ids").alias("ids_crc32"), "log_prob", "inclusion", restored.alias("restored"))

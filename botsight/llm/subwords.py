@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from math import exp
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_MOST_ARCS = 3_000_000
+_MOST_ARCS = 4_000_000
 _UNKNOWN = -12.0
 
 
@@ -50,6 +50,13 @@ class Pieces:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def words_to_segment(text: str) -> list[str]:
+    """Parts that no piece crosses: words with the space before them, and line ends."""
+    if not text:
+        return []
+    return [w for w in f"{SPACE}{text}".replace(" ", f" {SPACE}").replace("\n", " \n ").split(" ") if w]
+
+
 class Lattices:
     """Lattices of many words in flat arrays.
 
@@ -63,19 +70,18 @@ class Lattices:
 
     def clear(self) -> None:
         self.words: dict[str, int] = {}
-        self.first = np.empty(0, np.int64)  # of each node
-        self.piece, self.next = np.empty(0, np.int32), np.empty(0, np.int64)
+        self.first = np.empty(0, np.int32)  # of each node
+        self.piece, self.next = np.empty(0, np.int32), np.empty(0, np.int32)
         self.chance, self.upto = np.empty(0), np.empty(0)
 
     def add(self, words: set[str]) -> None:
         """Build the lattices of words that are not there yet."""
         if len(self.piece) > _MOST_ARCS:
             self.clear()
-        first, arcs = [], []
+        first, pieces, nexts, chances, sums = [], [], [], [], []
         nodes, done = len(self.first), len(self.piece)
         known, longest = self.pieces.known, self.pieces.longest
-        for word in words - self.words.keys():
-            text = SPACE + word
+        for text in words - self.words.keys():
             n = len(text)
             mass, node_at = [0.0] * (n + 1), [-1] * (n + 1)
             for i in range(n - 1, -1, -1):
@@ -87,28 +93,33 @@ class Lattices:
                     after = node_at[i + 1]
                     tail = text[i].encode("utf-8", "replace")
                     for k in range(len(tail) - 1, 0, -1):
-                        first.append(done + len(arcs))
-                        arcs.append((self.pieces.bytes[tail[k:k + 1]], after, 1.0, 2.0))
+                        first.append(done + len(pieces))
+                        pieces.append(self.pieces.bytes[tail[k:k + 1]])
+                        nexts.append(after)
+                        chances.append(1.0)
+                        sums.append(2.0)
                         after = nodes
                         nodes += 1
                     found.append((_UNKNOWN + mass[i + 1], self.pieces.bytes[tail[:1]], after))
                 found.sort(reverse=True)
-                total = float(np.logaddexp.reduce([f[0] for f in found])) if len(found) > 1 else found[0][0]
+                total = most = found[0][0]
+                if len(found) > 1:
+                    total += log(sum([exp(f[0] - most) for f in found]))
                 mass[i], node_at[i], upto = total, nodes, 0.0
                 nodes += 1
-                first.append(done + len(arcs))
+                first.append(done + len(pieces))
                 for value, piece, after in found:
                     chance = exp(value - total)
                     upto += chance
-                    arcs.append((piece, after, chance, upto))
-                arcs[-1] = (*arcs[-1][:3], 2.0)  # rounding must not leave a gap
-            self.words[word] = node_at[0]
-        if arcs:
-            piece, after, chance, upto = zip(*arcs, strict=True)
-            self.first = np.concatenate([self.first, np.array(first, np.int64)])
-            self.piece = np.concatenate([self.piece, np.array(piece, np.int32)])
-            self.next = np.concatenate([self.next, np.array(after, np.int64)])
-            self.chance, self.upto = np.concatenate([self.chance, chance]), np.concatenate([self.upto, upto])
+                    pieces.append(piece)
+                    nexts.append(after)
+                    chances.append(chance)
+                    sums.append(upto)
+                sums[-1] = 2.0  # rounding must not leave a gap
+            self.words[text] = node_at[0]
+        for name, new in (("first", first), ("piece", pieces), ("next", nexts), ("chance", chances), ("upto", sums)):
+            old = getattr(self, name)
+            setattr(self, name, np.concatenate([old, np.array(new, old.dtype)]))
 
     def complete(self, nodes: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Arcs of a random path from each node to its word's end, word after word, and each arc's word."""
@@ -141,21 +152,20 @@ class _Path:
         others = 1 - lattices.chance[arcs[since:]]
         if len(others):
             others[0] -= lattices.chance[excluded].sum()
-        with np.errstate(divide="ignore"):
+        with np.errstate(divide="ignore", over="ignore"):
             mass = before[since:-1] + np.log(np.where(others > 1e-12, others, 0))
             # The greatest of a group's perturbed values, given that it is below this path's.
             self.groups = mass - np.log(np.exp(mass - score) - np.log(rng.random(len(mass))))
         self.groups[~np.isfinite(mass)] = -np.inf
 
 
-def sample_segmentations(lattices: Lattices, text: str, k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
+def sample_segmentations(lattices: Lattices, words: list[str], k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
     """Up to k distinct segmentations: (piece ids, log-probability, chance of being among the k).
 
-    The words of ``text`` must have been added.  A text with fewer
-    segmentations gives them all.
+    ``words`` are a text's, and must have been added.  A text with fewer segmentations gives them all.
     """
     rng = np.random.default_rng(seed)
-    starts = np.array([lattices.words[w] for w in text.split(" ")]) if text else np.empty(0, np.int64)
+    starts = np.fromiter(map(lattices.words.__getitem__, words), np.int64, len(words))
     arcs, words = lattices.complete(starts, rng)
     paths = [_Path(lattices, arcs, words, -np.log(rng.exponential()), 0, [], rng)]
     while True:
@@ -193,30 +203,33 @@ def _lattices(path: str) -> Lattices:
     return Lattices(Pieces(path))
 
 
-_SAMPLE = "ids binary, log_prob double, inclusion double"
-
+def sampled_segmentations(docs: DataFrame, vocabulary_file: str, k: int) -> DataFrame:
+    """Up to k distinct segmentations of each row of ``docs`` (doc_id, text).
 
-def sampled_segmentations(text: Column, key: Column, vocabulary_file: str, k: int) -> Column:
-    """An array of up to k distinct segmentations of each text: ids, log_prob, inclusion.
-
-    ``ids`` are packed little-endian 32-bit numbers.  Draws are seeded by
-    ``key``, so a row gives the same samples wherever it runs.  A null or empty
-    text has one segmentation without pieces.
+    Rows: doc_id, text, sample (from 1), ids, log_prob, inclusion.  ``ids`` are packed
+    little-endian 32-bit numbers.  Draws are seeded by doc_id, so a row gives the
+    same samples wherever it runs.  A null or empty text has one segmentation
+    without pieces.
     """
-
-    @F.arrow_udf(f"array<struct<{_SAMPLE.replace(' ', ':').replace(',:', ',')}>>")
-    def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        lattices, out = _lattices(vocabulary_file), []
-        texts, keys = texts.to_pylist(), keys.to_pylist()
-        for at in range(0, len(texts), 500):
-            part = [t or "" for t in texts[at:at + 500]]
-            lattices.add({w for t in part for w in t.split(" ")})
-            for text, seed in zip(part, keys[at:at + 500], strict=True):
-                found = sample_segmentations(lattices, text, k, (seed or 0) % 2**64)
-                out.append([{"ids": i.astype("<u4").tobytes(), "log_prob": p, "inclusion": q} for i, p, q in found])
-        return pa.array(out, pa.list_(pa.struct([("ids", pa.binary()), ("log_prob", pa.float64()), ("inclusion", pa.float64())])))
-
-    return sample(text, F.xxhash64(key))
+    columns = ["doc_id", "text", "sample", "ids", "log_prob", "inclusion"]
+
+    def sample(batches):
+        lattices = _lattices(vocabulary_file)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part, rows, found = batch.slice(at, 500), [], []
+                texts = [words_to_segment(t or "") for t in part["text"].to_pylist()]
+                lattices.add(set().union(*texts))
+                for i, (words, seed) in enumerate(zip(texts, part["seed"].to_pylist(), strict=True)):
+                    own = sample_segmentations(lattices, words, k, seed % 2**64)
+                    found += [(n + 1, ids.astype("<u4").tobytes(), p, q) for n, (ids, p, q) in enumerate(own)]
+                    rows += [i] * len(own)
+                of_doc = part.select(["doc_id", "text"]).take(pa.array(rows, pa.int64()))
+                values = [pa.array(v, t) for v, t in zip(zip(*found, strict=True), (pa.int32(), pa.binary(), pa.float64(), pa.float64()), strict=True)]
+                yield pa.RecordBatch.from_arrays([*of_doc.columns, *values], columns)
+
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, sample int, ids binary, log_prob double, inclusion double"
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("seed")).mapInArrow(sample, schema)
 
 
 def decoded(ids: Column, vocabulary_file: str) -> Column:

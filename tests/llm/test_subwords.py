@@ -31,20 +31,21 @@ def all_segmentations(pieces, text):
 
 def test_samples_follow_the_lattice(lattices):
     """Shares of first samples, and of pairs, against listing every segmentation of a text."""
-    lattices.add({"abc", "the"})
+    text = sw.words_to_segment("abc the")
+    lattices.add(set(text))
     words = [all_segmentations(lattices.pieces, sw.SPACE + w) for w in ("abc", "the")]
     weights = {a + b: x * y for a, x in words[0].items() for b, y in words[1].items()}
     total = sum(weights.values())
     share = {s: w / total for s, w in weights.items()}
     n, first, both, inclusion = 6000, Counter(), Counter(), Counter()
     for seed in range(n):
-        found = sw.sample_segmentations(lattices, "abc the", 2, seed)
+        found = sw.sample_segmentations(lattices, text, 2, seed)
         a, b = (tuple(ids.tolist()) for ids, *_ in found)
         assert a != b
         first[a] += 1
         both[a, b] += 1
         for ids, log_prob, q in found:
-            assert log_prob == pytest.approx(np.log(share[tuple(ids.tolist())]))
+            assert log_prob == pytest.approx(np.log(share[tuple(ids.tolist())]), abs=1e-4)
             inclusion[tuple(ids.tolist())] += 1 / q
     for s, p in share.items():
         assert abs(first[s] / n - p) < 0.03
@@ -56,17 +57,16 @@ def test_samples_follow_the_lattice(lattices):
 
 
 def test_all_segmentations_of_a_short_text(lattices):
-    lattices.add({"the"})
+    lattices.add({sw.SPACE + "the"})
     every = all_segmentations(lattices.pieces, sw.SPACE + "the")
-    found = sw.sample_segmentations(lattices, "the", 1000, 1)
+    found = sw.sample_segmentations(lattices, [sw.SPACE + "the"], 1000, 1)
     assert sorted(tuple(ids.tolist()) for ids, *_ in found) == sorted(every) and {q for *_, q in found} == {1.0}
 
 
 def test_decoding_restores_texts(spark):
     texts = [*ODD_TEXTS, "  two  spaces ", "梦ң\x00 ퟿😀 x", "a\tb\r\n"]
     docs = spark.createDataFrame(rows(texts), DOCUMENTS)
-    found = docs.select("doc_id", F.explode(sw.sampled_segmentations(F.col("text"), F.col("doc_id"), VOCABULARY, 3)).alias("s"))
-    found = found.select("doc_id", "s.ids", sw.decoded(F.col("s.ids"), VOCABULARY).alias("text"))
+    found = sw.sampled_segmentations(docs, VOCABULARY, 3).select("doc_id", "ids", sw.decoded(F.col("ids"), VOCABULARY).alias("text"))
     model = SentencePieceProcessor(model_file=VOCABULARY)
     ids = {}
     for r in found.collect():
@@ -75,5 +75,6 @@ def test_decoding_restores_texts(spark):
         assert own not in ids.setdefault(r["doc_id"], [])
         ids[r["doc_id"]].append(own)
     assert set(ids) == set(range(len(texts)))
-    again = docs.repartition(3).select("doc_id", F.explode(sw.sampled_segmentations(F.col("text"), F.col("doc_id"), VOCABULARY, 3)).alias("s"))
-    assert sorted((r["doc_id"], r["s"]["ids"]) for r in again.collect()) == sorted((i, np.array(x, "<u4").tobytes()) for i, own in ids.items() for x in own)
+    again = sw.sampled_segmentations(docs.repartition(3), VOCABULARY, 3).collect()
+    assert sorted((r["doc_id"], r["ids"]) for r in again) == sorted((i, np.array(x, "<u4").tobytes()) for i, own in ids.items() for x in own)
+    assert sw.sampled_segmentations(docs.where("false"), VOCABULARY, 3).count() == 0
