@@ -17,12 +17,9 @@ from pyspark.sql import functions as F
 # Leading timestamp, to the second: the first 19 characters must have this shape.
 TIMESTAMP_WIDTH = 19
 TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-# First marker whose op code has exactly seven digits followed by ']'.
-MARKER_PATTERN = r"(?:PLAYER|LOGIN)\|\[[0-9]{7}\]"
-# After the channel word: '|[' + 7 digits + ']'.
-CODE_OFFSET = 2
+# First marker whose op code has exactly seven digits followed by ']', and all after its '['.
+MARKED_TEXT = r"(?s)(?:PLAYER|LOGIN)\|\[([0-9]{7}\].*)"
 CODE_WIDTH = 7
-ARGS_OFFSET = 10
 # Characters U+0000..U+0020 are trimmed from both ends of the actor field.
 EDGE_CONTROL_CODES = range(0x00, 0x21)
 
@@ -38,34 +35,23 @@ def parse_timestamp(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
-def marker_bar(line: Column) -> Column:
-    """1-based position of the ``|`` of the first complete marker, or null.
+def marked_text(line: Column) -> Column:
+    """The line from the first complete marker's op code on, or null.
 
-    Fast path: the first ``|[`` of the line, checked in place (channel word
-    before it, seven digits and ``]`` after it).  Every marker contains
-    ``|[``, so when that check passes it is the first marker.  Only lines
-    where it fails (another channel word first, an 8-digit code) fall back
-    to a regex scan.
+    The text itself is taken rather than its position, since positions found
+    by a regex count characters above U+FFFF twice.
     """
-    bar = F.instr(line, "|[")
-    word = (((bar > 6) & (F.substr(line, bar - 6, F.lit(6)) == F.lit("PLAYER")))
-            | ((bar > 5) & (F.substr(line, bar - 5, F.lit(5)) == F.lit("LOGIN"))))
-    code = F.substr(line, bar + F.lit(CODE_OFFSET), F.lit(CODE_WIDTH + 1)).rlike(r"^[0-9]{7}\]")
-    start = F.regexp_instr(line, F.lit(MARKER_PATTERN))
-    scanned = start + F.when(F.substr(line, start, F.lit(1)) == F.lit("P"), F.lit(6)).otherwise(F.lit(5))
-    return F.when((bar > 0) & word & code, bar).when(start > 0, scanned)
+    return F.nullif(F.regexp_extract(line, MARKED_TEXT, 1), F.lit(""))
 
 
-def op_code(line: Column, bar: Column | None = None) -> Column:
-    """The seven digits of the first complete marker, or null."""
-    bar = marker_bar(line) if bar is None else bar
-    return F.substr(line, bar + F.lit(CODE_OFFSET), F.lit(CODE_WIDTH))
+def op_code(marked: Column) -> Column:
+    """The seven digits that ``marked_text`` starts with."""
+    return F.substring(marked, 1, CODE_WIDTH)
 
 
-def argument_text(line: Column, bar: Column | None = None) -> Column:
+def argument_text(marked: Column) -> Column:
     """Argument text: after the marker, trailing ``]`` removed, then after the last ``]``."""
-    bar = marker_bar(line) if bar is None else bar
-    after_marker = F.substr(line, bar + F.lit(ARGS_OFFSET))
+    after_marker = F.substr(marked, F.lit(CODE_WIDTH + 2))
     return F.substring_index(F.rtrim(after_marker, F.lit("]")), "]", -1)
 
 

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from ..constants import LOGIN_OP, LOGOUT_OP
 
-# A dictionary above this many ops is joined by shuffle instead of broadcast.
-MAX_BROADCAST_OPS = 100_000
-
 
 class DictionaryError(ValueError):
     """The dictionary cannot drive the job, e.g. it lacks the login code."""
@@ -59,10 +56,6 @@ class DictionaryInfo:
     has_login: bool
     has_logout: bool
 
-    @property
-    def broadcastable(self) -> bool:
-        return self.n_ops <= MAX_BROADCAST_OPS
-
 
 def inspect_dictionary(dictionary: DataFrame) -> DictionaryInfo:
     """One small aggregate over the loaded dictionary (not over the log)."""
@@ -75,20 +68,15 @@ def inspect_dictionary(dictionary: DataFrame) -> DictionaryInfo:
 
 
 def localize(dictionary: DataFrame) -> tuple[DataFrame, DictionaryInfo]:
-    """Collect a dictionary of checked size into a local table, with its facts.
+    """The dictionary as a local table, with its facts.
 
-    At most ``MAX_BROADCAST_OPS + 1`` rows are fetched; a dictionary within
-    the bound becomes a local relation that every join broadcasts without
-    re-running its aggregation, and a larger one stays distributed (and is
-    joined by shuffle).
+    It lists the game's operations, one slot of every feature vector each, and
+    does not grow with the log.  Joins with a local table need no hint: Spark knows its size.
     """
-    rows = dictionary.limit(MAX_BROADCAST_OPS + 1).collect()
-    if len(rows) > MAX_BROADCAST_OPS:
-        return dictionary, inspect_dictionary(dictionary)
-    ops = {r["op_id"] for r in rows}
+    rows = dictionary.toArrow()
+    ops = set(rows["op_id"].to_pylist())
     info = DictionaryInfo(len(rows), LOGIN_OP in ops, LOGOUT_OP in ops)
-    spark = dictionary.sparkSession
-    return spark.createDataFrame(rows, dictionary.schema), info
+    return dictionary.sparkSession.createDataFrame(rows, dictionary.schema), info
 
 
 def require_session_ops(info: DictionaryInfo) -> None:

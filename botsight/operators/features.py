@@ -35,8 +35,7 @@ def with_rates(positive: DataFrame, n_ops: int) -> DataFrame:
             .withColumn("rates", F.transform("counts", lambda c: c / F.col("online_hours"))))
 
 
-def explode_slots(df: DataFrame, array_col: str, value_col: str, dictionary: DataFrame,
-                  broadcast_dictionary: bool = True) -> DataFrame:
+def explode_slots(df: DataFrame, array_col: str, value_col: str, dictionary: DataFrame) -> DataFrame:
     """One row per (row, slot): the array entry with its ``op_id`` and ``feature_idx``.
 
     Exploding the per-row array (bounded by the dictionary size) replaces a
@@ -44,20 +43,18 @@ def explode_slots(df: DataFrame, array_col: str, value_col: str, dictionary: Dat
     """
     exploded = df.select(*KEY, F.posexplode(array_col).alias("feature_idx", value_col))
     slots = dictionary.select("op_id", "feature_idx")
-    if broadcast_dictionary:
-        slots = F.broadcast(slots)
     return exploded.join(slots, "feature_idx").select(*KEY, "op_id", "feature_idx", value_col)
 
 
-def action_counts(rated: DataFrame, dictionary: DataFrame, broadcast_dictionary: bool = True) -> DataFrame:
+def action_counts(rated: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Zero-filled count of every dictionary op per kept actor-day (long form)."""
-    out = explode_slots(rated, "counts", "n", dictionary, broadcast_dictionary)
+    out = explode_slots(rated, "counts", "n", dictionary)
     return out.withColumn("n", F.col("n").cast("bigint"))
 
 
-def action_rates(rated: DataFrame, dictionary: DataFrame, broadcast_dictionary: bool = True) -> DataFrame:
+def action_rates(rated: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Actions per online hour of every dictionary op per kept actor-day (long form)."""
-    return explode_slots(rated, "rates", "rate", dictionary, broadcast_dictionary)
+    return explode_slots(rated, "rates", "rate", dictionary)
 
 
 def flagged_pairs(flagged: DataFrame) -> DataFrame:
@@ -111,46 +108,11 @@ def attach_labels(days: DataFrame, flagged: DataFrame, on_missing_day: str = "er
     return labelled.withColumn("label", label)
 
 
-def check_flagged_coverage(days: DataFrame, flagged: DataFrame) -> None:
-    """Raise ``UnflaggedDayError`` when some day of ``days`` is not in the flagged list."""
-    missing = unflagged_days(days, flagged).select("day").orderBy("day").limit(5).collect()
-    if missing:
-        listed = ", ".join(str(r["day"]) for r in missing)
-        raise UnflaggedDayError(f"flagged list has no entry for kept day(s): {listed}")
-
-
-def normalize(df: DataFrame, input_col: str = "rates", output_col: str = "features") -> DataFrame:
-    """Scales an array column to unit Euclidean norm; zero vectors stay zero."""
-    return with_unit_norm(df, input_col, output_col)
-
-
-def split_examples(df: DataFrame) -> DataFrame:
-    """Adds ``split`` ('train' or 'test'), 70/30 from the key hash."""
-    return df.withColumn("split", hash_split(F.col("actor_id"), F.col("day")))
-
-
-def random_split(df: DataFrame, seed: int = 22, weights=(0.7, 0.3)) -> DataFrame:
-    """Adds ``split`` from ``randomSplit(weights, seed)``, unstratified.
-
-    ``randomSplit`` samples each half in its own pass, so ``df`` should be
-    materialised (checkpointed) first; then the halves are disjoint and
-    complete, and the assignment is reproducible for the same input.
-    """
-    train, test = df.randomSplit(list(weights), seed)
-    return (train.withColumn("split", F.lit("train"))
-            .unionByName(test.withColumn("split", F.lit("test"))))
-
-
-def class_balance(split_df: DataFrame) -> DataFrame:
-    """Rows per (split, label)."""
-    return split_df.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
-
-
-def split_leakage(split_df: DataFrame) -> DataFrame:
-    """Actors with rows on both sides of the split."""
-    per_actor = split_df.groupBy("actor_id").agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"),
-        F.count_if(F.col("label") == F.lit(FLAGGED_LABEL)).alias("n_flagged"),
-    )
-    return per_actor.where((F.col("n_train") > 0) & (F.col("n_test") > 0))
+def check_flagged_coverage(days: DataFrame, flagged: DataFrame) -> DataFrame:
+    """``unflagged_days`` when it is empty; raises ``UnflaggedDayError`` otherwise."""
+    missing = unflagged_days(days, flagged)
+    rows = missing.orderBy("day").collect()  # one small row per calendar day at most
+    if rows:
+        listed = ", ".join(f"{r['day']} ({r['n_positive']} rows)" for r in rows[:5])
+        raise UnflaggedDayError(f"flagged list has no entry for {len(rows)} kept day(s): {listed}")
+    return days.sparkSession.createDataFrame([], missing.schema)

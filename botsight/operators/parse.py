@@ -4,8 +4,8 @@ One pass classifies every line: it either yields an event
 ``(line_id, actor_id, day, ts, op_id)`` or gets the first reason it fails.
 Events and quarantined lines come from the same classified frame, so the two
 are disjoint and together cover the input.  The dictionary join is a
-broadcast hash join of a bounded table, so parsing is a narrow, pipelined
-stage over the log with no shuffle.
+join with a local table of a few hundred rows, which Spark broadcasts, so
+parsing is a narrow, pipelined stage over the log with no shuffle.
 """
 
 from __future__ import annotations
@@ -30,8 +30,7 @@ REASONS = (
 EVENT_COLUMNS = ("line_id", "actor_id", "day", "ts", "op_id")
 
 
-def classify_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR,
-                   broadcast_dictionary: bool = True) -> DataFrame:
+def classify_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR) -> DataFrame:
     """Every input line with its parsed fields and ``reason`` (null when it parses).
 
     ``lines`` needs a ``line`` column; other columns (line_id, source,
@@ -39,16 +38,14 @@ def classify_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = L
     ``load_op_dictionary``.  ``year=None`` accepts any year.
     """
     line = F.col("line")
-    located = lines.select("*", P.marker_bar(line).alias("_bar"))
+    located = lines.select("*", P.marked_text(line).alias("_marked"))
     fields = located.select(
         *lines.columns,
         P.timestamp_text(line).alias("_ts_text"),
-        P.op_code(line, F.col("_bar")).alias("op_id"),
-        P.argument_text(line, F.col("_bar")).alias("_args"),
+        P.op_code(F.col("_marked")).alias("op_id"),
+        P.argument_text(F.col("_marked")).alias("_args"),
     )
     positions = dictionary.select("op_id", F.col("actor_idx").alias("_actor_idx"))
-    if broadcast_dictionary:
-        positions = F.broadcast(positions)
     joined = fields.join(positions, "op_id", "left")
     raw_actor = P.argument_field(F.col("_args"), F.col("_actor_idx"))
     staged = joined.select(
@@ -75,14 +72,13 @@ def classify_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = L
 STRICT_REASONS = ("missing_actor", "empty_actor")
 
 
-def parsed_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR,
-                 broadcast_dictionary: bool = True, strict: bool = False) -> DataFrame:
+def parsed_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR, strict: bool = False) -> DataFrame:
     """Lines that parse, keeping the event columns and every input column.
 
     With ``strict=True`` a line whose op is known but whose actor field is
     missing or empty fails the job instead of being dropped.
     """
-    classified = classify_lines(lines, dictionary, year, broadcast_dictionary)
+    classified = classify_lines(lines, dictionary, year)
     if strict:
         bad = F.col("reason").isin(*STRICT_REASONS)
         message = F.concat(F.lit("malformed log line ("), F.col("reason"), F.lit("): "), F.col("line"))
@@ -90,19 +86,17 @@ def parsed_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG
     return classified.where(F.col("reason").isNull()).drop("reason")
 
 
-def parse_action_log(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR,
-                     broadcast_dictionary: bool = True, strict: bool = False) -> DataFrame:
+def parse_action_log(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR, strict: bool = False) -> DataFrame:
     """One event per parsing line: ``line_id, actor_id, day, ts, op_id``.
 
     Repeated lines give repeated events; each keeps its own ``line_id``.
     """
-    return parsed_lines(lines, dictionary, year, broadcast_dictionary, strict).select(*EVENT_COLUMNS)
+    return parsed_lines(lines, dictionary, year, strict).select(*EVENT_COLUMNS)
 
 
-def quarantine_bad_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR,
-                         broadcast_dictionary: bool = True) -> DataFrame:
+def quarantine_bad_lines(lines: DataFrame, dictionary: DataFrame, year: int | None = LOG_YEAR) -> DataFrame:
     """Lines that do not parse, with the first failing check as ``reason``."""
-    classified = classify_lines(lines, dictionary, year, broadcast_dictionary)
+    classified = classify_lines(lines, dictionary, year)
     return (classified.where(F.col("reason").isNotNull())
             .select("line_id", "source", "reason", "line"))
 

@@ -36,8 +36,7 @@ def actor_day_ops(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity(events: DataFrame, dictionary: DataFrame | None = None,
-                   broadcast_dictionary: bool = True) -> DataFrame:
+def daily_activity(events: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """One row per actor-day with counts, session checks and op histogram.
 
     Columns: actor_id, day, n_events, n_ops, first_ts, last_ts, n_login,
@@ -45,11 +44,10 @@ def daily_activity(events: DataFrame, dictionary: DataFrame | None = None,
     op_counts, a map from ``feature_idx`` to event count (needs
     ``dictionary``; empty without it).
     """
-    return activity_from_ops(actor_day_ops(events), dictionary, broadcast_dictionary)
+    return activity_from_ops(actor_day_ops(events), dictionary)
 
 
-def activity_from_ops(ops: DataFrame, dictionary: DataFrame | None = None,
-                      broadcast_dictionary: bool = True) -> DataFrame:
+def activity_from_ops(ops: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """``daily_activity`` from rows already reduced by ``actor_day_ops``.
 
     Streaming jobs keep those per-op totals as state and rebuild the
@@ -57,8 +55,6 @@ def activity_from_ops(ops: DataFrame, dictionary: DataFrame | None = None,
     """
     if dictionary is not None:
         slots = dictionary.select("op_id", "feature_idx")
-        if broadcast_dictionary:
-            slots = F.broadcast(slots)
         ops = ops.join(slots, "op_id", "left")
     else:
         ops = ops.withColumn("feature_idx", F.lit(None).cast("int"))

@@ -67,7 +67,7 @@ class DetectionInputs:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        """The dictionary in force, as a local table when its size allows."""
+        """The dictionary in force, as a local table."""
         return self._localized[0]
 
     @cached_property
@@ -92,13 +92,9 @@ class DetectionInputs:
     def n_ops(self) -> int:
         return self.dictionary_info.n_ops
 
-    @property
-    def broadcast(self) -> bool:
-        return self.dictionary_info.broadcastable
-
     @cached_property
     def classified(self) -> DataFrame:
-        return PA.classify_lines(self.action_log, self.dictionary, self.year, self.broadcast)
+        return PA.classify_lines(self.action_log, self.dictionary, self.year)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -134,7 +130,7 @@ class DetectionInputs:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return S.daily_activity(self.events, self.dictionary, self.broadcast)
+        return S.daily_activity(self.events, self.dictionary)
 
     @cached_property
     def positive(self) -> DataFrame:

@@ -23,13 +23,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> DetectionInputs:
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled count of every dictionary op per kept actor-day."""
     ctx = _inputs(spark, data_dir)
-    return FT.action_counts(ctx.rated, ctx.dictionary, ctx.broadcast)
+    return FT.action_counts(ctx.rated, ctx.dictionary)
 
 
 def action_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions per online hour of every dictionary op per kept actor-day."""
     ctx = _inputs(spark, data_dir)
-    return FT.action_rates(ctx.rated, ctx.dictionary, ctx.broadcast)
+    return FT.action_rates(ctx.rated, ctx.dictionary)
 
 
 def label_actor_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +37,21 @@ def label_actor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inputs(spark, data_dir).labelled.select("actor_id", "day", "is_flagged", "label")
 
 
-def export_features(ctx: DetectionInputs, path: str, num_files: int | None = 5) -> DataFrame:
+def export_features(ctx: DetectionInputs, path: str, num_files: int | None = None) -> DataFrame:
     """Materialise the labelled features once, then write the LibSVM export from them.
 
     ``path/table`` holds the feature table (keys kept); ``path/libsvm`` the
-    keyless LibSVM text.  A rerun replaces both.  Returns the stored table.
+    keyless LibSVM text.  A rerun replaces both, once all features are built:
+    until then they go to the session's shared folder, so a run that fails,
+    for instance on a day that the flagged list lacks, leaves the last export as it was.
+    Returns the stored table.
     """
     ctx.require_session_ops()
     spark = ctx.spark
     table_path = f"{path.rstrip('/')}/table"
-    sinks.write_table(ctx.features, table_path)
+    built_path = run_dir(spark, "built-features")
+    sinks.write_table(ctx.features, built_path)
+    sinks.write_table(spark.read.parquet(built_path), table_path)
     stored = spark.read.parquet(table_path)
     libsvm.write_libsvm(stored, f"{path.rstrip('/')}/libsvm", num_files=num_files)
     return stored
@@ -99,32 +104,32 @@ def feature_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def op_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dictionary op: events, actors, actor-days and events on flagged days."""
     ctx = _inputs(spark, data_dir)
-    flagged_counts = FT.explode_slots(ctx.labelled.where("is_flagged"), "counts", "n", ctx.dictionary, ctx.broadcast)
+    flagged_counts = FT.explode_slots(ctx.labelled.where("is_flagged"), "counts", "n", ctx.dictionary)
     return PR.op_usage(S.actor_day_ops(ctx.events), ctx.dictionary, flagged_counts)
 
 
 def flagged_rate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op and class: actor-days, mean rate and mean share of the action mix."""
     ctx = _inputs(spark, data_dir)
-    return PR.flagged_rate_profile(FT.normalize(ctx.features), ctx.dictionary, ctx.broadcast)
+    return PR.flagged_rate_profile(FT.normalize(ctx.features), ctx.dictionary)
 
 
 def top_actors_per_op(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op, the ten kept actor-days with the highest rate."""
     ctx = _inputs(spark, data_dir)
-    return PR.top_actor_days_per_op(FT.action_rates(ctx.rated, ctx.dictionary, ctx.broadcast))
+    return PR.top_actor_days_per_op(FT.action_rates(ctx.rated, ctx.dictionary))
 
 
 def actor_rate_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op and kept actor-day: the rate in standard deviations from the op's mean."""
     ctx = _inputs(spark, data_dir)
-    return PR.rate_zscores(FT.action_rates(ctx.rated, ctx.dictionary, ctx.broadcast))
+    return PR.rate_zscores(FT.action_rates(ctx.rated, ctx.dictionary))
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op: approximate median and 95th percentile of the rate over kept actor-days."""
     ctx = _inputs(spark, data_dir)
-    return PR.rate_quantiles(FT.action_rates(ctx.rated, ctx.dictionary, ctx.broadcast))
+    return PR.rate_quantiles(FT.action_rates(ctx.rated, ctx.dictionary))
 
 
 # Saved vectors ---------------------------------------------------------------------

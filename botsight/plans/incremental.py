@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audits as A
+from ..operators import current
 from ..session import run_dir
 from ..sources import sinks
 from .context import FEATURE_COLUMNS, DetectionInputs
@@ -67,12 +68,7 @@ def _batch_days(action_log: DataFrame) -> list:
     return [r["d"] for r in rows]
 
 
-def _completed_batches(spark: SparkSession, path: str) -> set:
-    try:
-        done = spark.read.parquet(path).select("batch").collect()
-    except Exception:
-        return set()
-    return {r["batch"] for r in done}
+EVENT_SCHEMA = "line_id bigint, actor_id string, ts timestamp_ntz, op_id string, day date, batch string"
 
 
 def merge_batch(ctx: DetectionInputs, batch_day, store_path: str, table_path: str) -> None:
@@ -81,9 +77,8 @@ def merge_batch(ctx: DetectionInputs, batch_day, store_path: str, table_path: st
     Parsed events are kept in a store partitioned by (day, batch); writing a
     batch replaces only its own partitions, so a repeated batch is idempotent.
     Touched actor-days are recomputed from every stored event of their days
-    (partition pruning reads only those days) and the feature table, also
-    partitioned by day, is rewritten only for the touched days: untouched
-    rows kept, touched rows replaced, and rows that stopped qualifying gone.
+    (partition pruning reads only those days) and replaced in the table of
+    current actor-days, of which only the touched days are rewritten.
     """
     spark = ctx.spark
     batch = str(batch_day)
@@ -96,22 +91,12 @@ def merge_batch(ctx: DetectionInputs, batch_day, store_path: str, table_path: st
     received = ctx.with_lines(lines).parsed
     new_events = received.select("line_id", *KEY, "ts", "op_id").withColumn("batch", F.lit(batch))
     sinks.write_partitioned(new_events, store_path, ["day", "batch"])
-    stored = spark.read.parquet(store_path)
+    stored = sinks.read_if_there(spark, store_path, EVENT_SCHEMA)
     touched = stored.where(F.col("batch") == batch).select(*KEY).distinct()
     touched_days = [r["day"] for r in touched.select("day").distinct().collect()]
-    if not touched_days:
-        return
-    day_events = stored.where(F.col("day").isin(touched_days)).join(touched, KEY, "left_semi")
-    rebuilt = ctx.with_events(day_events.select("line_id", *KEY, "ts", "op_id")).features
-    try:
-        previous = spark.read.parquet(table_path).where(F.col("day").isin(touched_days))
-        kept = previous.join(touched, KEY, "left_anti").select(*FEATURE_COLUMNS)
-    except Exception:
-        kept = None
-    merged = rebuilt if kept is None else kept.unionByName(rebuilt)
-    # Materialise before overwriting the partitions it was read from.
-    merged = merged.checkpoint(eager=True)
-    sinks.write_partitioned(merged, table_path, ["day"])
+    if touched_days:
+        day_events = stored.where(F.col("day").isin(touched_days)).join(touched, KEY, "left_semi")
+        current.update(touched, ctx.with_events(day_events.drop("batch")).rated, table_path)
 
 
 def run_daily_upsert(ctx: DetectionInputs, output_dir: str) -> DataFrame:
@@ -120,14 +105,14 @@ def run_daily_upsert(ctx: DetectionInputs, output_dir: str) -> DataFrame:
     ctx.require_session_ops()
     out = output_dir.rstrip("/")
     progress = f"{out}/progress"
-    done = _completed_batches(spark, progress)
+    done = {r["batch"] for r in sinks.read_if_there(spark, progress, "batch string").collect()}
     for batch_day in _batch_days(ctx.action_log):
         if str(batch_day) in done:
             continue
-        merge_batch(ctx, batch_day, f"{out}/events", f"{out}/features")
+        merge_batch(ctx, batch_day, f"{out}/events", f"{out}/actor_days")
         marker = spark.createDataFrame([(str(batch_day),)], "batch string")
         marker.write.mode("append").parquet(progress)
-    return spark.read.parquet(f"{out}/features").select(*FEATURE_COLUMNS)
+    return current.features(spark, f"{out}/actor_days", ctx.flagged, ctx.on_missing_day).select(*FEATURE_COLUMNS)
 
 
 def daily_feature_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -84,13 +84,12 @@ def flagged_unknown_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unflagged_days_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept days the flagged list does not cover.
+    """Kept days the flagged list does not cover: none, or the run fails.
 
-    Labelling fails on these days: the feature build carries a guard that
-    raises when it meets one, so a run stops before writing any output.
+    Labelling would fail on these days, so a job runs this check before it.
     """
     ctx = _inputs(spark, data_dir)
-    return FT.unflagged_days(S.positive_days(ctx.activity), ctx.flagged)
+    return FT.check_flagged_coverage(S.positive_days(ctx.activity), ctx.flagged)
 
 
 # Sessions ------------------------------------------------------------------------

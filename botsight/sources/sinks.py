@@ -8,7 +8,10 @@ stopped write never leaves partial partitions in place.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
@@ -50,3 +53,28 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", num_files: int |
 def write_events_by_day(events: DataFrame, path: str) -> None:
     """Store events partitioned by day; rewriting a day replaces only that day."""
     write_partitioned(events, path, ["day"])
+
+
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A stored table, or no rows when its path does not exist yet; any other error stops the job."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def upsert_by_day(changed: DataFrame, key: list[str], path: str) -> None:
+    """Replace the rows of a day-partitioned table that have the keys of ``changed``.
+
+    Only the days in ``changed`` are rewritten.  Running it again changes nothing.
+    """
+    spark = changed.sparkSession
+    changed = changed.checkpoint(eager=True)
+    days = [r["day"] for r in changed.select("day").distinct().collect()]
+    if days:
+        previous = read_if_there(spark, path, changed.schema).where(F.col("day").isin(days))
+        kept = previous.join(changed.select(*key).distinct(), key, "left_anti").select(*changed.columns)
+        # Materialise before overwriting the partitions it was read from.
+        write_partitioned(kept.unionByName(changed).checkpoint(eager=True), path, ["day"])

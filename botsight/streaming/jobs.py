@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..constants import LOG_YEAR
 from ..functions.time import epoch_seconds, hour_start, seconds_between
+from ..operators import current
 from ..operators import dictionary as D
 from ..operators import features as FT
 from ..operators import parse as PA
@@ -42,13 +43,9 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, out
 
 
 def _dictionary(spark: SparkSession, op_codes_path: str):
-    dictionary = D.load_op_dictionary(T.read_op_codes(spark, op_codes_path))
-    info = D.inspect_dictionary(dictionary)
+    dictionary, info = D.localize(D.load_op_dictionary(T.read_op_codes(spark, op_codes_path)))
     D.require_session_ops(info)
-    if not info.broadcastable:
-        return dictionary, info
-    # A dictionary of checked small size: keep it as a local table in every batch.
-    return spark.createDataFrame(dictionary.collect(), dictionary.schema), info
+    return dictionary, info
 
 
 # Parsing ------------------------------------------------------------------------
@@ -92,55 +89,33 @@ def op_totals_stream(lines: DataFrame, dictionary: DataFrame, year: int | None =
     )
 
 
-def features_from_ops(ops: DataFrame, dictionary: DataFrame, n_ops: int, flagged: DataFrame) -> DataFrame:
-    """Labelled features of the actor-days in ``ops`` that currently qualify."""
-    activity = S.activity_from_ops(ops, dictionary)
-    rated = FT.with_rates(S.positive_activity(activity), n_ops)
-    return FT.attach_labels(rated, flagged).select(*FEATURE_COLUMNS)
+def rated_from_ops(ops: DataFrame, dictionary: DataFrame, n_ops: int) -> DataFrame:
+    """Rates of the actor-days in ``ops`` that currently qualify."""
+    return FT.with_rates(S.positive_activity(S.activity_from_ops(ops, dictionary)), n_ops)
 
 
-def upsert_by_day(spark: SparkSession, changed: DataFrame, touched: DataFrame, table_path: str) -> None:
-    """Replace the touched actor-days of a day-partitioned table with ``changed``.
-
-    Rows of touched actor-days that no longer qualify disappear; other rows
-    of the touched days are kept; other days are not rewritten.
-    """
-    days = [r["day"] for r in touched.select("day").distinct().collect()]
-    if not days:
-        return
-    try:
-        previous = spark.read.parquet(table_path).where(F.col("day").isin(days))
-        kept = previous.join(touched, KEY, "left_anti").select(*changed.columns)
-        merged = kept.unionByName(changed)
-    except Exception:
-        merged = changed
-    # Materialise before overwriting the partitions it was read from.
-    sinks.write_partitioned(merged.checkpoint(eager=True), table_path, ["day"])
-
-
-def actor_day_feature_stream(lines: DataFrame, dictionary: DataFrame, n_ops: int, flagged: DataFrame,
+def actor_day_feature_stream(lines: DataFrame, dictionary: DataFrame, n_ops: int,
                              output_dir: str, checkpoint: str, available_now: bool = True):
-    """Keep ``output_dir/features`` equal to the qualifying actor-days seen so far.
+    """Keep ``output_dir/actor_days`` equal to the state of all actor-days seen so far.
 
     The streaming aggregation holds per-op totals as checkpointed state and
-    emits the changed ones each batch; those go to an update table and the
-    touched actor-days are rebuilt from their latest totals and upserted.
+    emits the changed ones each batch.  They replace the earlier totals of
+    their days in ``output_dir/op_totals``, so a batch reads one current row per
+    key however many batches came before, and rebuilds the touched actor-days.
     """
     out = output_dir.rstrip("/")
 
     def handle(changed_ops: DataFrame, batch_id: int) -> None:
         spark = changed_ops.sparkSession
-        write_batch(changed_ops, batch_id, f"{out}/op_totals", ("day",))
-        touched = changed_ops.select(*KEY).distinct().persist()
-        try:
-            days = [r["day"] for r in touched.select("day").distinct().collect()]
-            if not days:
-                return
-            totals = latest_rows(spark, f"{out}/op_totals", ["actor_id", "day", "op_id"])
-            current = totals.where(F.col("day").isin(days)).join(touched, KEY, "left_semi")
-            upsert_by_day(spark, features_from_ops(current, dictionary, n_ops, flagged), touched, f"{out}/features")
-        finally:
-            touched.unpersist()
+        changed_ops = changed_ops.checkpoint(eager=True)
+        touched = changed_ops.select(*KEY).distinct()
+        days = [r["day"] for r in touched.select("day").distinct().collect()]
+        if not days:
+            return
+        sinks.upsert_by_day(changed_ops, [*KEY, "op_id"], f"{out}/op_totals")
+        totals = spark.read.schema(changed_ops.schema).parquet(f"{out}/op_totals").where(F.col("day").isin(days))
+        ops = totals.join(touched, KEY, "left_semi")
+        current.update(touched, rated_from_ops(ops, dictionary, n_ops), f"{out}/actor_days")
 
     return _start(op_totals_stream(lines, dictionary), handle, checkpoint, available_now, "update")
 
@@ -151,8 +126,8 @@ def streaming_actor_day_features(spark: SparkSession, data_dir: str, output_dir:
     dictionary, info = _dictionary(spark, T.table_path(data_dir, "op_codes"))
     flagged = T.read_flagged(spark, T.table_path(data_dir, "flagged_players"))
     lines = log_stream(spark, T.table_path(data_dir, "action_log"))
-    actor_day_feature_stream(lines, dictionary, info.n_ops, flagged, out, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/features").select(*FEATURE_COLUMNS)
+    actor_day_feature_stream(lines, dictionary, info.n_ops, out, f"{out}/checkpoint")
+    return current.features(spark, f"{out}/actor_days", flagged).select(*FEATURE_COLUMNS)
 
 
 # Day close by watermark ----------------------------------------------------------
@@ -184,7 +159,8 @@ def closed_day_feature_stream(lines: DataFrame, dictionary: DataFrame, n_ops: in
               .drop("_window"))
 
     def handle(closed_ops: DataFrame, batch_id: int) -> None:
-        write_batch(features_from_ops(closed_ops, dictionary, n_ops, flagged), batch_id, f"{out}/features")
+        closed = FT.attach_labels(rated_from_ops(closed_ops, dictionary, n_ops), flagged)
+        write_batch(closed.select(*FEATURE_COLUMNS), batch_id, f"{out}/features")
 
     return _start(totals, handle, checkpoint, available_now, "append")
 

@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import ACTION_LOG_SCHEMA
 
 
-def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 200) -> DataFrame:
     """Raw log lines as a stream from a folder of parquet files (or one file).
 
     New files are picked up in arrival order; ``max_files_per_trigger``
     bounds each micro-batch.  A single file is read through a glob with its
     folder as base path, since a file stream needs a directory.
     """
-    reader = spark.readStream.schema(ACTION_LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(ACTION_LOG_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet"):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")

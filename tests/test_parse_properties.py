@@ -39,7 +39,7 @@ def python_parse(line: str):
     return (actor, ts) if actor else None
 
 
-piece = st.sampled_from(["p1", " p2 ", "\tp3", "p4 ", "", "x", "[z7]", "]", "]]", ",", "銀鱗", "a,b"])
+piece = st.sampled_from(["p1", " p2 ", "\tp3", "p4 ", "", "x", "[z7]", "]", "]]", ",", "銀鱗", "😀", "a,b"])
 # Valid parts are listed several times so that about half of the lines parse.
 marker = st.sampled_from(["PLAYER|["] * 4 + ["LOGIN|["] * 3 + ["SYSTEM|[", "player|[", "PLAYER|"])
 code = st.sampled_from(["5300030", "5300035", "5300101", "5300102"] * 3 + ["9999999", "53001020", "530010"])
@@ -52,7 +52,7 @@ stamp = st.sampled_from(["2016-03-01 10:00:00"] * 5 + ["2016-12-31 23:59:59"] *
 def log_line(draw):
     parts = [draw(stamp), " "]
     for _ in range(draw(st.integers(1, 2))):
-        parts += [draw(marker), draw(code), "]"] + draw(st.lists(piece, max_size=4))
+        parts += [draw(st.sampled_from(["", "", "😀 |[", "𝒳"])), draw(marker), draw(code), "]"] + draw(st.lists(piece, max_size=4))
     return "".join(parts)
 
 

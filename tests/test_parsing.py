@@ -63,6 +63,6 @@ def test_year_can_be_opened_up(spark, dictionary):
 
 
 def test_parse_plan_broadcasts_dictionary_and_has_no_python(spark, dictionary):
-    plan = PA.parse_action_log(log_frame(spark), dictionary)._jdf.queryExecution().executedPlan().toString()
+    plan = PA.parse_action_log(log_frame(spark), D.localize(dictionary)[0])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan and "ArrowEval" not in plan

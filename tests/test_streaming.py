@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from botsight.operators import current
 from botsight.operators import dictionary as D
 from botsight.operators import parse as PA
 from botsight.plans.context import DetectionInputs
@@ -65,9 +66,10 @@ def test_feature_stream_matches_batch_build_across_restarts(spark, data_root, sc
     out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
     for part in parts:
         _arrive(part, inbox)
-        J.actor_day_feature_stream(log_stream(spark, inbox, max_files_per_trigger=1), dictionary, info.n_ops,
-                                   flagged, out, checkpoint)
-    streamed = spark.read.parquet(f"{out}/features").select(*J.FEATURE_COLUMNS)
+        J.actor_day_feature_stream(log_stream(spark, inbox, max_files_per_trigger=1), dictionary, info.n_ops, out, checkpoint)
+    streamed = current.features(spark, f"{out}/actor_days", flagged).select(*J.FEATURE_COLUMNS)
+    totals = spark.read.parquet(f"{out}/op_totals")
+    assert totals.count() == totals.select("actor_id", "day", "op_id").distinct().count()  # one current row per key
     batch = DetectionInputs(spark, data_dir).features
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
