@@ -94,12 +94,13 @@ def summarise_sets(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("n_shingles long, set_id long, bands array<long>, sketch array<long>")
     def summarise(column: pa.Array) -> pa.Array:
-        sets = list(shingle_sets(column))
-        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        ids = np.array([mix(mix(s).sum(keepdims=True))[0] if len(s) else 0 for s in sets], np.uint64)
-        some = np.flatnonzero(sizes)
-        samples = np.stack([min_hashes(sets[i]) for i in some]) if len(some) else np.empty((0, SAMPLES), np.uint32)
+        sizes, ids = np.zeros(len(column), np.int64), np.zeros(len(column), np.uint64)
+        samples = np.empty((len(column), SAMPLES), np.uint32)
+        for i, values in enumerate(shingle_sets(column)):  # one set at a time is in memory
+            if len(values):
+                sizes[i], ids[i], samples[i] = len(values), mix(mix(values).sum(keepdims=True))[0], min_hashes(values)
         empty = sizes == 0
+        samples = samples[~empty]
 
         def lists(rows: np.ndarray) -> pa.Array:
             ends = np.concatenate([[0], np.cumsum(np.where(empty, 0, rows.shape[1]))]).astype(np.int32)

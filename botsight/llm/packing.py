@@ -26,7 +26,7 @@ _TOKEN_KINDS = np.full(256, 2, np.uint8)
 _TOKEN_KINDS[[0x20, *range(0x09, 0x0E)]] = 0
 _TOKEN_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
 _TOKEN_KINDS[[ord("'"), *range(0x80, 0x100)]] = 4
-_KNOWN_WORDS = 1_500_000
+_KNOWN_WORDS = 600_000
 
 
 class WordTokenizer:

@@ -22,7 +22,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_VALUES = np.random.default_rng(20160404).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 _powers: list[np.ndarray] = []
 
 
