@@ -14,7 +14,7 @@ count twice and the value may be zero or negative.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..constants import LOGIN_OP, LOGOUT_OP
@@ -125,3 +125,16 @@ def nonpositive_duration_days(activity: DataFrame) -> DataFrame:
     """Balanced actor-days dropped for zero or negative online time."""
     return activity.where(F.col("balanced") & (F.col("online_seconds") <= 0)).select(
         *KEY, "n_login", "online_seconds")
+
+
+def session_gaps(events: DataFrame) -> DataFrame:
+    """Each login or logout of an actor-day but its first, with the one before and the seconds between.
+
+    Repeated lines count each time.  An actor-day has few session events, so
+    ordering them is cheap even for a busy bot.
+    """
+    order = Window.partitionBy("actor_id", "day").orderBy("ts", "line_id")
+    sessions = events.where(F.col("op_id").isin(LOGIN_OP, LOGOUT_OP))
+    gap = epoch_seconds(F.col("ts")) - F.lag(epoch_seconds(F.col("ts"))).over(order)
+    gaps = sessions.select("line_id", "actor_id", "day", F.lag("op_id").over(order).alias("prev_op_id"), "op_id", "ts", gap.cast("bigint").alias("gap_seconds"))
+    return gaps.where(F.col("prev_op_id").isNotNull())

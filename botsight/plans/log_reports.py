@@ -104,6 +104,11 @@ def session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.session_counts(_inputs(spark, data_dir).activity)
 
 
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between consecutive logins and logouts of each actor-day, to audit the online-time rule."""
+    return S.session_gaps(_inputs(spark, data_dir).events)
+
+
 def balanced_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actor-days with as many logins as logouts."""
     return S.balanced_days(_inputs(spark, data_dir).activity)

@@ -205,3 +205,13 @@ SELECT day, count(*) AS n_positive FROM positive
 WHERE day NOT IN (SELECT DISTINCT day FROM flagged_players)
 GROUP BY day
 """
+
+# Gaps between neighbouring session events of an actor-day.
+SESSION_GAPS_SQL = "WITH events AS (" + PARSED_EVENTS_SQL + r"""),
+ordered AS (
+  SELECT line_id, actor_id, day, op_id, ts,
+         lag(op_id) OVER w AS prev_op_id, lag(ts) OVER w AS prev_ts
+  FROM events WHERE op_id IN ('5300030', '5300035')
+  WINDOW w AS (PARTITION BY actor_id, day ORDER BY ts, line_id))
+SELECT line_id, actor_id, day, prev_op_id, op_id, ts, date_diff('second', prev_ts, ts) AS gap_seconds
+FROM ordered WHERE prev_op_id IS NOT NULL"""

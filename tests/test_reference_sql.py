@@ -28,6 +28,7 @@ CASES = [
     (LR.unflagged_days_check, LQ.UNFLAGGED_DAYS_SQL),
     (LR.actor_days, LQ.ACTOR_DAYS_SQL),
     (LR.session_counts, LQ.SESSION_COUNTS_SQL),
+    (LR.session_gaps, LQ.SESSION_GAPS_SQL),
     (LR.balanced_days, LQ.BALANCED_DAYS_SQL),
     (LR.unbalanced_days, LQ.UNBALANCED_DAYS_SQL),
     (LR.online_hours, LQ.ONLINE_HOURS_SQL),
