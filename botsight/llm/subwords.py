@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from math import exp, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .text import find
+
 SPACE = "▁"
 _MOST_ARCS = 4_000_000
 _UNKNOWN = -12.0
@@ -44,7 +45,31 @@ class Pieces:
         self.bytes = {self.texts[i]: i for i in range(model.get_piece_size()) if model.is_byte(i)}
         total = np.log(np.sum(1 / (np.arange(len(normal)) + 10)))
         self.known = {piece: (i, float(-np.log(rank + 10) - total)) for rank, (_, i, piece) in enumerate(sorted(normal))}
-        self.longest = max(map(len, self.known))
+        self.logs = np.full(len(self.texts), _UNKNOWN)
+        # A trie: each (state, character) that goes on leads to a state, which may end a piece.
+        states: dict[tuple[int, str], int] = {}
+        ends = {}
+        for piece, (i, value) in self.known.items():
+            self.logs[i], state = value, 0
+            for character in piece:
+                state = states.setdefault((state, character), len(states) + 1)
+            ends[state] = i
+        steps = np.array([state << 21 | ord(character) for state, character in states])
+        order = np.argsort(steps)
+        self._steps, self._state = steps[order], order + 1
+        self._ends = np.array([ends.get(state, -1) for state in range(len(states) + 1)])
+
+    def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, lengths and ids of all pieces in a text of character codes that ends with a space."""
+        at, state, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
+        while len(at):
+            step = find(self._steps, state << 21 | codes[at + length])
+            at, state = at[step >= 0], self._state[step[step >= 0]]
+            length += 1
+            piece = self._ends[state]
+            whole = piece >= 0
+            found.append((at[whole], np.full(whole.sum(), length), piece[whole]))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -60,7 +85,7 @@ def words_to_segment(text: str) -> list[str]:
 class Lattices:
     """Lattices of many words in flat arrays.
 
-    Each node's arcs lie together, likeliest first.  An arc has a piece, its
+    Each node's arcs lie together, longest (mostly likeliest) first.  An arc has a piece, its
     probability given the node, the sum up to it, and the next node (-1: the end).
     """
 
@@ -75,51 +100,65 @@ class Lattices:
         self.chance, self.upto = np.empty(0), np.empty(0)
 
     def add(self, words: set[str]) -> None:
-        """Build the lattices of words that are not there yet."""
+        """Build the lattices of words that are not there yet, all at once."""
         if len(self.piece) > _MOST_ARCS:
             self.clear()
-        first, pieces, nexts, chances, sums = [], [], [], [], []
+        new = list(words - self.words.keys())
+        if not new:
+            return
+        # Every character is a node; the space after a word stands for its end.
+        text = " ".join(new) + " "
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        space = codes == 32
+        ends_at = np.flatnonzero(space)
+        starts_at = np.concatenate([[0], ends_at[:-1] + 1])
+        node, length, piece = self.pieces.occurrences(codes)
+
+        # A character that no piece starts with is written as its bytes, one after the other.
+        bare = ~space
+        bare[node] = False
+        lost = np.flatnonzero(bare)
+        spelled = [text[i].encode("utf-8", "replace") for i in lost.tolist()]
+        node, length = np.concatenate([node, lost]), np.concatenate([length, np.ones(len(lost), np.int64)])
+        piece = np.concatenate([piece, np.array([self.pieces.bytes[b[:1]] for b in spelled], np.int64)])
+
+        # Sum the weights of all ways to the word's end, from the last characters to the first.
+        left = np.repeat(ends_at, ends_at - starts_at + 1) - np.arange(len(codes))
+        order = np.argsort(((left[node] * len(codes) + node) << 8) - length)
+        node, piece = node[order], piece[order]
+        to, value = node + length[order], self.pieces.logs[piece]
+        groups = np.flatnonzero(np.diff(node, prepend=-1))
+        heads, bounds, mass = node[groups], np.append(groups, len(node)), np.zeros(len(codes))
+        levels = np.searchsorted(left[heads], np.arange(1, left.max() + 2))
+        for a, b in zip(levels[:-1].tolist(), levels[1:].tolist(), strict=True):
+            own = slice(bounds[a], bounds[b])
+            value[own] += mass[to[own]]
+            mass[heads[a:b]] = np.logaddexp.reduceat(value[own], groups[a:b] - bounds[a])
+
+        chance = np.exp(value - mass[node])
+        upto, counts = chance.copy(), np.diff(bounds)
+        for rank in range(1, counts.max()):
+            at = groups[counts > rank] + rank
+            upto[at] += upto[at - 1]
+        upto[bounds[1:] - 1] = 2.0  # rounding must not leave a gap
+        first = np.zeros(len(codes), np.int64)
+        first[heads] = groups
+
         nodes, done = len(self.first), len(self.piece)
-        known, longest = self.pieces.known, self.pieces.longest
-        for text in words - self.words.keys():
-            n = len(text)
-            mass, node_at = [0.0] * (n + 1), [-1] * (n + 1)
-            for i in range(n - 1, -1, -1):
-                found = []
-                for j in range(i + 1, min(i + longest, n) + 1):
-                    if piece := known.get(text[i:j]):
-                        found.append((piece[1] + mass[j], piece[0], node_at[j]))
-                if not found:  # a character outside the vocabulary: one byte after the other
-                    after = node_at[i + 1]
-                    tail = text[i].encode("utf-8", "replace")
-                    for k in range(len(tail) - 1, 0, -1):
-                        first.append(done + len(pieces))
-                        pieces.append(self.pieces.bytes[tail[k:k + 1]])
-                        nexts.append(after)
-                        chances.append(1.0)
-                        sums.append(2.0)
-                        after = nodes
-                        nodes += 1
-                    found.append((_UNKNOWN + mass[i + 1], self.pieces.bytes[tail[:1]], after))
-                found.sort(reverse=True)
-                total = most = found[0][0]
-                if len(found) > 1:
-                    total += log(sum([exp(f[0] - most) for f in found]))
-                mass[i], node_at[i], upto = total, nodes, 0.0
-                nodes += 1
-                first.append(done + len(pieces))
-                for value, piece, after in found:
-                    chance = exp(value - total)
-                    upto += chance
-                    pieces.append(piece)
-                    nexts.append(after)
-                    chances.append(chance)
-                    sums.append(upto)
-                sums[-1] = 2.0  # rounding must not leave a gap
-            self.words[text] = node_at[0]
-        for name, new in (("first", first), ("piece", pieces), ("next", nexts), ("chance", chances), ("upto", sums)):
+        after = np.where(space[to], -1, nodes + to)
+        rest, rest_after = [], []
+        for i, tail in zip(lost.tolist(), spelled, strict=True):
+            if len(tail) > 1:
+                at = nodes + len(codes) + len(rest)
+                rest += [self.pieces.bytes[tail[k:k + 1]] for k in range(1, len(tail))]
+                rest_after += [*range(at + 1, at + len(tail) - 1), after[first[i]]]
+                after[first[i]] = at
+        sure = np.ones(len(rest))
+        for name, parts in (("first", (done + first, done + len(piece) + np.arange(len(rest)))), ("piece", (piece, rest)), ("next", (after, rest_after)),
+                            ("chance", (chance, sure)), ("upto", (upto, 2 * sure))):
             old = getattr(self, name)
-            setattr(self, name, np.concatenate([old, np.array(new, old.dtype)]))
+            setattr(self, name, np.concatenate([old, *(np.asarray(part, old.dtype) for part in parts)]))
+        self.words.update(zip(new, (nodes + starts_at).tolist(), strict=True))
 
     def complete(self, nodes: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Arcs of a random path from each node to its word's end, word after word, and each arc's word."""
