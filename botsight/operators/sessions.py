@@ -138,3 +138,30 @@ def session_gaps(events: DataFrame) -> DataFrame:
     gap = epoch_seconds(F.col("ts")) - F.lag(epoch_seconds(F.col("ts"))).over(order)
     gaps = sessions.select("line_id", "actor_id", "day", F.lag("op_id").over(order).alias("prev_op_id"), "op_id", "ts", gap.cast("bigint").alias("gap_seconds"))
     return gaps.where(F.col("prev_op_id").isNotNull())
+
+
+def play_sessions(lines: DataFrame) -> DataFrame:
+    """One row per login: when it ended, if a logout came next, and the actions until then.
+
+    ``lines`` are parsed lines with their text; equal lines count once.  Sessions
+    may cross midnight.  Actions are counted within hours first, so that a busy
+    bot's events are never ordered in one task: only its logins, logouts and one
+    row per hour are.
+    """
+    events = lines.groupBy("actor_id", "ts", "op_id", F.sha2("line", 256).alias("text")).agg(F.min("line_id").alias("line_id"))
+    events = events.withColumns({"hour": F.floor(epoch_seconds(F.col("ts")) / 3600), "session": F.col("op_id").isin(LOGIN_OP, LOGOUT_OP)})
+    within = Window.partitionBy("actor_id", "hour").orderBy("ts", "line_id")
+    # Each action belongs to the last login or logout before it, or to what was open when the hour began.
+    nth = F.sum(F.col("session").cast("int")).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    parts = events.withColumn("nth", nth).groupBy("actor_id", "hour", "nth").agg(
+        F.count_if(~F.col("session")).alias("n"),
+        *[F.max(F.when(F.col("session"), F.col(c))).alias(c) for c in ("line_id", "ts", "op_id")])
+    order = Window.partitionBy("actor_id").orderBy("hour", "nth")
+    parts = parts.withColumn("part", F.count("op_id").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = parts.where("part > 0").groupBy("actor_id", "part").agg(
+        F.sum("n").alias("n_actions"), *[F.max(c).alias(c) for c in ("line_id", "ts", "op_id")])
+    after = Window.partitionBy("actor_id").orderBy("part")
+    spans = spans.withColumn("logout_ts", F.when(F.lead("op_id").over(after) == LOGOUT_OP, F.lead("ts").over(after)))
+    seconds = (epoch_seconds(F.col("logout_ts")) - epoch_seconds(F.col("ts"))).cast("bigint")
+    return spans.where(F.col("op_id") == LOGIN_OP).select(
+        "line_id", "actor_id", F.col("ts").alias("login_ts"), "logout_ts", seconds.alias("online_seconds"), "n_actions")

@@ -109,6 +109,11 @@ def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.session_gaps(_inputs(spark, data_dir).events)
 
 
+def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play session from login to logout, across midnight too."""
+    return S.play_sessions(_inputs(spark, data_dir).parsed)
+
+
 def balanced_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actor-days with as many logins as logouts."""
     return S.balanced_days(_inputs(spark, data_dir).activity)

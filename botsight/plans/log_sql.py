@@ -215,3 +215,22 @@ ordered AS (
   WINDOW w AS (PARTITION BY actor_id, day ORDER BY ts, line_id))
 SELECT line_id, actor_id, day, prev_op_id, op_id, ts, date_diff('second', prev_ts, ts) AS gap_seconds
 FROM ordered WHERE prev_op_id IS NOT NULL"""
+
+PLAY_SESSIONS_SQL = f"""
+WITH events AS (
+    SELECT min(e.line_id) AS line_id, e.actor_id, e.ts, e.op_id
+    FROM ({PARSED_EVENTS_SQL}) e JOIN action_log l USING (line_id)
+    GROUP BY l.line, e.actor_id, e.ts, e.op_id
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY actor_id ORDER BY ts, line_id) AS place FROM events
+), marks AS (
+    SELECT *, lead(op_id) OVER w AS next_op, lead(ts) OVER w AS next_ts, lead(place) OVER w AS next_place
+    FROM numbered WHERE op_id IN ('5300030', '5300035')
+    WINDOW w AS (PARTITION BY actor_id ORDER BY place)
+), last_places AS (SELECT actor_id, max(place) AS last_place FROM numbered GROUP BY actor_id)
+SELECT line_id, actor_id, ts AS login_ts,
+       CASE WHEN next_op = '5300035' THEN next_ts END AS logout_ts,
+       CASE WHEN next_op = '5300035' THEN CAST(epoch(next_ts) - epoch(ts) AS BIGINT) END AS online_seconds,
+       CAST(coalesce(next_place, last_place + 1) - place - 1 AS BIGINT) AS n_actions
+FROM marks JOIN last_places USING (actor_id) WHERE op_id = '5300030'
+"""

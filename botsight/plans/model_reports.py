@@ -8,6 +8,7 @@ to the raw log, and then persisted while all five models iterate over it.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,20 +73,21 @@ def model_predictions(name: str, examples: DataFrame, keys: list[str], with_marg
     return out.select(*cols)
 
 
-def evaluate_models(examples: DataFrame, keys: list[str]) -> DataFrame:
-    """Train all five models on one split; one row per (model, metric) on test rows.
+def hold_out_scores(examples: DataFrame, keys: list[str]) -> DataFrame:
+    """Train the scoring models; their raw scores of the test rows, with ``model``."""
+    scored = [model_scores(name, examples, keys).withColumn("model", F.lit(name)) for name in SCORING_MODELS]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def evaluate_models(examples: DataFrame, keys: list[str], scores: DataFrame) -> DataFrame:
+    """Train the predicting models too; one row per (model, metric) on test rows.
 
     The hold-out rows of all scoring models are measured in one grouped pass,
     and likewise those of all predicting models.
     """
-    scored = [model_scores(name, examples, keys).withColumn("model", F.lit(name)) for name in SCORING_MODELS]
     predicted = [model_predictions(name, examples, keys).withColumn("model", F.lit(name))
                  for name in PREDICTING_MODELS]
-    scores, predictions = scored[0], predicted[0]
-    for extra in scored[1:]:
-        scores = scores.unionByName(extra)
-    for extra in predicted[1:]:
-        predictions = predictions.unionByName(extra)
+    predictions = reduce(DataFrame.unionByName, predicted)
     return RP.score_report(CV.score_metrics(scores, ["model"]), ["model"]).unionByName(
         RP.prediction_report(C.prediction_metrics(predictions, ["model"]), ["model"]))
 
@@ -98,11 +100,20 @@ def store_report(report: DataFrame, path: str, run_id: str) -> DataFrame:
     return stored.where(F.col("run_id") == F.lit(run_id))
 
 
+def store_curves(scores: DataFrame, path: str, run_id: str) -> DataFrame:
+    """Write the threshold curve of each scored model for ``run_id`` and return that run's stored rows."""
+    curves_path = f"{path.rstrip('/')}/curves"
+    sinks.write_curves(CV.threshold_curve(scores, ["model"]).withColumn("run_id", F.lit(run_id)), curves_path)
+    return sinks.read_curves(scores.sparkSession, curves_path).where(F.col("run_id") == F.lit(run_id))
+
+
 def run_comparison(examples: DataFrame, path: str, run_id: str, keys: list[str]) -> DataFrame:
-    """Record the class balance, fit the five models and store their reports."""
+    """Record the class balance, fit the five models and store their curves and reports."""
     balance = FT.class_balance(examples).withColumn("run_id", F.lit(run_id))
     sinks.write_partitioned(balance, f"{path.rstrip('/')}/class_balance", ["run_id"])
-    return store_report(evaluate_models(examples, keys), path, run_id)
+    scores = hold_out_scores(examples, keys)
+    store_curves(scores, path, run_id)
+    return store_report(evaluate_models(examples, keys, scores), path, run_id)
 
 
 def _compare(ctx: DetectionInputs, normalize: bool, output_dir: str | None, run_id: str) -> DataFrame:

@@ -38,6 +38,14 @@ def write_curves(curves: DataFrame, path: str) -> None:
     write_partitioned(curves, path, ["model", "run_id"])
 
 
+CURVE_SCHEMA = "run_id string, model string, threshold double, tp bigint, fp bigint, precision double, recall double, f1 double"
+
+
+def read_curves(spark: SparkSession, path: str) -> DataFrame:
+    """Stored threshold curves; without any, no rows."""
+    return read_if_there(spark, path, CURVE_SCHEMA).select("run_id", "model", "threshold", "tp", "fp", "precision", "recall", "f1")
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", num_files: int | None = None) -> None:
     """Replace a whole table.
 

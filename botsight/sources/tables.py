@@ -104,6 +104,7 @@ def read_flagged_text(spark: SparkSession, path: str) -> DataFrame:
                                             T.StructField("actor_id", T.StringType())]))
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
+            .option("quote", "")
             .csv(path)
             .select(F.col("day").try_cast("date").alias("day"), "actor_id"))
 

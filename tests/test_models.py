@@ -57,3 +57,17 @@ def test_test_rows_are_the_hash_split_test_side(spark, sf001):
     test_keys = {(r["actor_id"], r["day"]) for r in FR.split_examples(spark, sf001).where("split = 'test'").collect()}
     scored = {(r["actor_id"], r["day"]) for r in MR.tree_predictions(spark, sf001).collect()}
     assert scored == test_keys
+
+
+def test_trained_curves_match_the_report_and_keep_other_runs(spark, sf001, scratch_dir):
+    from botsight.plans import detection as DR
+    from botsight.sources import sinks
+    DR.trained_threshold_curves(spark, sf001, scratch_dir, "20200101000000")
+    for _ in range(2):
+        curves = DR.trained_threshold_curves(spark, sf001, scratch_dir, "20200102000000")
+    rows = curves.orderBy("model", F.desc("threshold")).collect()
+    assert {r["model"] for r in rows} == {"svm", "logistic"}
+    assert len({(r["model"], r["threshold"]) for r in rows}) == len(rows)
+    for a, b in zip(rows, rows[1:]):
+        assert a["model"] != b["model"] or (a["tp"] <= b["tp"] and a["fp"] <= b["fp"])
+    assert sinks.read_curves(spark, f"{scratch_dir}/curves").where("run_id = '20200101000000'").count() == len(rows)

@@ -29,6 +29,7 @@ CASES = [
     (LR.actor_days, LQ.ACTOR_DAYS_SQL),
     (LR.session_counts, LQ.SESSION_COUNTS_SQL),
     (LR.session_gaps, LQ.SESSION_GAPS_SQL),
+    (LR.play_sessions, LQ.PLAY_SESSIONS_SQL),
     (LR.balanced_days, LQ.BALANCED_DAYS_SQL),
     (LR.unbalanced_days, LQ.UNBALANCED_DAYS_SQL),
     (LR.online_hours, LQ.ONLINE_HOURS_SQL),
