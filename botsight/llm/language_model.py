@@ -3,9 +3,9 @@
 A word's probability is that of its class in its context, times its own within
 the class.  Classes come from a softmax over hashed features: the word before,
 the pair before, and the word before that alone (a skip).  Its weights are
-trained by gradient steps on parts of a sample in parallel, averaged after
-each round.  Within a class, a softmax over the words' own weights has its
-optimum at their shares of the training counts, which are taken from all text.
+trained by gradient steps on all text, in parallel parts that are averaged.
+Within a class, a softmax over the words' own weights has its optimum at their
+shares of the training counts, which are taken from all text.
 
 Words with at least a fixed share of all tokens are frequent; there can only be
 so many, and every task has their counts.  All other tokens travel by hash to the
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import hashed_sample, stored
+from .tables import stored
 from .text import find, mix, words_of
 
 CLASSES, TOP_WORDS = 64, 22
@@ -31,6 +31,8 @@ END_CLASS, RARE_CLASS = 0, 1
 FEATURE_ROWS = 1 << 15
 FREQUENT_SHARE = 2e-6  # so at most 500,000 words are frequent
 SLICE_TOKENS = 8_000_000
+LEAST_PARTS, PART_TOKENS = 12, 4_000_000  # training parts at most; a part sends back a whole weight table
+SMALL_TOKENS = 1_000_000  # a smaller corpus gives too few steps in one pass
 END, START = np.uint64(1), np.uint64(2)  # hashes that stand for the ends and beginnings of texts
 _PART_ROWS = 512
 
@@ -123,16 +125,38 @@ def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
-def train_classes(texts: DataFrame, vocabulary: Vocabulary, sample_docs: int = 6000, rounds: int = 3, rate: float = 0.15, parts: int = 12) -> np.ndarray:
-    """Weights (feature row, class).  The steps are taken on about ``sample_docs`` texts in ``parts`` parts at a time."""
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct entries of ``rows`` (feature, position), and the sum of its positions' ``values``."""
+    keys = rows.astype(np.uint16).ravel()  # short integers sort fastest, and FEATURE_ROWS fits
+    order = np.argsort(keys, kind="stable")
+    keys, position = keys[order], order % len(values)
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    counts = np.diff(np.append(begins, len(keys)))
+    sums = values[position[begins]]
+    left, done = np.flatnonzero((counts > 1) & (counts <= 8)), 1
+    while len(left):
+        sums[left] += values[position[begins[left] + done]]
+        done += 1
+        left = left[counts[left] > done]
+    for i in np.flatnonzero(counts > 8):
+        sums[i] = values[position[begins[i]:begins[i] + counts[i]]].sum(0)
+    return keys[begins].astype(np.int64), sums
+
+
+def train_classes(texts: DataFrame, vocabulary: Vocabulary, rate: float = 0.15) -> np.ndarray:
+    """Weights (feature row, class) after one pass over all texts, or up to three if they are few.
+
+    Every partition takes its own steps.  The new weights are the mean of the
+    partitions', each counting by its tokens.
+    """
     spark = texts.sparkSession
-    sample = stored(hashed_sample(texts.select("text"), ["text"], sample_docs).repartition(parts, F.xxhash64("text")), "training-texts")
     weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
     mass = np.bincount(vocabulary.classes, vocabulary.counts, CLASSES)
     mass[RARE_CLASS] += vocabulary.rare_mass
     weights[0] = np.log(np.maximum(mass, 0.5) / max(vocabulary.tokens, 1))  # the constant starts at the classes' shares
     words = spark.sparkContext.broadcast(vocabulary)
-    for _ in range(rounds):
+    parts = LEAST_PARTS + vocabulary.tokens // PART_TOKENS
+    for _ in range(min(3, 1 + SMALL_TOKENS // max(vocabulary.tokens, 1))):
         start = spark.sparkContext.broadcast(weights)
 
         def step(batches, start=start):
@@ -147,22 +171,25 @@ def train_classes(texts: DataFrame, vocabulary: Vocabulary, sample_docs: int = 6
                         part = rows[:, lo:lo + 4096]
                         miss = -np.exp(_log_softmax(own, part))
                         miss[np.arange(len(miss)), wanted[lo:lo + 4096]] += 1
-                        order = np.argsort(part, axis=None, kind="stable")
-                        touched, begins = np.unique(part.ravel()[order], return_index=True)
-                        gradient = np.add.reduceat(miss[order % len(miss)], begins)
-                        squares[touched] += gradient ** 2
-                        own[touched] += rate * gradient / np.sqrt(squares[touched])
+                        touched, gradient = _sums_by_row(part, miss)
+                        past = squares[touched] + gradient ** 2
+                        squares[touched] = past
+                        own[touched] += rate * gradient / np.sqrt(past)
                         steps += len(miss)
             for lo in range(0, FEATURE_ROWS if steps else 0, _PART_ROWS):
                 yield pa.RecordBatch.from_arrays([pa.array([lo]), pa.array([steps]), pa.array([own[lo:lo + _PART_ROWS].tobytes()])], ["row", "steps", "weights"])
 
-        def average(key: tuple, found: pa.Table) -> pa.Table:
-            share = found["steps"].to_numpy() / found["steps"].to_numpy().sum()
-            total = sum(s * np.frombuffer(w.as_py(), np.float32) for s, w in zip(share, found["weights"], strict=True))
-            return pa.table({"row": [key[0].as_py()], "weights": [total.astype(np.float32).tobytes()]})
-
-        moved = sample.mapInArrow(step, "row long, steps long, weights binary")
-        for r in moved.groupBy("row").applyInArrow(average, "row long, weights binary").toLocalIterator():
+        def average(batches):
+            sums = {}  # at most one table, however many partitions there are
+            for batch in batches:
+                for lo, steps, own in zip(*(batch[c].to_pylist() for c in ("row", "steps", "weights")), strict=True):
+                    before, total = sums.get(lo, (0, 0.0))
+                    sums[lo] = before + steps, total + steps * np.frombuffer(own, np.float32).astype(np.float64)
+            for lo, (steps, total) in sums.items():
+                yield pa.RecordBatch.from_arrays([pa.array([lo]), pa.array([(total / steps).astype(np.float32).tobytes()])], ["row", "weights"])
+
+        moved = texts.select("text").coalesce(parts).mapInArrow(step, "row long, steps long, weights binary").repartition("row")
+        for r in moved.mapInArrow(average, "row long, weights binary").collect():
             weights[r["row"]:r["row"] + _PART_ROWS] = np.frombuffer(r["weights"], np.float32).reshape(-1, CLASSES)
         start.unpersist()
     return weights
@@ -248,7 +275,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Both inputs have a ``text``; a null one is empty and has its end token
     only.  ``score`` is the log10 probability of a text under the model,
     ``base_score`` that of its words by their smoothed counts alone.  All of
-    ``training`` is counted.  The other columns of ``docs`` must have names that are not used here.
+    ``training`` is counted and learned from.  The other columns of ``docs`` must have names that are not used here.
     """
     counts = stored(count_tokens(training), "token-counts")
     words = learn_vocabulary(counts)

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import ODD_TEXTS, sentence
 
@@ -57,6 +58,26 @@ def test_probabilities_of_the_next_word_sum_to_one(spark):
     assert lm.score_texts(firsts, training).count() == len(words) + 2
 
 
+def test_every_training_text_moves_the_weights_of_its_contexts(spark):
+    rng = random.Random(3)
+    texts = [" ".join([sentence(rng, 1, "abcdefghij") + str(i)] * 3) for i in range(9000)]
+    training = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    vocabulary = lm.learn_vocabulary(lm.count_tokens(training))
+    weights = lm.train_classes(training, vocabulary)
+    for _, found, endings, of_text in lm._sequences(pa.array(texts)):
+        rows = lm._features(found, endings, lm.find(vocabulary.hashes, found) < 0, of_text)
+        assert weights[rows].any(-1).all()
+
+
+def test_gradients_are_summed_by_row():
+    rng = np.random.default_rng(5)
+    rows, values = rng.integers(0, 40, (4, 50)) ** 2, rng.normal(size=(50, 3))
+    touched, sums = lm._sums_by_row(rows, values)
+    assert touched.tolist() == sorted(set(rows.ravel().tolist()))
+    for row, total in zip(touched, sums, strict=True):
+        assert np.allclose(total, ((rows == row).sum(0)[:, None] * values).sum(0))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "text string")
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
