@@ -8,7 +8,7 @@
 3. The texts of candidate clusters meet once, and links are confirmed on the full sets.
 4. Confirmed links form components.
 
-A pair at similarity 0.75 shares no bucket with a chance of about 1 in 18,000.
+A pair at similarity 0.75 shares no bucket with a chance of about 1 in 10 billion.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ from .text import mix, spread, words_of
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 SAMPLES, SKETCH_BITS = 128, 256
-BANDS, BAND_SAMPLES = 18, 3
+BANDS, BAND_SAMPLES = 42, 3
 # A cluster whose sets hold more shingles than this together is compared in blocks.
 BLOCK_SHINGLES = 4_000_000
-_STEP = np.arange(SAMPLES, dtype=np.uint32)[:, None]
+# Two random odd factors for each hash function; related ones would make samples of small sets fail together.
+_FACTORS = np.random.default_rng(20160405).integers(0, 2**32, (2, SAMPLES, 1), dtype=np.uint32) | np.uint32(1)
 _WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -61,7 +62,7 @@ def min_hashes(values: np.ndarray) -> np.ndarray:
     low, high = values.astype(np.uint32), (values >> np.uint64(32)).astype(np.uint32)
     least = np.full(SAMPLES, 2**32 - 1, np.uint32)
     for at in range(0, len(values), 8192):
-        least = np.minimum(least, (low[at:at + 8192] + _STEP * high[at:at + 8192]).min(1))
+        least = np.minimum(least, (_FACTORS[0] * low[at:at + 8192] + _FACTORS[1] * high[at:at + 8192]).min(1))
     return least
 
 

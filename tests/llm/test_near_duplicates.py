@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from corpora import DOCUMENTS, ODD_TEXTS, edited, rows, sentence
 
@@ -54,6 +55,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(kept) == sorted(set(groups))
 
 
+def test_similar_small_sets_share_a_bucket():
+    values = np.random.default_rng(4).integers(0, 2**64, (20_000, 4), dtype=np.uint64)
+    whole, part = (nd.band_keys(np.stack([nd.min_hashes(v) for v in sets])) for sets in (values, values[:, :3]))
+    assert (whole == part).any(1).all()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], DOCUMENTS)
     assert nd.near_duplicates(docs).count() == 0 and nd.keep_one_of_each(docs).count() == 0
