@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .fill_in_middle import fill_in_middle, original_text
 from .language_id import identify_language, learn_languages
 from .language_model import score_texts
 from .near_duplicates import near_duplicates
 from .packing import pack, token_pieces
 from .personal_data import KINDS, find_personal_data, label_by_patterns, learn_tagger
+from .repeated_lines import drop_repeated_lines
+from .source_terms import source_divergence
 from .subwords import decoded, sampled_segmentations
 from .tables import falls_in
 from .top_matches import top_matches
@@ -112,3 +115,21 @@ def document_segmentations(spark: SparkSession, data_dir: str, samples: int = 2)
     restored = decoded(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
     return found.select("doc_id", "sample", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
                         F.crc32("ids").alias("ids_crc32"), "log_prob", "inclusion", restored.alias("restored"))
+
+
+def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document repeat an earlier document's, and a digest of the text without them."""
+    kept = drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document is cut to fill in its middle, with digests of the result and of the text restored from it."""
+    found = fill_in_middle(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that each prefers."""
+    return source_divergence(_table(spark, data_dir, "documents"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import duckdb
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -25,3 +27,13 @@ def rows(texts):
 
 # Null, empty, blank, without letters, non-ASCII white space, and a repeated text.
 ODD_TEXTS = [None, "", " \n\t", "12 34", "a b  c", "One two.", "One two.", "É", "x" * 5000]
+
+
+def assert_matches_sql(found, sql: str, documents) -> None:
+    """Compare a DataFrame with reference SQL over the rows of ``documents``."""
+    connection = duckdb.connect()
+    connection.register("documents", documents.toArrow())
+    connection.register("found", found.toArrow())
+    columns = ", ".join(connection.sql(sql).columns)
+    for a, b in ((f"FROM ({sql})", "FROM found"), ("FROM found", f"FROM ({sql})")):
+        assert connection.execute(f"SELECT {columns} {a} EXCEPT ALL SELECT {columns} {b} LIMIT 3").fetchall() == []
