@@ -15,7 +15,7 @@ from .packing import pack, token_pieces
 from .personal_data import KINDS, find_personal_data, label_by_patterns, learn_tagger
 from .repeated_lines import drop_repeated_lines
 from .source_terms import source_divergence
-from .subwords import decoded, sampled_segmentations
+from .subwords import sampled_segmentations
 from .tables import falls_in
 from .top_matches import top_matches
 from .url_rules import judge_urls
@@ -110,11 +110,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_segmentations(spark: SparkSession, data_dir: str, samples: int = 2) -> DataFrame:
     """Distinct sampled segmentations of every document, and whether decoding restores its text."""
-    vocabulary = vocabulary_file("piece_bpe_32k.model")
-    found = sampled_segmentations(_table(spark, data_dir, "documents"), vocabulary, samples)
-    restored = decoded(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
+    found = sampled_segmentations(_table(spark, data_dir, "documents"), vocabulary_file("piece_bpe_32k.model"), samples)
     return found.select("doc_id", "sample", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
-                        F.crc32("ids").alias("ids_crc32"), "log_prob", "inclusion", restored.alias("restored"))
+                        F.crc32("ids").alias("ids_crc32"), "log_prob", "inclusion", "restored")
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
