@@ -24,8 +24,9 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 TOP_TERMS = 50
 _MOST_TERMS = 2**31 - 1
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII characters as terms see them: A-Z in lower case, and a space for all but letters.
+_ASCII = "".join(map(chr, range(128)))
+_TERM_ASCII = "".join(c.lower() if c.isalpha() else " " for c in _ASCII)
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,9 @@ class Blocks:
 def terms_of(text: Column) -> Column:
     """The text's runs of letters, and of anything outside ASCII, with A-Z in lower case.
 
-    The first of them is always empty, and stands for the document itself.
+    Empty terms stand between neighbouring separators and at the start, so every document has one.
     """
-    return F.split(F.concat(F.lit(" "), F.translate(text, _UPPER, _UPPER.lower())), _NO_TERM)
+    return F.split(F.concat(F.lit(" "), F.translate(text, _ASCII, _TERM_ASCII)), " ")
 
 
 def share(n: str, total: str, terms: str) -> Column:
