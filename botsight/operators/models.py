@@ -43,9 +43,12 @@ def as_vectors(df: DataFrame, features_col: str = "features") -> DataFrame:
     return df.withColumn("_vector", array_to_vector(F.col(features_col)))
 
 
-def fit(name: str, train: DataFrame, features_col: str = "features", seed: int = SPLIT_SEED):
-    """Fit one model on train rows with ``label`` and an array features column."""
-    return estimator(name, seed).fit(as_vectors(train, features_col))
+def fit(name: str, train: DataFrame, features_col: str = "features", seed: int = SPLIT_SEED, penalty: float | None = None):
+    """Fit one model on train rows with ``label`` and an array features column; ``penalty`` replaces its L2 penalty."""
+    configured = estimator(name, seed)
+    if penalty is not None:
+        configured.setRegParam(penalty)
+    return configured.fit(as_vectors(train, features_col))
 
 
 def score(model, rows: DataFrame, name: str, features_col: str = "features") -> DataFrame:

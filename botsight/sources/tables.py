@@ -30,6 +30,13 @@ FLAGGED_SCHEMA = T.StructType([
     T.StructField("actor_id", T.StringType()),
 ])
 
+FLAG_ENTRIES_SCHEMA = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("entered_at", T.TimestampNTZType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("actor_id", T.StringType()),
+])
+
 SAVED_FEATURES_SCHEMA = T.StructType([
     T.StructField("example_id", T.LongType()),
     T.StructField("label", T.DoubleType()),
@@ -98,6 +105,11 @@ def read_flagged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FLAGGED_SCHEMA).parquet(path)
 
 
+def read_flag_entries(spark: SparkSession, path: str) -> DataFrame:
+    """When each entry of the flagged list was made, ids exactly as typed."""
+    return spark.read.schema(FLAG_ENTRIES_SCHEMA).parquet(path)
+
+
 def read_flagged_text(spark: SparkSession, path: str) -> DataFrame:
     """A headerless ``yyyy-MM-dd,actor`` text flagged list, untrimmed."""
     return (spark.read.schema(T.StructType([T.StructField("day", T.StringType()),
