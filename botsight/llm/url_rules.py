@@ -8,6 +8,8 @@ chance.  A template is rejected when enough of its URLs that a rule judged are b
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,23 +42,27 @@ def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def path_templates(paths: DataFrame, levels: int = 3, many: int = 20, rare: float = 3.0, deviations: float = 2.0) -> DataFrame:
+def path_templates(paths: DataFrame, many: int = 20, rare: float = 3.0, deviations: float = 2.0) -> DataFrame:
     """Add a ``template`` to distinct host and path rows that count ``blocked`` and ``judged`` URLs.
 
-    The tree looks at the first ``levels`` segments.  A segment is variable if
-    it looks like a number or code, or if its parent has at least ``many``
-    children with fewer than ``rare`` URLs each on average.  Other branches
-    stay apart if their blocked share lies over ``deviations`` standard errors from their siblings'.
+    The tree grows by one segment at a time until every path has ended.  A segment is
+    variable if it looks like a number or code, or if its parent has at least ``many``
+    children with fewer than ``rare`` URLs each on average.  Other branches stay apart if their
+    blocked share lies over ``deviations`` standard errors from their siblings'.  A path
+    without siblings left has nothing to be compared with, so the rest of it is named at once.
     """
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    paths = paths.withColumns({"template": F.col("host"), "segments": segments})
-    for level in range(levels):
+    columns = [*paths.columns, "template"]
+    paths = paths.withColumns({"template": F.col("host"), "rest": F.split(F.regexp_replace("path", "^/", ""), "/")})
+    parent, finished = F.regexp_replace("template", "/$", ""), []
+    while True:
         # The last part of a path is a page, the others are folders and keep their slash.
-        segment = F.when(F.size("segments") > level + 1, F.concat(F.get("segments", F.lit(level)), F.lit("/"))).otherwise(F.get("segments", F.lit(level)))
-        paths = stored(paths.withColumn("segment", F.coalesce(segment, F.lit(""))), "paths")
-        branches = paths.groupBy("template", "segment").agg(*[F.sum(c).alias(c) for c in ("urls", "blocked", "judged")])
+        slash = F.when(F.size("rest") > 1, "/").otherwise("")
+        paths = stored(paths.withColumn("segment", F.concat(F.get("rest", F.lit(0)), slash)), "paths")
+        if paths.isEmpty():
+            return reduce(DataFrame.union, finished, paths.select(*columns))
+        branches = paths.groupBy("template", "segment").agg(F.count(F.lit(1)).alias("paths"), *[F.sum(c).alias(c) for c in ("urls", "blocked", "judged")])
         parents = branches.groupBy("template").agg(
-            F.count(F.lit(1)).alias("children"), F.sum("urls").alias("all_urls"), F.sum("blocked").alias("all_blocked"), F.sum("judged").alias("all_judged"))
+            F.count(F.lit(1)).alias("children"), F.sum("paths").alias("all_paths"), F.sum("urls").alias("all_urls"), F.sum("blocked").alias("all_blocked"), F.sum("judged").alias("all_judged"))
         share, own_share = F.try_divide("all_blocked", "all_judged"), F.try_divide("blocked", "judged")
         error = F.sqrt(F.try_divide(share * (1 - share), F.col("judged")))
         # A branch without a judged URL, or without judged siblings, is like no other and keeps its name.
@@ -64,10 +70,13 @@ def path_templates(paths: DataFrame, levels: int = 3, many: int = 20, rare: floa
         varies = F.regexp_replace("segment", "/$", "").rlike(_VARIABLE) | ((F.col("children") >= many) & (F.col("all_urls") < rare * F.col("children")))
         slash = F.when(F.col("segment").endswith("/"), "/").otherwise("")
         name = F.when(varies | alike, F.concat(F.lit(WILDCARD), slash)).otherwise(F.col("segment"))
-        names = branches.join(parents, "template").select("template", "segment", name.alias("name"))
-        longer = F.when(F.col("name") == "", F.col("template")).otherwise(F.concat_ws("/", F.regexp_replace("template", "/$", ""), "name"))
-        paths = paths.join(names, ["template", "segment"]).withColumn("template", longer).drop("name", "segment")
-    return paths.drop("segments")
+        names = branches.join(parents, "template").select("template", "segment", name.alias("name"), (F.col("all_paths") == 1).alias("alone"))
+        whole = F.array_join(F.transform("rest", lambda s: F.when(s.rlike(_VARIABLE), WILDCARD).otherwise(s)), "/")
+        longer = F.when(F.col("name") == "", F.col("template")).when(F.col("alone"), F.concat_ws("/", parent, whole)).otherwise(F.concat_ws("/", parent, "name"))
+        paths = paths.join(names, ["template", "segment"]).withColumn("template", longer)
+        paths = stored(paths.withColumn("ended", F.col("alone") | (F.size("rest") == 1)).drop("name", "segment", "alone"), "templates")
+        finished.append(paths.where("ended").select(*columns))
+        paths = paths.where("not ended").drop("ended").withColumn("rest", F.slice("rest", 2, F.size("rest")))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], purity: float = 0.8, prior: float = 0.25, weight: float = 4.0) -> DataFrame:

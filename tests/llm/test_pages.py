@@ -1,12 +1,13 @@
 import base64
 import hashlib
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from botsight.llm import web_archive as wa
 from botsight.llm.queries import URL_RULES
-from botsight.llm.url_rules import judge_urls
+from botsight.llm.url_rules import judge_urls, path_templates
 
 PAGES = "page_id long, url string, html string"
 
@@ -56,6 +57,62 @@ def test_impure_templates_spread_their_verdict(spark):
     assert got["http://h.com/a/1/other"] == "allow" and got["http://h.com/b/x"] == "allow"
 
 
+def test_deep_siblings_are_judged_apart(spark):
+    """Rules block most pages of one folder four levels down; the folder beside it is clean."""
+    urls = [f"http://h.com/a/b/c/{folder}/{i}.html" for folder in ("bad", "good") for i in range(40)]
+    rules = [("block", "h.com", f"/a/b/c/bad/{i}.") for i in range(30)] + [("allow", "h.com", f"/a/b/c/good/{i}.") for i in range(5)]
+    urls.append("http://h.com/" + "x/" * 500 + "9")
+    got = {r["url"]: r for r in judge_urls(spark.createDataFrame(enumerate(urls), "page_id long, url string"), rules).collect()}
+    assert {got[u]["verdict"] for u in urls if "/bad/" in u} == {"block"}
+    assert {got[u]["verdict"] for u in urls if "/good/" in u} == {"allow"}
+    assert got[urls[-1]]["template"] == "h.com/" + "x/" * 500 + "*"
+
+
+def tree_by_hand(paths):
+    """Templates of {(host, path): (urls, blocked, judged)}, one parent after the other."""
+    named = {}
+
+    def grow(template, members, depth):
+        branches = {}
+        for key in members:
+            parts = key[1].removeprefix("/").split("/")
+            branches.setdefault(parts[depth] + "/" * (len(parts) > depth + 1), []).append(key)
+        urls, blocked, judged = (sum(paths[k][i] for k in members) for i in range(3))
+        merged = {}
+        for segment, own in branches.items():
+            own_blocked, own_judged = (sum(paths[k][i] for k in own) for i in (1, 2))
+            share = blocked / judged if judged else 0
+            alike = 0 < own_judged < judged and abs(own_blocked / own_judged - share) <= 2 * (share * (1 - share) / own_judged) ** 0.5
+            word = segment.removesuffix("/")
+            varies = re.fullmatch(r"[0-9]+([.][A-Za-z0-9]{1,5})?", word) or len(word) >= 40 or len(branches) >= 20 and urls < 3 * len(branches)
+            name = "*" + segment[len(word):] if varies or alike else segment
+            longer = template.removesuffix("/") + "/" + name if name else template
+            for key in own:
+                if segment.endswith("/"):
+                    merged.setdefault(longer, []).append(key)
+                else:
+                    named[key] = longer
+        for longer, own in merged.items():
+            grow(longer, own, depth + 1)
+
+    for host in {h for h, _ in paths}:
+        grow(host, [k for k in paths if k[0] == host], 0)
+    return named
+
+
+def test_templates_equal_a_tree_built_by_hand(spark):
+    rng = random.Random(8)
+    paths = {}
+    for _ in range(600):
+        depth = rng.randint(0, 6)
+        path = "".join("/" + rng.choice(["a", "b", "c", "", str(rng.randrange(50)), f"w{rng.randrange(200)}"]) for _ in range(depth))
+        urls = rng.randint(1, 4)
+        judged = rng.randint(0, urls)
+        paths[rng.choice(["x.com", "y.com"]), path] = (urls, rng.randint(0, judged) if "/a" in path else 0, judged)
+    rows = spark.createDataFrame([(*k, *v) for k, v in paths.items()], "host string, path string, urls long, blocked long, judged long")
+    assert {(r["host"], r["path"]): r["template"] for r in path_templates(rows).collect()} == tree_by_hand(paths)
+
+
 def test_archives_return_what_was_written(spark, scratch_dir):
     html = ["<p>é</p>", "<p>é</p>", "<p>é</p>", "a\r\n\r\nWARC/1.1\r\n", None, "", "x" * 100_000, "z"]
     urls = ["http://b.a/x", "http://a.a/y z\r\n", None, "http://b.a/x", "no scheme", "http://c", "http://c/?q", "HTTP://B.a/x"]
