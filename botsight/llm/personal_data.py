@@ -2,8 +2,9 @@
 
 The patterns give e-mail addresses, IP addresses, card and phone numbers.  A
 linear-chain conditional random field over word shapes then marks what looks
-like them without fitting a pattern.  Its spans are added where no pattern
-has matched; a pattern's span always stays.
+like them without fitting a pattern, such as a phone number without its country
+code: it is also shown the matches written in other ways.  Its spans are added where no
+pattern has matched and nothing speaks against their kind; a pattern's span always stays.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
@@ -86,10 +88,11 @@ def shape_features(word: str) -> tuple[str, ...]:
     """Features of a word's shape; words without a digit or @ share one."""
     if not _MARKED.search(word):
         return (PLAIN,)
-    word = word[:200]  # the shape of a longer word is that of its beginning
     runs = [("A" if r[0].isupper() else "a" if r.isalpha() else f"9{min(len(r), 5)}" if r[0].isdecimal() else r) for r in _RUNS.findall(word.strip(_EDGES))]
-    digits = sum(map(str.isdecimal, word))
-    return ("shape=" + "".join(runs[:12]), f"digits={min(digits, 20)}", f"length={min(len(word) // 4, 8)}",
+    digits, shape = sum(map(str.isdecimal, word)), "".join(runs)
+    if len(shape) > 64:  # names stay short, however long the word
+        shape = blake2b(shape.encode("utf-8", "replace"), digest_size=16).hexdigest()
+    return ("shape=" + shape, f"digits={min(digits, 20)}", f"length={min(len(word) // 4, 8)}",
             f"at={'@' in word}", f"dots={min(word.count('.'), 4)}", f"first={word[0] if not word[0].isalnum() else ''}")
 
 
@@ -137,12 +140,12 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return (np.log(np.exp(x - top).sum(axis, keepdims=True)) + top).squeeze(axis)
 
 
-def train_tagger(sequences: list[tuple[list[str], list[int]]], steps: int = 120, rate: float = 0.3, decay: float = 1e-3) -> TaggingModel:
-    """Fit the random field to words and their tags by gradient ascent on the log-likelihood."""
+def train_tagger(sequences: list[tuple[list[list[str]], list[int]]], steps: int = 120, rate: float = 0.3, decay: float = 1e-3) -> TaggingModel:
+    """Fit the random field to each word's features and tag by gradient ascent on the log-likelihood."""
     tags = len(KINDS) + 1
     names = {PLAIN: 0}
     for words, _ in sequences:
-        for f in chain.from_iterable(map(shape_features, words)):
+        for f in chain.from_iterable(words):
             names.setdefault(f, len(names))
     emissions, transitions = np.zeros((len(names), tags)), np.zeros((tags, tags))
     if not sequences:
@@ -152,7 +155,7 @@ def train_tagger(sequences: list[tuple[list[str], list[int]]], steps: int = 120,
     steps_in = lengths.max()
     gold = _padded([np.array(t) for _, t in sequences]).astype(int)
     there = np.arange(steps_in) < lengths[:, None]
-    uses = [(i, j, names[f]) for i, (words, _) in enumerate(sequences) for j, w in enumerate(words) for f in shape_features(w)]
+    uses = [(i, j, names[f]) for i, (words, _) in enumerate(sequences) for j, w in enumerate(words) for f in w]
     row, column, feature = np.array(uses).T
     wanted_e, wanted_t = np.zeros_like(emissions), np.zeros_like(transitions)
     np.add.at(wanted_e, (feature, gold[row, column]), 1)
@@ -206,24 +209,71 @@ def best_tags(model: TaggingModel, scores: list[np.ndarray]) -> list[np.ndarray]
     return out
 
 
-def labelled_words(text: str, spans: list[Span]) -> Iterable[tuple[list[str], list[int]]]:
-    """Word stretches of a text with the tags that labelled spans give them."""
+def labelled_words(text: str, spans: list[Span], most: int = 38) -> Iterable[tuple[list[str], list[int]]]:
+    """Word stretches of a text with the tags that labelled spans give them; long stretches come in parts of ``most`` words."""
     for stretch in marked_stretches(text):
         tags = [next((k + 1 for k, a, b in spans if a < end and start < b), 0) for start, end in stretch]
         # A plain word on both sides teaches where personal data ends.
-        yield ["a", *(text[a:b] for a, b in stretch), "a"], [0, *tags, 0]
+        for at in range(0, len(stretch), most):
+            yield ["a", *(text[a:b] for a, b in stretch[at:at + most]), "a"], [0, *tags[at:at + most], 0]
+
+
+def written_otherwise(kind: int, value: str) -> list[str]:
+    """Other common ways to write a card or phone number, which the patterns do not match."""
+    digits = "".join(_DIGIT.findall(value))
+    if KINDS[kind] == "phone" and len(digits) >= 10:
+        area, office, line = digits[-10:-7], digits[-7:-4], digits[-4:]
+        return [f"({area}) {office}-{line}", f"{area}-{office}-{line}", f"{area}.{office}.{line}", f"{area} {office} {line}"]
+    if KINDS[kind] == "card":
+        groups = [digits[k:k + 4] for k in range(0, len(digits), 4)]
+        return [".".join(groups), "/".join(groups)]
+    return []
+
+
+def fits_kind(kind: int, value: str) -> bool:
+    """Whether a span passes the check of its kind, as the patterns' matches do.
+
+    A phone number without a country code has 9 to 12 digits.
+    """
+    digits = "".join(_DIGIT.findall(value))
+    if KINDS[kind] == "email":
+        return "@" in value.strip("@")
+    if KINDS[kind] == "ip":
+        parts = value.split(".")
+        return len(parts) == 4 and all(p.isdecimal() and p.isascii() and _is_octet(p) for p in parts)
+    if KINDS[kind] == "card":
+        return 13 <= len(digits) <= 19 and passes_luhn(digits)
+    return 9 <= len(digits) <= (15 if value.startswith("+") else 12) and not re.search(r"[^0-9 ()+./-]", value)
 
 
 def label_by_patterns(docs: DataFrame, most_docs: int = 3000) -> DataFrame:
-    """A small labelled table: about ``most_docs`` texts with a digit or @, and their pattern spans."""
-    marked = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    return hashed_sample(marked, ["text"], most_docs).select("text", find_patterns(F.col("text")).alias("spans"))
+    """A small labelled table: about ``most_docs`` documents whose text has a digit or @, and their pattern spans."""
+    marked = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
+    return hashed_sample(marked, ["doc_id", "text"], most_docs).select("text", find_patterns(F.col("text")).alias("spans"))
+
+
+def learn_tagger(labelled: DataFrame, most_stretches: int = 6000) -> TaggingModel:
+    """Train on a small table of texts and their spans (array of kind, start, end).
+
+    Only the features of words with a digit or @ leave the executors, of at most
+    ``most_stretches`` runs of such words, drawn by a hash.
+    """
 
+    @F.arrow_udf("array<struct<words:array<array<string>>,tags:array<int>>>")
+    def stretches(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+            own = [(KINDS.index(x["kind"]), x["start"], x["end"]) for x in own or ()]
+            found = list(labelled_words(text or "", own))
+            for kind, start, end in own:
+                for form in written_otherwise(kind, text[start:end]):
+                    found += labelled_words(form, [(kind, 0, len(form))])
+            out.append([{"words": list(map(shape_features, words)), "tags": tags} for words, tags in found])
+        return pa.array(out, pa.list_(pa.struct([("words", pa.list_(pa.list_(pa.string()))), ("tags", pa.list_(pa.int32()))])))
 
-def learn_tagger(labelled: DataFrame) -> TaggingModel:
-    """Train on a small table of texts and their spans (array of kind, start, end)."""
-    sequences = [s for r in labelled.collect() for s in labelled_words(r["text"], [(KINDS.index(x["kind"]), x["start"], x["end"]) for x in r["spans"]])]
-    return train_tagger([s for s in sequences if len(s[0]) <= 40])
+    rows = labelled.select(F.xxhash64("text").alias("text"), F.posexplode(stretches("text", "spans")).alias("place", "stretch"))
+    rows = rows.orderBy(F.xxhash64("text", "place")).limit(most_stretches)
+    return train_tagger([(r["stretch"]["words"], r["stretch"]["tags"]) for r in rows.collect()])
 
 
 def all_spans(texts: list[str], model: TaggingModel) -> list[tuple[list[Span], list[Span]]]:
@@ -241,21 +291,23 @@ def all_spans(texts: list[str], model: TaggingModel) -> list[tuple[list[Span], l
             scores.append(np.concatenate([plain, model.scores([text[a:b] for a, b in stretch]), plain]))
     added: list[list[Span]] = [[] for _ in texts]
     for (i, stretch), tags in zip(places, best_tags(model, scores), strict=True):
-        at = 0
-        tags = tags[1:-1]
-        while at < len(tags):
-            end = at + 1
-            while end < len(tags) and tags[end] == tags[at]:
-                end += 1
-            if tags[at]:
-                start, stop = stretch[at][0], stretch[end - 1][1]
-                while start < stop and texts[i][start] in _EDGES:
-                    start += 1
-                while stop > start and texts[i][stop - 1] in _EDGES:
+        text, last, run = texts[i], 0, []
+        # A run of words with one tag ends at a pattern's match, and after a comma or semicolon.
+        for (start, end), tag in [*zip(stretch, tags[1:-1].tolist(), strict=True), ((0, 0), 0)]:
+            if any(a < end and start < b for _, a, b in base[i]):
+                tag = 0
+            if run and (tag != last or text[run[-1] - 1] in ",;"):
+                first, stop = run[0], run[-1]
+                while first < stop and text[first] in _EDGES and not (text[first] == "(" and ")" in text[first:stop]):
+                    first += 1
+                while stop > first and text[stop - 1] in _EDGES:
                     stop -= 1
-                if start < stop and not any(a < stop and start < b for _, a, b in base[i]):
-                    added[i].append((int(tags[at]) - 1, start, stop))
-            at = end
+                if fits_kind(last - 1, text[first:stop]):
+                    added[i].append((last - 1, first, stop))
+                run = []
+            if tag:
+                run += [start, end]
+            last = tag
     return list(zip(base, added, strict=True))
 
 

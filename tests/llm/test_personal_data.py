@@ -65,6 +65,37 @@ def test_model_learns_spans_and_generalises(spark):
     assert base == [] and added in ([], [(0, 9, 20)])
 
 
+def test_other_forms_and_lists_of_numbers(spark):
+    """Numbers that no pattern matches are found, and no added span fails its kind's check."""
+    rng = random.Random(6)
+    texts = []
+    for i in range(400):
+        phone = f"+1 ({rng.randint(200, 999)}) 555-{rng.randrange(10**4):04d}"
+        other = rng.choice([f"order {rng.randrange(10**16):016d}", f"on 2016-04-{i % 28 + 1:02d}", f"room {i}", f"host 10.0.{i % 256}.7"])
+        texts.append(f"{sentence(rng, 4)} {phone} {sentence(rng, 3)} {other} {sentence(rng, 2)}")
+    model = pd.learn_tagger(pd.label_by_patterns(spark.createDataFrame(rows(texts), DOCUMENTS)))
+    cases = {
+        "call +1 (302) 555-8032, (302) 555-8033 now": ["(302) 555-8033"],
+        "call 302-555-8032 or 303.555.8044; today": ["302-555-8032", "303.555.8044"],
+        "paid by 4111111111111112 on 2016-04-03": [],
+        "room 12": [],
+    }
+    for (text, wanted), (_, added) in zip(cases.items(), pd.all_spans(list(cases), model), strict=True):
+        assert [text[a:b] for _, a, b in added] == wanted, text
+    for (base, added), text in zip(pd.all_spans(texts, model), texts, strict=True):
+        assert all(pd.fits_kind(k, text[a:b]) for k, a, b in added) and not added, text
+
+
+def test_long_words_and_stretches(spark):
+    """Shapes cover whole words, and long runs of numbers teach in parts."""
+    assert pd.shape_features("1a" * 5000) != pd.shape_features("1a" * 4999 + "1b@")
+    assert all(len(f) < 80 for f in pd.shape_features("1-a." * 50_000))
+    parts = list(pd.labelled_words("7 " * 100, []))
+    assert [len(words) for words, _ in parts] == [40, 40, 26]
+    table = spark.createDataFrame([("1 " * 3000, []), (None, None)], "text string, spans array<struct<kind:string,start:int,end:int>>")
+    assert pd.learn_tagger(table).scores(["1"]).argmax() == 0
+
+
 def test_best_path_equals_trying_all_paths():
     import itertools
 
