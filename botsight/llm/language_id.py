@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import unused_name
 from .text import Words, find, spread, words_of
 
 UNDETERMINED = "und"
@@ -103,37 +102,37 @@ def _word_scores(model: LanguageModel, words: Words) -> np.ndarray:
     return scores
 
 
-def identify_language(text: Column, model: LanguageModel, spark) -> Column:
-    """A struct (lang, score, n_words, n_known) for each text.
+def identify_language(text: Column, model: LanguageModel, spark, least_known: float = 0.0, from_words: int = 10) -> Column:
+    """A struct (lang, score) for each text.
 
     ``lang`` is one of the model's languages, or ``und`` with score 0 for a
     null text, one without a letter, or a model without languages.  ``score``
-    is the language's share of the probability, from 0 to 1.  ``n_known`` of the text's
-    ``n_words`` words were seen in training.
+    is the language's share of the probability, from 0 to 1.  Texts of at least
+    ``from_words`` words of which a share below ``least_known`` was seen in training are ``und`` too.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double, n_words long, n_known long")
+    @F.arrow_udf("lang string, score double")
     def identify(column: pa.Array) -> pa.Array:
         model = shared.value
         langs, scores = [UNDETERMINED] * len(column), np.zeros(len(column))
-        sizes, known = np.zeros((2, len(column)), np.int64)
         for first, last, part, words in words_of(column, _LETTERS) if model.languages else ():
             of_word = _word_scores(model, words)
-            sizes[first:last] = words.counts
-            seen = np.append(0, np.cumsum(find(model.hashes[0], words.hashes) >= 0))
-            known[first:last] = np.diff(seen[words.bounds])
+            judged = words.counts > 0
+            if least_known:
+                known = np.diff(np.append(0, np.cumsum(find(model.hashes[0], words.hashes) >= 0))[words.bounds])
+                judged &= (words.counts < from_words) | (known >= least_known * words.counts)
             sums = np.stack([np.bincount(np.repeat(np.arange(last - first), words.counts), of_word[:, k], last - first)
                              for k in range(len(model.languages))], axis=1)
             shares = np.exp(sums - sums.max(1, keepdims=True))
             shares /= shares.sum(1, keepdims=True)
             ascii_letters = np.concatenate([[0], np.cumsum((part < 0x80) & (_LETTERS[part] > 0))])
             plain = np.diff(ascii_letters[np.concatenate([words.starts, [len(part)]])[words.bounds]])
-            for i in np.flatnonzero(words.counts):
+            for i in np.flatnonzero(judged):
                 if plain[i] > 0 or any(map(str.isalpha, column[first + int(i)].as_py())):
                     best = int(shares[i].argmax())
                     langs[first + i], scores[first + i] = model.languages[best], shares[i, best]
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores), pa.array(sizes), pa.array(known)], ["lang", "score", "n_words", "n_known"])
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], ["lang", "score"])
 
     return identify(text)
 
@@ -147,7 +146,5 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, least_score: float
     """
     if not model.languages:
         return docs
-    name = unused_name(docs, "found")
-    found = docs.withColumn(name, identify_language(F.col("text"), model, docs.sparkSession))
-    score, n_words, n_known = (F.col(name).getField(f) for f in ("score", "n_words", "n_known"))
-    return found.where((score >= least_score) & ((n_words < from_words) | (n_known >= least_known * n_words))).drop(name)
+    found = identify_language(F.col("text"), model, docs.sparkSession, least_known, from_words)
+    return docs.where(found.getField("score") >= least_score)
