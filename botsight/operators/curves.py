@@ -13,6 +13,10 @@ is spread instead:
 Each trapezoid of the ROC and PR areas needs only its own threshold row:
 the previous point is the running count minus the row's own counts.  The
 areas are then a plain aggregate.
+
+A group is the curve of one model and run, so the quantiles (a row for each group)
+and bucket totals are small tables.  They are broadcast, and score rows never
+meet on the few group keys alone.
 """
 
 from __future__ import annotations
@@ -55,7 +59,7 @@ def score_counts(scored: DataFrame, groups: list[str], positive_label: float = 1
 def cumulative_counts(counts: DataFrame, groups: list[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Adds tp, fp (rows at or above each score) and group totals P, N."""
     bounds = _quantile_bounds(counts, groups, "score", n_buckets)
-    bucketed = counts.join(bounds, groups).withColumn("_bucket", _bucket(F.col("score"))).drop("_bounds")
+    bucketed = counts.join(F.broadcast(bounds), groups).withColumn("_bucket", _bucket(F.col("score"))).drop("_bounds")
     totals = bucketed.groupBy(*groups, "_bucket").agg(F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"))
     # Per group at most n_buckets rows: windows here run over a small table.
     above = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,7 +78,7 @@ def cumulative_counts(counts: DataFrame, groups: list[str], n_buckets: int = DEF
         F.sum("pos").over(running).alias("_rpos"),
         F.sum("neg").over(running).alias("_rneg"),
     )
-    joined = within.join(offsets, [*groups, "_bucket"])
+    joined = within.join(F.broadcast(offsets), [*groups, "_bucket"])
     return joined.select(
         *groups, "score", "pos", "neg",
         (F.col("_opos") + F.col("_rpos")).cast("bigint").alias("tp"),
@@ -148,13 +152,10 @@ def binned_score_metrics(scored: DataFrame, groups: list[str], n_bins: int = DEF
     """
     rows = scored.where(F.col("score").isNotNull()).select(*groups, "score", "label")
     bounds = _quantile_bounds(rows, groups, "score", n_bins)
-    binned = rows.join(bounds, groups).withColumn("_bin", _bucket(F.col("score"))).drop("_bounds")
-    negative_label = 1.0 - positive_label
-    per_bin = binned.groupBy(*groups, "_bin").agg(
-        F.min("score").alias("score"),
-        F.count_if(F.col("label") == F.lit(positive_label)).alias("pos"),
-        F.count_if(F.col("label") == F.lit(negative_label)).alias("neg"),
-    ).drop("_bin")
+    # Rows are counted by score first, so a bin is looked up once for each distinct score.
+    counts = score_counts(scored, groups, positive_label)
+    binned = counts.join(F.broadcast(bounds), groups).withColumn("_bin", _bucket(F.col("score"))).drop("_bounds")
+    per_bin = binned.groupBy(*groups, "_bin").agg(F.min("score").alias("score"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).drop("_bin")
     cum = cumulative_counts(per_bin, groups, n_buckets=1)
     return curve_areas(cum, groups).select(*groups, "area_roc", "area_pr")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,16 +131,14 @@ def rate_quantiles(rates_long: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def heavy_hitters(events: DataFrame, support: float = 0.01) -> DataFrame:
-    """Actors behind at least ``support`` of all events, with their event counts.
+    """Actors behind at least ``support`` of all events, with estimates of their event counts.
 
-    Counts are combined map-side per task before one shuffle of
-    (actor, count) pairs, so memory per task is bounded by spilling
-    aggregation rather than by any single actor's volume.  The counts are
-    exact, which meets any estimation tolerance.
+    One pass keeps a frequent-items sketch of at most 10,000 actors in each task, and
+    only the sketches are shuffled.  Estimates are at most 0.04% of all events too high.
     """
-    counts = events.groupBy("actor_id").agg(F.count(F.lit(1)).alias("est_events"))
-    total = counts.select(F.sum("est_events")).scalar()
-    return counts.where(F.col("est_events") >= F.lit(support) * total)
+    top = f"approx_top_k(actor_id, {math.ceil(1 / support)}, 10000)"
+    found = events.agg(F.expr(top).alias("top"), F.count(F.lit(1)).alias("total")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(support) * F.col("total")).select(F.col("item").alias("actor_id"), F.col("count").alias("est_events"))
 
 
 def rate_zscores(rates_long: DataFrame) -> DataFrame:

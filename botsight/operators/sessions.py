@@ -144,17 +144,20 @@ def play_sessions(lines: DataFrame) -> DataFrame:
     """One row per login: when it ended, if a logout came next, and the actions until then.
 
     ``lines`` are parsed lines with their text; equal lines count once.  Sessions
-    may cross midnight.  Actions are counted within hours first, so that a busy
-    bot's events are never ordered in one task: only its logins, logouts and one
-    row per hour are.
+    may cross midnight.  Actions are counted by second first, and by line only in seconds
+    with a login or logout; then within hours.  So a busy bot's events are never
+    ordered in one task: an hour has at most 3,600 rows besides those of such seconds.
     """
     events = lines.groupBy("actor_id", "ts", "op_id", F.sha2("line", 256).alias("text")).agg(F.min("line_id").alias("line_id"))
     events = events.withColumns({"hour": F.floor(epoch_seconds(F.col("ts")) / 3600), "session": F.col("op_id").isin(LOGIN_OP, LOGOUT_OP)})
+    exact = F.max("session").over(Window.partitionBy("actor_id", "ts"))
+    events = events.withColumn("exact", exact).groupBy("actor_id", "hour", "ts", *[F.when(F.col("exact"), F.col(c)).alias(c) for c in ("line_id", "op_id")]).agg(
+        F.count_if(~F.col("session")).alias("n"), F.max("session").alias("session"))
     within = Window.partitionBy("actor_id", "hour").orderBy("ts", "line_id")
     # Each action belongs to the last login or logout before it, or to what was open when the hour began.
     nth = F.sum(F.col("session").cast("int")).over(within.rowsBetween(Window.unboundedPreceding, 0))
     parts = events.withColumn("nth", nth).groupBy("actor_id", "hour", "nth").agg(
-        F.count_if(~F.col("session")).alias("n"),
+        F.sum("n").alias("n"),
         *[F.max(F.when(F.col("session"), F.col(c))).alias(c) for c in ("line_id", "ts", "op_id")])
     order = Window.partitionBy("actor_id").orderBy("hour", "nth")
     parts = parts.withColumn("part", F.count("op_id").over(order.rowsBetween(Window.unboundedPreceding, 0)))

@@ -155,7 +155,11 @@ def longest_online(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def write_audit_exports(ctx: DetectionInputs, path: str) -> DataFrame:
     """Write the four validation exports under ``path``; one row per export with its size."""
-    activity = ctx.activity
+    spark = ctx.spark
+    stored = run_dir(spark, "activity")
+    # The log is read once; all four exports come from the stored actor-days.
+    sinks.write_table(ctx.activity.drop("op_counts"), stored)
+    activity = spark.read.parquet(stored)
     exports = {
         "all_days": S.actor_days(activity).select("actor_id", "day"),
         "balanced_days": S.balanced_days(activity).select("actor_id", "day"),
@@ -164,7 +168,6 @@ def write_audit_exports(ctx: DetectionInputs, path: str) -> DataFrame:
         "positive_durations": S.positive_days(activity).select("actor_id", "day", "online_hours")
         .orderBy(*duration_order()),
     }
-    spark = activity.sparkSession
     sizes = []
     for name, df in exports.items():
         target = f"{path.rstrip('/')}/{name}"

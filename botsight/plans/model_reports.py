@@ -74,9 +74,9 @@ def model_predictions(name: str, examples: DataFrame, keys: list[str], with_marg
 
 
 def hold_out_scores(examples: DataFrame, keys: list[str]) -> DataFrame:
-    """Train the scoring models; their raw scores of the test rows, with ``model``."""
+    """Train the scoring models; their raw scores of the test rows, with ``model``, stored for all later uses."""
     scored = [model_scores(name, examples, keys).withColumn("model", F.lit(name)) for name in SCORING_MODELS]
-    return reduce(DataFrame.unionByName, scored)
+    return _collect_rows(reduce(DataFrame.unionByName, scored))
 
 
 def evaluate_models(examples: DataFrame, keys: list[str], scores: DataFrame) -> DataFrame:

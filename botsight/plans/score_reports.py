@@ -28,9 +28,11 @@ def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir).where(F.col("prediction").isNotNull())
 
 
-def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F1 at every distinct score, per scoring model and run."""
-    return CV.threshold_curve(_scored(spark, data_dir), GROUPS)
+def threshold_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Precision, recall and F1 at every distinct score, per scoring model and run, stored in their own table."""
+    path = f"{(output_dir or run_dir(spark, 'curves')).rstrip('/')}/curves"
+    sinks.write_curves(CV.threshold_curve(_scored(spark, data_dir), GROUPS), path)
+    return sinks.read_curves(spark, path)
 
 
 def score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def binned_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_at_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strictest score cut keeping recall at or above 0.9, per model and run."""
-    return CV.threshold_at_recall(threshold_curve(spark, data_dir), GROUPS)
+    return CV.threshold_at_recall(CV.threshold_curve(_scored(spark, data_dir), GROUPS), GROUPS)
 
 
 def prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

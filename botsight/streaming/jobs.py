@@ -173,10 +173,7 @@ def streaming_day_close_watermark(spark: SparkSession, data_dir: str, output_dir
     flagged = T.read_flagged(spark, T.table_path(data_dir, "flagged_players"))
     lines = log_stream(spark, T.table_path(data_dir, "action_log"))
     closed_day_feature_stream(lines, dictionary, info.n_ops, flagged, out, f"{out}/checkpoint", lateness)
-    try:
-        return spark.read.parquet(f"{out}/features").select(*FEATURE_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], FEATURES_SCHEMA)
+    return sinks.read_if_there(spark, f"{out}/features", FEATURES_SCHEMA).select(*FEATURE_COLUMNS)
 
 
 # Late-line monitor ------------------------------------------------------------------
