@@ -23,12 +23,12 @@ from ..functions.time import epoch_seconds
 KEY = ("actor_id", "day")
 
 
-def actor_day_ops(events: DataFrame) -> DataFrame:
-    """Events reduced to one row per (actor_id, day, op_id).
+def actor_day_ops(events: DataFrame, *split_by: str) -> DataFrame:
+    """Events reduced to one row per (actor_id, day, op_id) and any further columns.
 
     Carries the event count, the sum of epoch seconds and the time range.
     """
-    return events.groupBy("actor_id", "day", "op_id").agg(
+    return events.groupBy("actor_id", "day", "op_id", *split_by).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(epoch_seconds(F.col("ts"))).alias("seconds"),
         F.min("ts").alias("first_ts"),
@@ -140,6 +140,11 @@ def session_gaps(events: DataFrame) -> DataFrame:
     return gaps.where(F.col("prev_op_id").isNotNull())
 
 
+def first_copies(lines: DataFrame) -> DataFrame:
+    """The events of parsed lines with their text; equal lines count once, with the smallest ``line_id``."""
+    return lines.groupBy("actor_id", "ts", "op_id", F.sha2("line", 256).alias("text")).agg(F.min("line_id").alias("line_id"))
+
+
 def play_sessions(lines: DataFrame) -> DataFrame:
     """One row per login: when it ended, if a logout came next, and the actions until then.
 
@@ -148,8 +153,7 @@ def play_sessions(lines: DataFrame) -> DataFrame:
     with a login or logout; then within hours.  So a busy bot's events are never
     ordered in one task: an hour has at most 3,600 rows besides those of such seconds.
     """
-    events = lines.groupBy("actor_id", "ts", "op_id", F.sha2("line", 256).alias("text")).agg(F.min("line_id").alias("line_id"))
-    events = events.withColumns({"hour": F.floor(epoch_seconds(F.col("ts")) / 3600), "session": F.col("op_id").isin(LOGIN_OP, LOGOUT_OP)})
+    events = first_copies(lines).withColumns({"hour": F.floor(epoch_seconds(F.col("ts")) / 3600), "session": F.col("op_id").isin(LOGIN_OP, LOGOUT_OP)})
     exact = F.max("session").over(Window.partitionBy("actor_id", "ts"))
     events = events.withColumn("exact", exact).groupBy("actor_id", "hour", "ts", *[F.when(F.col("exact"), F.col(c)).alias(c) for c in ("line_id", "op_id")]).agg(
         F.count_if(~F.col("session")).alias("n"), F.max("session").alias("session"))
