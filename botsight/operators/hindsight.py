@@ -37,7 +37,8 @@ def stale_labels(lines: DataFrame, entries: DataFrame, exports: list[tuple]) ->
     received before the export and in all lines.  Lines without ``received_at`` are in no export.
     """
     now = len(exports)
-    times = F.array(*[F.lit(at) for _, at in exports]).cast("array<timestamp_ntz>")
+    # As text, since a Python time would pass through the local time zone.
+    times = F.array(*[F.lit(str(at)) for _, at in exports]).cast("array<timestamp_ntz>")
     received = F.col("received_at")
     known = F.when(received.isNull(), now).otherwise(F.size(F.filter(times, lambda t: t <= received)))
     flags = first_flags(entries)

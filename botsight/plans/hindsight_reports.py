@@ -22,7 +22,8 @@ def stale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actor-days that earlier exports held as normal and that were flagged since: their runs' models need new training."""
     runs = T.read_model_scores(spark, T.table_path(data_dir, "model_scores")).select("run_id").distinct()
     # A run id is the time of its export; others, like 30 February, name none.
-    runs = runs.where(F.col("run_id").rlike("^[0-9]{14}$")).withColumn("at", F.try_to_timestamp("run_id", F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz"))
+    written = F.regexp_replace("run_id", "^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})$", "$1-$2-$3 $4:$5:$6")
+    runs = runs.where(F.length("run_id") == 14).withColumn("at", written.try_cast("timestamp_ntz"))
     exports = [(r["run_id"], r["at"]) for r in runs.where("at IS NOT NULL").orderBy("at").collect()]  # one row a run
     entries = T.read_flag_entries(spark, T.table_path(data_dir, "flag_entries"))
     return HS.stale_labels(DetectionInputs(spark, data_dir).parsed, entries, exports)

@@ -49,6 +49,12 @@ SELECT run_id, actor_id, day, flagged_at
 FROM exported JOIN now_kept USING (actor_id, day) JOIN flags USING (actor_id, day) WHERE flagged_at >= exported_at
 """
 
+LATE_FLAG_LABELS_SQL = PARSE_CTE + r"""
+SELECT actor_id, day, min(f.entered_at) AS flagged_at
+FROM (SELECT DISTINCT actor_id, day FROM parsed WHERE received_at < day + INTERVAL 5 DAY) JOIN flag_entries f USING (actor_id, day)
+WHERE f.entered_at < day + INTERVAL 45 DAY GROUP BY actor_id, day
+"""
+
 # Every unflagged actor-day that has a lookalike, with the greatest similarity, by comparing all pairs.
 ALL_LOOKALIKES_SQL = FEATURES_CTE + r""",
 slots_used AS (SELECT actor_id, day, label, unnest(features) AS x, generate_subscripts(features, 1) AS slot FROM normalized),

@@ -20,9 +20,8 @@ def write_batch(df: DataFrame, batch_id: int, path: str, extra_partitions: tuple
 
 
 def latest_rows(spark: SparkSession, path: str, key: list[str], schema: str | None = None) -> DataFrame:
-    """From a table of per-batch updates, each key's row of the highest batch."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    updates = reader.parquet(path)
+    """From a table of per-batch updates, each key's row of the highest batch; with a schema, none before the first."""
+    updates = sinks.read_if_there(spark, path, schema) if schema else spark.read.parquet(path)
     values = [c for c in updates.columns if c not in (*key, "batch_id")]
     latest = updates.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])

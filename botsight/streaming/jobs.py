@@ -24,7 +24,7 @@ from ..session import run_dir
 from ..sources import sinks
 from ..sources import tables as T
 from ..streaming.batches import latest_rows, write_batch
-from .sources import log_stream
+from .sources import flag_stream, log_stream
 
 KEY = ["actor_id", "day"]
 FEATURE_COLUMNS = ("actor_id", "day", "online_hours", "is_flagged", "label", "rates")
@@ -201,3 +201,49 @@ def streaming_late_line_monitor(spark: SparkSession, data_dir: str, output_dir:
     lines = log_stream(spark, T.table_path(data_dir, "action_log"))
     late_line_stream(lines, dictionary, out, f"{out}/checkpoint")
     return latest_rows(spark, f"{out}/hours", ["hour"])
+
+
+# Labels from flags that come later ------------------------------------------------
+
+# A line counts if it arrives within 5 days of its day's start, a flag within 45.
+LINE_DAYS = 5
+FLAG_DAYS = 45
+# How far a server's clock may run ahead; rows dated further ahead count nowhere, so that none closes days too early.
+CLOCK_DAYS = 30
+LABELS_SCHEMA = "actor_id string, day date, flagged_at timestamp_ntz, batch_id bigint"
+
+
+def flag_label_stream(lines: DataFrame, entries: DataFrame, dictionary: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True):
+    """Write each actor-day that has both a line and a flag to ``output_dir/labels``, whichever comes first.
+
+    Both streams feed one aggregation: its state is one row per actor-day, however many lines a bot
+    writes.  A day's state is dropped once both streams hold rows dated 75 days later; by
+    then neither lines nor flags of that day count, so the streams' relative speed changes nothing.
+    """
+    out = output_dir.rstrip("/")
+
+    def in_time(rows: DataFrame, arrived: str, days: int) -> DataFrame:
+        age = F.date_diff(F.to_date(arrived), F.col("day"))
+        closes = F.timestamp_seconds(F.unix_date(F.date_add("day", FLAG_DAYS)) * F.lit(86400))
+        return rows.where((age < days) & (age >= -CLOCK_DAYS)).withColumn("closes", closes).withWatermark("closes", f"{FLAG_DAYS + CLOCK_DAYS} days")
+
+    played = in_time(PA.parsed_lines(lines, dictionary), "received_at", LINE_DAYS)
+    flagged = in_time(entries, "entered_at", FLAG_DAYS)
+    both = played.select(*KEY, "closes", F.lit(True).alias("played"), F.lit(None).cast("timestamp_ntz").alias("entered_at")).unionByName(
+        flagged.select(*KEY, "closes", F.lit(False).alias("played"), "entered_at"))
+    days = both.groupBy(*KEY, "closes").agg(F.max("played").alias("played"), F.min("entered_at").alias("flagged_at"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed.where("played AND flagged_at IS NOT NULL").select(*KEY, "flagged_at"), batch_id, f"{out}/labels")
+
+    return _start(days, handle, checkpoint, available_now, "update")
+
+
+def streaming_flag_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flagged actor-days and when each was first flagged, from the running log and the running flagged list."""
+    out = output_dir or run_dir(spark, "stream-labels")
+    dictionary, _ = _dictionary(spark, T.table_path(data_dir, "op_codes"))
+    lines = log_stream(spark, T.table_path(data_dir, "action_log"))
+    entries = flag_stream(spark, T.table_path(data_dir, "flag_entries"))
+    flag_label_stream(lines, entries, dictionary, out, f"{out}/checkpoint")
+    return latest_rows(spark, f"{out}/labels", KEY, LABELS_SCHEMA)

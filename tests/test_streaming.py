@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -5,10 +6,13 @@ from pyspark.sql import functions as F
 from botsight.operators import current
 from botsight.operators import dictionary as D
 from botsight.operators import parse as PA
+from botsight.plans import play_sql as PQ
 from botsight.plans.context import DetectionInputs
 from botsight.sources import tables as T
 from botsight.streaming import jobs as J
-from botsight.streaming.sources import log_stream
+from botsight.streaming.batches import latest_rows
+from botsight.streaming.sources import flag_stream, log_stream
+from oracle import assert_matches_sql
 
 
 def _split_log(spark, data_dir, folder, parts=4):
@@ -103,3 +107,40 @@ def test_watermark_closes_days_once_and_drops_late_lines(spark, scratch_dir):
     assert [(r["actor_id"], str(r["day"])) for r in closed] == [("p1", "2016-03-01")]
     assert closed[0]["online_hours"] == 2.0
     assert closed[0]["rates"] == [0.5, 0.5, 0.5]
+
+
+def test_flag_labels_match_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        assert_matches_sql(J.streaming_flag_labels(spark, data_dir), PQ.LATE_FLAG_LABELS_SQL, data_dir)
+
+
+def test_flag_labels_do_not_depend_on_the_streams_speed(spark, scratch_dir):
+    """Made-up lines and flags arrive in either order, with a restart after each file and days long past."""
+    dictionary = D.load_op_dictionary(spark.createDataFrame([(1, "5300102", 0, None)], T.OP_CODES_SCHEMA))
+
+    def day(n, hours=0):
+        return dt.datetime(2016, 1, 1) + dt.timedelta(days=n, hours=hours)
+
+    def line(n, actor, received):
+        return (0, "gs01", received, f"{day(n):%Y-%m-%d} 10:00:00 PLAYER|[5300102]{actor}")
+
+    lines = [[line(0, "a", day(0, 11)), line(0, "a", day(0, 11)), line(0, "slow", day(5))], [line(0, "b", day(4, 23))],
+             [line(150, "c", day(150, 11))], [line(151, "d", day(151, 11))]]
+    flags = [[(1, day(2), day(0).date(), "a"), (2, day(1), day(0).date(), "b"), (3, day(1), day(0).date(), "slow")],
+             [(4, day(44, 23), day(0).date(), "b"), (5, day(45), day(0).date(), "a")],
+             [(6, day(160), day(150).date(), "c"), (7, day(160), day(150).date(), "c")], [(8, day(196), day(151).date(), "d")]]
+    expected = {("a", day(0).date(), day(2)), ("b", day(0).date(), day(1)), ("c", day(150).date(), day(160))}
+    for name, order in {"lines": "LLLLFFFF", "flags": "FFFFLLLL", "mixed": "LFLFFLFL"}.items():
+        folders = {side: os.path.join(scratch_dir, name, side) for side in "LF"}
+        for folder in folders.values():
+            os.makedirs(folder)
+        out = os.path.join(scratch_dir, name, "out")
+        waiting = {"L": [(rows, T.ACTION_LOG_SCHEMA) for rows in lines], "F": [(rows, T.FLAG_ENTRIES_SCHEMA) for rows in flags]}
+        for k, side in enumerate(order):
+            rows, schema = waiting[side].pop(0)
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folders[side], f"f{k}"))
+            J.flag_label_stream(log_stream(spark, os.path.join(folders["L"], "*")), flag_stream(spark, os.path.join(folders["F"], "*")),
+                                dictionary, out, os.path.join(out, "checkpoint"))
+        found = latest_rows(spark, f"{out}/labels", J.KEY, J.LABELS_SCHEMA)
+        assert sorted(map(tuple, found.collect())) == sorted(expected), name
