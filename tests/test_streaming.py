@@ -144,3 +144,9 @@ def test_flag_labels_do_not_depend_on_the_streams_speed(spark, scratch_dir):
                                 dictionary, out, os.path.join(out, "checkpoint"))
         found = latest_rows(spark, f"{out}/labels", J.KEY, J.LABELS_SCHEMA)
         assert sorted(map(tuple, found.collect())) == sorted(expected), name
+    # One run over both streams, file by file, forgets the first day once both are far past it.
+    query = J.flag_label_stream(log_stream(spark, os.path.join(folders["L"], "*"), 1), flag_stream(spark, os.path.join(folders["F"], "*"), 1),
+                                dictionary, f"{out}-again", f"{out}-again/checkpoint")
+    assert sorted(map(tuple, latest_rows(spark, f"{out}-again/labels", J.KEY, J.LABELS_SCHEMA).collect())) == sorted(expected)
+    state = [p["stateOperators"][0] for p in query.recentProgress if p["stateOperators"]]
+    assert state[-1]["numRowsTotal"] == 2 and sum(s["numRowsRemoved"] for s in state) == 3
