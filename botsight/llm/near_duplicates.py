@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components, group_bounds, in_groups, spanning_links
@@ -30,6 +30,10 @@ SAMPLES, SKETCH_BITS = 128, 256
 BANDS, BAND_SAMPLES = 42, 3
 # A cluster whose sets hold more shingles than this together is compared in blocks.
 BLOCK_SHINGLES = 4_000_000
+# A bucket of more sets than this is compared in blocks.
+BUCKET_SETS = 100_000
+_SKETCHED = ["set_id", "s0", "s1", "s2", "s3"]
+_MEETING = ["cluster", "block", "guests"]  # what names a group of sets that are compared
 # Two random odd factors for each hash function; related ones would make samples of small sets fail together.
 _FACTORS = np.random.default_rng(20160405).integers(0, 2**32, (2, SAMPLES, 1), dtype=np.uint32) | np.uint32(1)
 _WEIGHTS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -119,42 +123,88 @@ def _different_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a[..., 1:] ^ b[..., 1:]).view(np.uint64)).sum(-1)
 
 
+def _alike(rows: np.ndarray, most: int):
+    """A test of one set against others by their sketches."""
+    return lambda item, others: _different_bits(rows[others], rows[item]) <= most
+
+
 def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
     """(a, b) links between sets that share a bucket and whose sketches are alike.
 
     In a bucket, links only connect what is alike; they do not list all pairs.
-    A bucket of more than 100,000 sets is worked through in parts of that
-    size, each with one set of every group found before.
+    A bucket of more than BUCKET_SETS sets is worked through in parts of that
+    size.  Its sets outside the largest component then meet all others, in
+    blocks, so that no link between two components is missed.
     """
-    part_rows, most = 100_000, most_different_bits(similarity)
+    part_rows, most = BUCKET_SETS, most_different_bits(similarity)
 
     def link(batches):
-        last_bucket, seen = None, np.empty((0, 5), np.int64)
-        for table in in_groups(batches, ["bucket"], part_rows, cut=True):
-            rows = np.stack([table[c].to_numpy() for c in ("set_id", "s0", "s1", "s2", "s3")], 1)
-            bucket = table["bucket"].to_numpy()
+        last_bucket, seen = None, None
+        for table in in_groups(batches, ["cluster"], part_rows, cut=True):
+            rows = np.stack([table[c].to_numpy() for c in _SKETCHED], 1)
+            bucket = table["cluster"].to_numpy()
             if last_bucket == bucket[0]:
-                rows, bucket = np.concatenate([seen, rows]), np.concatenate([np.full(len(seen), last_bucket), bucket])
+                rows, bucket = np.concatenate([seen, rows]), np.append(last_bucket, bucket)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[:1]), pa.nulls(1, pa.int64())], ["a", "b"])
             bounds = group_bounds(bucket)
-            found = []
+            found, pairs = [], []
             sizes = np.diff(bounds)
             two = bounds[:-1][sizes == 2]
             alike = _different_bits(rows[two], rows[two + 1]) <= most
             found.append(np.stack([rows[two[alike], 0], rows[two[alike] + 1, 0]], 1))
             for start, size in zip(bounds[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
                 own = rows[start:start + size]
-                pairs = list(spanning_links(size, lambda i, others, own=own: _different_bits(own[others], own[i]) <= most))
+                pairs = list(spanning_links(size, _alike(own, most)))
                 if pairs:
                     found.append(own[np.array(pairs), 0])
-            # One set of each group of the last bucket, which may go on in the next part.
-            last_bucket, seen = bucket[-1], rows[bounds[-2]:]
-            if len(seen) > 2:
-                seen = seen[~np.isin(np.arange(len(seen)), [b for _, b in pairs])]
+            # The last bucket may go on in the next part, which then meets the set with the most links here.
+            last_bucket, hub = bucket[-1], bounds[-2]
+            if sizes[-1] > 2 and pairs:
+                hub += np.bincount([a for a, _ in pairs]).argmax()
+            seen = rows[hub:hub + 1]
             found = np.concatenate(found)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
-    buckets = sets.select(F.explode("bands").alias("bucket"), "set_id", *[F.col("sketch")[k].alias(f"s{k}") for k in range(4)])
-    return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link, "a long, b long").distinct()
+    def link_blocks(batches):
+        for table in in_groups(batches, _MEETING, part_rows):
+            rows = np.stack([table[c].to_numpy() for c in _SKETCHED], 1)
+            bounds = group_bounds(*(table[k].to_numpy() for k in _MEETING))
+            for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                found = np.array(list(spanning_links(hi - lo, _alike(rows[lo:hi], most))), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(rows[lo + found[:, 0], 0]), pa.array(rows[lo + found[:, 1], 0])], ["a", "b"])
+
+    buckets = sets.select(F.explode("bands").alias("cluster"), "set_id", *[F.col("sketch")[k].alias(f"s{k}") for k in range(4)])
+    found = buckets.repartition("cluster").sortWithinPartitions("cluster").mapInArrow(link, "a long, b long")
+    found = stored(found.distinct(), "candidates")
+    links, large = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("cluster"))
+    if large.isEmpty():
+        return links
+    large = stored(buckets.join(large, "cluster"), "large-buckets")
+    sizes = large.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("blocks"))
+    meetings = _meet_strangers(_in_blocks(large, sizes), links)
+    return links.union(meetings.repartition(*_MEETING).sortWithinPartitions(*_MEETING).mapInArrow(link_blocks, "a long, b long"))
+
+
+def _every_block() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+
+def _in_blocks(sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Sets with the number of blocks of their cluster, and their own block."""
+    return sets.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+
+
+def _meet_strangers(split: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups (cluster, block, guests) in which sets outside their cluster's largest component meet all its sets.
+
+    ``split`` has cluster, blocks, block, set_id and what a comparison needs.
+    """
+    found = stored(connected_components(links), "components")
+    members = split.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    largest = members.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", "count").alias("largest"))
+    apart = stored(members.join(largest, "cluster").where("component <> largest").select(*split.columns), "apart")
+    hosts = split.join(apart.select("cluster", F.col("block").alias("guests")).distinct(), "cluster")
+    return hosts.unionByName(apart.withColumn("guests", F.col("block")).withColumn("block", _every_block()))
 
 
 def similar(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, percent: int):
@@ -178,13 +228,12 @@ def similar(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, percent:
 
 def confirmed_links(groups: DataFrame, percent: int) -> DataFrame:
     """(a, b) links that hold on the full sets.  ``groups``: cluster, block, guests, set_id and text of sets that meet."""
-    key = ["cluster", "block", "guests"]
 
     def link(batches):
-        for table in in_groups(batches, key, 500):
+        for table in in_groups(batches, _MEETING, 500):
             ids, found = table["set_id"].to_numpy(), []
             sets = list(shingle_sets(table["text"].combine_chunks()))
-            bounds = group_bounds(*(table[k].to_numpy() for k in key))
+            bounds = group_bounds(*(table[k].to_numpy() for k in _MEETING))
             for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 sizes = np.fromiter(map(len, sets[lo:hi]), np.int64, hi - lo)
                 test = similar(np.concatenate(sets[lo:hi]), np.cumsum(sizes) - sizes, sizes, percent)
@@ -192,7 +241,7 @@ def confirmed_links(groups: DataFrame, percent: int) -> DataFrame:
             found = np.array(found, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
-    return groups.repartition(*key).sortWithinPartitions(*key).mapInArrow(link, "a long, b long")
+    return groups.repartition(*_MEETING).sortWithinPartitions(*_MEETING).mapInArrow(link, "a long, b long")
 
 
 def _links_in_clusters(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
@@ -204,25 +253,16 @@ def _links_in_clusters(docs: DataFrame, clusters: DataFrame, percent: int) -> Da
     block, so that no link between two components is missed.
     """
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
     text = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    placed = stored(placed.join(text, "row_key").drop("row_key", "n_shingles"), "clustered-texts")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = stored(_in_blocks(clusters, sizes).join(text, "row_key").drop("row_key", "n_shingles"), "clustered-texts")
     split = placed.where("blocks > 1")
     visitors = split.groupBy("cluster", "block").agg(F.min("set_id").alias("set_id"))
-    visitors = split.join(visitors, ["cluster", "block", "set_id"]).withColumn("block", every_block)
+    visitors = split.join(visitors, ["cluster", "block", "set_id"]).withColumn("block", _every_block())
     groups = placed.unionByName(visitors).withColumn("guests", F.lit(-1))
     links = stored(confirmed_links(groups, percent), "links")
     if split.isEmpty():
         return links
-    found = stored(connected_components(links), "components")
-    members = split.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    largest = members.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", "count").alias("largest"))
-    apart = stored(members.join(largest, "cluster").where("component <> largest").select(*placed.columns), "apart")
-    guest_blocks = apart.select("cluster", F.col("block").alias("guests")).distinct()
-    hosts = split.join(guest_blocks, "cluster")
-    guests = apart.withColumn("guests", F.col("block")).withColumn("block", every_block)
-    return links.union(confirmed_links(hosts.unionByName(guests), percent))
+    return links.union(confirmed_links(_meet_strangers(split, links), percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:

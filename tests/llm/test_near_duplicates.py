@@ -44,6 +44,29 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, block_shingles)
     assert all(r["n_shingles"] == len(shingles(texts[i])) and r["kept"] == (r["component_id"] == i) for i, r in got.items())
 
 
+def test_large_buckets_lose_no_link(spark, monkeypatch):
+    """A chain of small changes: neighbours are alike, but most sets are not like the one that a part hands on."""
+    monkeypatch.setattr(nd, "BUCKET_SETS", 4)
+    rng = np.random.default_rng(2)
+    sketches = [rng.integers(0, 2**62, 4)]
+    flips = nd.most_different_bits(0.75) * 3 // 4
+    for _ in range(40):
+        bits = np.unpackbits(sketches[-1].view(np.uint8))
+        bits[rng.choice(256, flips, replace=False)] ^= 1
+        sketches.append(np.packbits(bits).view(np.int64))
+    order = rng.permutation(len(sketches))
+    sets = [(i, [7], sketches[i].tolist()) for i in order.tolist()] + [(100 + i, [8 + i], sketches[i].tolist()) for i in range(9)]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 4)
+    try:
+        links = nd.candidate_links(spark.createDataFrame(sets, "set_id long, bands array<long>, sketch array<long>"), 0.75)
+        found = {r["node"]: r["component"] for r in nd.connected_components(links).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    assert found == dict.fromkeys(range(len(sketches)), 0)
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = corpus()
     given = rows(texts)
