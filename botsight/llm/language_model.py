@@ -1,15 +1,16 @@
 """A hashed maximum-entropy language model, trained and applied over a whole corpus.
 
-A word's probability is that of its class in its context, times its own within
-the class.  Classes come from a softmax over hashed features: the word before,
-the pair before, and the word before that alone (a skip).  Its weights are
-trained by gradient steps on all text, in parallel parts that are averaged.
-Within a class, a softmax over the words' own weights has its optimum at their
-shares of the training counts, which are taken from all text.
+Words are the leaves of a tree of classes with 16 branches each, so a word's
+probability is the product of a few choices.  Each choice is a softmax over
+hashed features: the class with the word before, with the pair before, and with
+the word before that alone (a skip).  So the context informs every choice, down
+to that of the word within its smallest class.  The weights are trained by gradient
+steps on all text, in parallel parts that are averaged.  Without any weight, a
+branch has its share of the training counts.
 
 Words with at least a fixed share of all tokens are frequent; there can only be
-so many, and every task has their counts.  All other tokens travel by hash to the
-counts of rare words, in blocks.
+so many, and every task has their counts.  All other tokens share one leaf, and
+travel by hash to the counts of rare words, in blocks.
 """
 
 from __future__ import annotations
@@ -26,35 +27,39 @@ from pyspark.sql import functions as F
 from .tables import stored
 from .text import find, mix, words_of
 
-CLASSES, TOP_WORDS = 64, 22
-END_CLASS, RARE_CLASS = 0, 1
-FEATURE_ROWS = 1 << 15
+BRANCHES, LEVEL_BITS = 16, 4
 FREQUENT_SHARE = 2e-6  # so at most 500,000 words are frequent
 SLICE_TOKENS = 8_000_000
-LEAST_PARTS, PART_TOKENS = 12, 4_000_000  # training parts at most; a part sends back a whole weight table
-SMALL_TOKENS = 1_000_000  # a smaller corpus gives too few steps in one pass
+LEAST_PARTS, ROW_TOKENS = 12, 32  # a training part sends back a whole weight table, so it has at least 32 tokens for each row
 END, START = np.uint64(1), np.uint64(2)  # hashes that stand for the ends and beginnings of texts
-_PART_ROWS = 512
+_PART_ROWS, _STEP_TOKENS = 512, 4096
 
 
 @dataclass
 class Vocabulary:
-    """Counts of the training tokens; arrays hold the frequent words, sorted by hash."""
+    """Counts of the training tokens; arrays by word hold the frequent words, sorted by hash."""
 
     tokens: int
     distinct: int
     least_frequent: float  # the count from which on words are frequent
     hashes: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    leaves: np.ndarray  # each word's place in the tree, and last that of all rare words together
+    levels: list[int]  # the first class of each level, from the smallest classes to the root
+    log_shares: np.ndarray  # of each class's branches
 
     @property
     def rare_mass(self) -> float:
-        return self.tokens - self.counts.sum() + 0.5 * (self.distinct - len(self.hashes) + 1)
+        return _rare_mass(self.tokens, self.distinct, self.counts)
 
-    def log_shares(self) -> np.ndarray:
-        """log10 of each frequent word's share of its class."""
-        return np.log10(self.counts / np.bincount(self.classes, self.counts, CLASSES)[self.classes])
+    @property
+    def weight_rows(self) -> int:
+        """The size of the weight table: it doubles with the number of frequent words."""
+        return 1 << max(16, int(2 * len(self.hashes)).bit_length())
+
+
+def _rare_mass(tokens: int, distinct: int, frequent: np.ndarray) -> float:
+    return tokens - frequent.sum() + 0.5 * (distinct - len(frequent) + 1)
 
 
 def _sequences(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -88,115 +93,134 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Totals, frequent words and their classes: the most frequent alone, others by their last two bytes."""
+    """Totals, frequent words and their classes; words with the same last two bytes are neighbours in the tree."""
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least = max(3.0, FREQUENT_SHARE * tokens)
     frequent = counts.where(F.col("n") >= least).toArrow()
     hashes, n, endings = (frequent[c].to_numpy() for c in ("hash", "n", "ending"))
     order = np.argsort(hashes.view(np.uint64))
     hashes, n, endings = hashes.view(np.uint64)[order], n[order], endings[order]
-    groups, member = np.unique(endings, return_inverse=True)
-    by_size = np.argsort(-np.bincount(member, n, len(groups)), kind="stable")
-    group_class = np.full(len(groups), CLASSES - 1)
-    first = RARE_CLASS + 1 + TOP_WORDS
-    group_class[by_size[:CLASSES - first]] = np.arange(first, CLASSES)[:len(groups)]
-    classes = group_class[member] if len(groups) else np.empty(0, np.int64)
-    words = np.flatnonzero(hashes != END)
-    top = words[np.argsort(-n[words], kind="stable")[:TOP_WORDS]]
-    classes[top] = RARE_CLASS + 1 + np.arange(len(top))
-    classes[hashes == END] = END_CLASS
-    return Vocabulary(tokens, distinct, least, hashes, n, classes)
-
-
-def _features(tokens: np.ndarray, endings: np.ndarray, rare: np.ndarray, of_text: np.ndarray) -> np.ndarray:
-    """Rows of the weight table that speak for each position: a constant and three hashed contexts."""
+    leaves = np.zeros(len(n) + 1, np.int64)
+    leaves[np.lexsort((hashes, -n, endings))] = np.arange(1, len(n) + 1)
+    mass = np.zeros(len(leaves))
+    mass[leaves] = np.append(n, _rare_mass(tokens, distinct, n))
+    levels, shares = [], []
+    while not levels or len(mass) > 1:
+        mass = np.append(mass, np.zeros(-len(mass) % BRANCHES)).reshape(-1, BRANCHES)
+        levels.append(sum(map(len, shares)))
+        shares.append(np.log(np.maximum(mass / mass.sum(1, keepdims=True), 1e-30)).astype(np.float32))
+        mass = mass.sum(1)
+    return Vocabulary(tokens, distinct, least, hashes, n, leaves, levels, np.concatenate(shares))
+
+
+def _contexts(tokens: np.ndarray, endings: np.ndarray, rare: np.ndarray, of_text: np.ndarray) -> np.ndarray:
+    """Hashes of the three contexts of each position."""
     seen = np.where(rare, endings.astype(np.uint64) + np.uint64(16), tokens)  # a rare word counts by its ending
     before, skipped = np.full((2, len(tokens)), START)
     before[1:] = np.where(of_text[1:] == of_text[:-1], seen[:-1], START)
     skipped[1:] = np.where(of_text[1:] == of_text[:-1], before[:-1], START)
     pair = mix(before) ^ (skipped * np.uint64(3))
-    hashed = [np.zeros(len(tokens), np.uint64)] + [mix(x + np.uint64(k)) % np.uint64(FEATURE_ROWS - 1) + np.uint64(1) for k, x in enumerate((before, pair, skipped))]
-    return np.stack(hashed).astype(np.int64)
-
-
-def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + weights[rows[3]]
+    return np.stack([mix(x + np.uint64(k)) for k, x in enumerate((before, pair, skipped))])
+
+
+def _choices(vocabulary: Vocabulary, words: np.ndarray, contexts: np.ndarray, weight_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes on the way to each word and the branches taken, level by level, and the weight rows that speak for them."""
+    place = vocabulary.leaves[words]
+    classes, branches = np.empty((2, len(vocabulary.levels), len(words)), np.int64)
+    for k, first in enumerate(vocabulary.levels):
+        branches[k] = place & (BRANCHES - 1)
+        place = place >> LEVEL_BITS
+        classes[k] = first + place
+    rows = contexts[:, None] ^ (classes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    rows *= np.uint64(0xBF58476D1CE4E5B9)
+    rows >>= np.uint64(65 - weight_rows.bit_length())
+    return classes.ravel(), branches.ravel(), rows.view(np.int64).reshape(len(contexts), -1)
+
+
+def _log_softmax(vocabulary: Vocabulary, weights: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    scores = vocabulary.log_shares.take(classes, 0)
+    for feature in rows:
+        scores += weights.take(feature, 0)
     scores -= scores.max(1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
 def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct entries of ``rows`` (feature, position), and the sum of its positions' ``values``."""
-    keys = rows.astype(np.uint16).ravel()  # short integers sort fastest, and FEATURE_ROWS fits
-    order = np.argsort(keys, kind="stable")
-    keys, position = keys[order], order % len(values)
+    keys = rows.ravel()
+    order = np.lexsort((keys.astype(np.uint16), (keys >> 16).astype(np.uint16)))  # short integers sort fastest
+    keys = keys[order]
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    counts = np.diff(np.append(begins, len(keys)))
-    sums = values[position[begins]]
-    left, done = np.flatnonzero((counts > 1) & (counts <= 8)), 1
-    while len(left):
-        sums[left] += values[position[begins[left] + done]]
-        done += 1
-        left = left[counts[left] > done]
-    for i in np.flatnonzero(counts > 8):
-        sums[i] = values[position[begins[i]:begins[i] + counts[i]]].sum(0)
-    return keys[begins].astype(np.int64), sums
-
-
-def train_classes(texts: DataFrame, vocabulary: Vocabulary, rate: float = 0.15) -> np.ndarray:
-    """Weights (feature row, class) after one pass over all texts, or up to three if they are few.
-
-    Every partition takes its own steps.  The new weights are the mean of the
-    partitions', each counting by its tokens.
+    return keys[begins], np.add.reduceat(values.take(order % len(values), 0), begins, axis=0)
+
+
+def log_probabilities(vocabulary: Vocabulary, weights: np.ndarray, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Natural log of each position's probability; ``words`` are indices of frequent words, -1 for all rare ones together."""
+    found = np.empty(len(words))
+    for lo in range(0, len(words), _STEP_TOKENS):
+        part = words[lo:lo + _STEP_TOKENS]
+        classes, branches, rows = _choices(vocabulary, part, contexts[:, lo:lo + _STEP_TOKENS], len(weights))
+        chosen = _log_softmax(vocabulary, weights, classes, rows)[np.arange(len(branches)), branches]
+        found[lo:lo + _STEP_TOKENS] = chosen.reshape(-1, len(part)).sum(0, dtype=np.float64)
+    return found
+
+
+def train_weights(texts: DataFrame, vocabulary: Vocabulary, passes: int = 1, rate: float = 0.15) -> np.ndarray:
+    """Weights (feature row, branch) after ``passes`` over all texts.
+
+    Every partition takes its own steps.  A new row is the mean of the
+    partitions' rows, each counting by the squared gradients it has met, so a
+    context that few partitions have keeps what they learned.
     """
     spark = texts.sparkSession
-    weights = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
-    mass = np.bincount(vocabulary.classes, vocabulary.counts, CLASSES)
-    mass[RARE_CLASS] += vocabulary.rare_mass
-    weights[0] = np.log(np.maximum(mass, 0.5) / max(vocabulary.tokens, 1))  # the constant starts at the classes' shares
-    words = spark.sparkContext.broadcast(vocabulary)
-    parts = LEAST_PARTS + vocabulary.tokens // PART_TOKENS
-    for _ in range(min(3, 1 + SMALL_TOKENS // max(vocabulary.tokens, 1))):
+    n_rows = vocabulary.weight_rows
+    weights = np.zeros((n_rows, BRANCHES), np.float32)
+    known = spark.sparkContext.broadcast(vocabulary)
+    parts = LEAST_PARTS + vocabulary.tokens // (ROW_TOKENS * n_rows)
+    for _ in range(passes):
         start = spark.sparkContext.broadcast(weights)
 
         def step(batches, start=start):
-            known, own = words.value, start.value.copy()
-            squares, steps = np.full_like(own, 1e-3), 0
+            words, own = known.value, start.value.copy()
+            squares = np.zeros_like(own)
             for batch in batches:
                 for _, tokens, endings, of_text in _sequences(batch["text"]):
-                    at = find(known.hashes, tokens)
-                    wanted = np.append(known.classes, RARE_CLASS)[at]
-                    rows = _features(tokens, endings, at < 0, of_text)
-                    for lo in range(0, len(tokens), 4096):
-                        part = rows[:, lo:lo + 4096]
-                        miss = -np.exp(_log_softmax(own, part))
-                        miss[np.arange(len(miss)), wanted[lo:lo + 4096]] += 1
-                        touched, gradient = _sums_by_row(part, miss)
-                        past = squares[touched] + gradient ** 2
+                    at = find(words.hashes, tokens)
+                    contexts = _contexts(tokens, endings, at < 0, of_text)
+                    for lo in range(0, len(tokens), _STEP_TOKENS):
+                        part = slice(lo, lo + _STEP_TOKENS)
+                        classes, branches, rows = _choices(words, at[part], contexts[:, part], n_rows)
+                        miss = -np.exp(_log_softmax(words, own, classes, rows))
+                        miss[np.arange(len(miss)), branches] += 1
+                        touched, gradient = _sums_by_row(rows, miss)
+                        past = squares.take(touched, 0) + gradient ** 2
                         squares[touched] = past
-                        own[touched] += rate * gradient / np.sqrt(past)
-                        steps += len(miss)
-            for lo in range(0, FEATURE_ROWS if steps else 0, _PART_ROWS):
-                yield pa.RecordBatch.from_arrays([pa.array([lo]), pa.array([steps]), pa.array([own[lo:lo + _PART_ROWS].tobytes()])], ["row", "steps", "weights"])
+                        own[touched] += rate * gradient / np.sqrt(past + np.float32(1e-3))
+            met = squares.sum(1)
+            for lo in range(0, n_rows if met.any() else 0, _PART_ROWS):
+                part = slice(lo, lo + _PART_ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array([lo]), pa.array([met[part].tobytes()]), pa.array([own[part].tobytes()])], ["row", "met", "weights"])
 
         def average(batches):
             sums = {}  # at most one table, however many partitions there are
             for batch in batches:
-                for lo, steps, own in zip(*(batch[c].to_pylist() for c in ("row", "steps", "weights")), strict=True):
-                    before, total = sums.get(lo, (0, 0.0))
-                    sums[lo] = before + steps, total + steps * np.frombuffer(own, np.float32).astype(np.float64)
-            for lo, (steps, total) in sums.items():
-                yield pa.RecordBatch.from_arrays([pa.array([lo]), pa.array([(total / steps).astype(np.float32).tobytes()])], ["row", "weights"])
-
-        moved = texts.select("text").coalesce(parts).mapInArrow(step, "row long, steps long, weights binary").repartition("row")
+                for lo, met, own in zip(*(batch[c].to_pylist() for c in ("row", "met", "weights")), strict=True):
+                    met = np.frombuffer(met, np.float32).astype(np.float64)[:, None]
+                    before, total = sums.get(lo, (0, 0))
+                    sums[lo] = before + met, total + met * np.frombuffer(own, np.float32).reshape(-1, BRANCHES)
+            for lo, (met, total) in sums.items():
+                mean = np.divide(total, met, out=np.zeros_like(total), where=met > 0)  # a row that none has met is still zero
+                yield pa.RecordBatch.from_arrays([pa.array([lo]), pa.array([mean.astype(np.float32).tobytes()])], ["row", "weights"])
+
+        moved = texts.select("text").coalesce(parts).mapInArrow(step, "row long, met binary, weights binary").repartition("row")
         for r in moved.mapInArrow(average, "row long, weights binary").collect():
-            weights[r["row"]:r["row"] + _PART_ROWS] = np.frombuffer(r["weights"], np.float32).reshape(-1, CLASSES)
+            weights[r["row"]:r["row"] + _PART_ROWS] = np.frombuffer(r["weights"], np.float32).reshape(-1, BRANCHES)
         start.unpersist()
     return weights
 
 
 def _score_frequent(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, slices: int) -> DataFrame:
-    """A row for each text with what its classes and frequent words give, and blocks of rare tokens by slice."""
+    """A row for each text with what its leaves and frequent words give, and blocks of rare tokens by slice."""
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
     keys = [f for f in docs.schema if f.name != "text"]
     own = pa.schema([("row", pa.int64()), ("n_tokens", pa.int64()), ("n_frequent", pa.int64()), ("base", pa.float64()), ("modelled", pa.float64()),
@@ -204,21 +228,15 @@ def _score_frequent(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray
 
     def score(batches):
         known, weights = shared.value
-        # The last entry of each array is that of rare words, which find() gives as -1.
-        logs, shares = np.append(np.log10(known.counts + 0.5), 0), np.append(known.log_shares(), 0)
-        classes = np.append(known.classes, RARE_CLASS)
+        logs = np.append(np.log10(known.counts + 0.5), 0)  # the last entry is that of rare words, which find() gives as -1
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             sums, rare_rows, rare_tokens = np.zeros((4, len(batch))), [], []
             for first, tokens, endings, of_text in _sequences(batch["text"]):
                 at = find(known.hashes, tokens)
-                rows, wanted = _features(tokens, endings, at < 0, of_text), classes[at]
-                of_class = np.empty(len(tokens))
-                for lo in range(0, len(tokens), 4096):
-                    part = slice(lo, lo + 4096)
-                    of_class[part] = _log_softmax(weights, rows[:, part])[np.arange(len(wanted[part])), wanted[part]]
+                modelled = log_probabilities(known, weights, at, _contexts(tokens, endings, at < 0, of_text)) / np.log(10)
                 texts = of_text[-1] + 1
-                for k, values in enumerate((None, at >= 0, logs[at], of_class / np.log(10) + shares[at])):
+                for k, values in enumerate((None, at >= 0, logs[at], modelled)):
                     sums[k, first:first + texts] = np.bincount(of_text, values, texts)
                 rare_rows.append(row + first + of_text[at < 0])
                 rare_tokens.append(tokens[at < 0])
@@ -269,24 +287,27 @@ def _rare_sums(blocks: DataFrame, rare_counts: DataFrame) -> DataFrame:
     return found.groupBy("batch").applyInArrow(add_up, "row long, rare_log double, n_seen long")
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, passes: int = 1) -> DataFrame:
     """``docs`` without its text, and n_tokens, n_known, train_tokens, base_score and score.
 
     Both inputs have a ``text``; a null one is empty and has its end token
     only.  ``score`` is the log10 probability of a text under the model,
     ``base_score`` that of its words by their smoothed counts alone.  All of
-    ``training`` is counted and learned from.  The other columns of ``docs`` must have names that are not used here.
+    ``training`` is counted, and learned from ``passes`` times; a corpus under about a
+    million tokens gains from more than one.  A column of ``docs`` named like a result is replaced by it.
     """
+    kept = [c for c in docs.columns if c.lower() not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
+    docs = docs.select(*[F.col(f"`{c}`").alias(f"given{i}") for i, c in enumerate(kept)], "text")
     counts = stored(count_tokens(training), "token-counts")
     words = learn_vocabulary(counts)
     slices = 1 + words.tokens // SLICE_TOKENS
-    scored = _score_frequent(docs, words, train_classes(training, words), slices)
+    scored = _score_frequent(docs, words, train_weights(training, words, passes), slices)
     rare = counts.where(F.col("n") < words.least_frequent).withColumn("slice", F.col("hash").bitwiseAND(F.lit(0x7FFFFFFF)) % slices).select("slice", "hash", "n")
     sums = _rare_sums(scored.where("slice is not null").select("slice", "batch", "texts", "hashes"), rare)
     texts = scored.where("slice is null").drop("slice", "batch", "texts", "hashes").join(sums, "row", "left")
     rare_log, n_seen = F.coalesce("rare_log", F.lit(0.0)), F.coalesce("n_seen", F.lit(0))
     mass = float(np.log10(words.tokens + 0.5 * (words.distinct + 1)))
     return texts.select(
-        *[c for c in docs.columns if c != "text"], "n_tokens", (F.col("n_frequent") + n_seen).alias("n_known"), F.lit(words.tokens).cast("long").alias("train_tokens"),
+        *[F.col(f"given{i}").alias(c) for i, c in enumerate(kept)], "n_tokens", (F.col("n_frequent") + n_seen).alias("n_known"), F.lit(words.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + rare_log - F.col("n_tokens") * mass).alias("base_score"),
         (F.col("modelled") + rare_log - (F.col("n_tokens") - F.col("n_frequent")) * float(np.log10(words.rare_mass))).alias("score"))

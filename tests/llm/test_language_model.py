@@ -31,7 +31,7 @@ def test_scores_against_plain_counts(spark, monkeypatch, frequent_share):
     held_out = [*texts[400:], "never seen words", *ODD_TEXTS]
     training = [*texts[:400], None, "ONE two"]
     docs = spark.createDataFrame(list(enumerate(held_out)), "doc_id long, text string").repartition(3)
-    got = {r["doc_id"]: r for r in lm.score_texts(docs, spark.createDataFrame([(t,) for t in training], "text string")).collect()}
+    got = {r["doc_id"]: r for r in lm.score_texts(docs, spark.createDataFrame([(t,) for t in training], "text string"), passes=3).collect()}
     counts = Counter(t for text in training for t in tokens(text))
     n, v = sum(counts.values()), len(counts)
     for i, text in enumerate(held_out):
@@ -45,17 +45,31 @@ def test_scores_against_plain_counts(spark, monkeypatch, frequent_share):
 
 
 def test_probabilities_of_the_next_word_sum_to_one(spark):
-    texts = texts_of_two_kinds(random.Random(7), 30)
+    texts = texts_of_two_kinds(random.Random(7), 60)
     training = spark.createDataFrame([(t,) for t in texts], "text string")
-    words = sorted({t for text in texts for t in tokens(text) if t})
-    firsts = spark.createDataFrame([(w, f"{texts[0]} {w}") for w in ["", *words, "unseen"]], "word string, text string")
-    # log10 P(text + word + end) differs by the word's and the end's; here only the words' classes and shares matter.
+    counts = Counter(t for text in texts for t in tokens(text))
     vocabulary = lm.learn_vocabulary(lm.count_tokens(training))
-    shares = np.bincount(vocabulary.classes, 10 ** vocabulary.log_shares(), lm.CLASSES)
-    assert np.allclose(shares[shares > 0], 1)
-    rare = [c for c in Counter(t for x in texts for t in tokens(x)).values() if c < vocabulary.least_frequent]
-    assert sum(c + 0.5 for c in rare) + 0.5 == pytest.approx(vocabulary.rare_mass)
-    assert lm.score_texts(firsts, training).count() == len(words) + 2
+    frequent = [w for w, n in counts.items() if n >= vocabulary.least_frequent]
+    assert len(frequent) == len(vocabulary.hashes) and sum(n + 0.5 for w, n in counts.items() if w not in frequent) + 0.5 == pytest.approx(vocabulary.rare_mass)
+    weights = lm.train_weights(training, vocabulary, passes=2)
+    words = [w for w in frequent if w]
+    context = texts[0].split()[:2]
+    other = texts[1].split()[:2]
+    probability = {}
+    for a, b in (context, other):
+        # Every frequent word, the end of the text, and all rare words together can follow.
+        column = pa.array([f"{a} {b} {w}" for w in [*words, "unseen"]] + [f"{a} {b}"])
+        [(_, found, endings, of_text)] = lm._sequences(column)
+        at = lm.find(vocabulary.hashes, found)
+        logs = lm.log_probabilities(vocabulary, weights, at, lm._contexts(found, endings, at < 0, of_text))
+        third = np.flatnonzero(np.diff(of_text, prepend=-1)) + 2
+        probability[a] = np.exp(logs[third])
+        assert probability[a].sum() == pytest.approx(1, abs=1e-4)
+    # The context changes the odds of words that share their smallest class.
+    smallest = vocabulary.leaves[lm.find(vocabulary.hashes, found)[third[:len(words)]]] >> lm.LEVEL_BITS
+    one = smallest == np.bincount(smallest).argmax()
+    shares = [p[:len(words)][one] / p[:len(words)][one].sum() for p in probability.values()]
+    assert np.abs(shares[0] - shares[1]).max() > 0.01
 
 
 def test_every_training_text_moves_the_weights_of_its_contexts(spark):
@@ -63,12 +77,20 @@ def test_every_training_text_moves_the_weights_of_its_contexts(spark):
     texts = [" ".join([sentence(rng, 1, "abcdefghij") + str(i)] * 3) for i in range(9000)]
     training = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
     vocabulary = lm.learn_vocabulary(lm.count_tokens(training))
-    weights = lm.train_classes(training, vocabulary)
+    weights = lm.train_weights(training, vocabulary)
     for _, found, endings, of_text in lm._sequences(pa.array(texts)):
-        rows = lm._features(found, endings, lm.find(vocabulary.hashes, found) < 0, of_text)
+        at = lm.find(vocabulary.hashes, found)
+        rows = lm._choices(vocabulary, at, lm._contexts(found, endings, at < 0, of_text), len(weights))[2]
         assert weights[rows].any(-1).all()
 
 
+def test_columns_named_like_results_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 5)], "row long, text string, score string, `given0` int")
+    found = lm.score_texts(docs, docs)
+    assert found.columns == ["row", "given0", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    assert found.select("row", "given0", "n_tokens").collect() == [(1, 5, 3)]
+
+
 def test_gradients_are_summed_by_row():
     rng = np.random.default_rng(5)
     rows, values = rng.integers(0, 40, (4, 50)) ** 2, rng.normal(size=(50, 3))
