@@ -2,11 +2,11 @@
 
 Words are the leaves of a tree of classes with 16 branches each, so a word's
 probability is the product of a few choices.  Each choice is a softmax over
-hashed features: the class with the word before, with the pair before, and with
-the word before that alone (a skip).  So the context informs every choice, down
-to that of the word within its smallest class.  The weights are trained by gradient
-steps on all text, in parallel parts that are averaged.  Without any weight, a
-branch has its share of the training counts.
+hashed features of its context.  The word before informs every choice, down to
+that of the word within its smallest class.  The pair before, and the word before
+that alone (a skip), inform the two choices nearest to the root.  The weights are
+trained by gradient steps on all text, in parallel parts that are averaged.
+Without any weight, a branch has its share of the training counts.
 
 Words with at least a fixed share of all tokens are frequent; there can only be
 so many, and every task has their counts.  All other tokens share one leaf, and
@@ -28,6 +28,7 @@ from .tables import stored
 from .text import find, mix, words_of
 
 BRANCHES, LEVEL_BITS = 16, 4
+FEATURE_LEVELS = (None, 2, 2)  # from the root on, the levels that the word, the pair and the skip inform; None for all
 FREQUENT_SHARE = 2e-6  # so at most 500,000 words are frequent
 SLICE_TOKENS = 8_000_000
 LEAST_PARTS, ROW_TOKENS = 12, 32  # a training part sends back a whole weight table, so it has at least 32 tokens for each row
@@ -45,7 +46,7 @@ class Vocabulary:
     hashes: np.ndarray
     counts: np.ndarray
     leaves: np.ndarray  # each word's place in the tree, and last that of all rare words together
-    levels: list[int]  # the first class of each level, from the smallest classes to the root
+    levels: list[int]  # the first class of each level, from the root to the smallest classes
     log_shares: np.ndarray  # of each class's branches
 
     @property
@@ -110,7 +111,7 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
         levels.append(sum(map(len, shares)))
         shares.append(np.log(np.maximum(mass / mass.sum(1, keepdims=True), 1e-30)).astype(np.float32))
         mass = mass.sum(1)
-    return Vocabulary(tokens, distinct, least, hashes, n, leaves, levels, np.concatenate(shares))
+    return Vocabulary(tokens, distinct, least, hashes, n, leaves, levels[::-1], np.concatenate(shares))
 
 
 def _contexts(tokens: np.ndarray, endings: np.ndarray, rare: np.ndarray, of_text: np.ndarray) -> np.ndarray:
@@ -123,35 +124,39 @@ def _contexts(tokens: np.ndarray, endings: np.ndarray, rare: np.ndarray, of_text
     return np.stack([mix(x + np.uint64(k)) for k, x in enumerate((before, pair, skipped))])
 
 
-def _choices(vocabulary: Vocabulary, words: np.ndarray, contexts: np.ndarray, weight_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes on the way to each word and the branches taken, level by level, and the weight rows that speak for them."""
+def _choices(vocabulary: Vocabulary, words: np.ndarray, contexts: np.ndarray, weight_rows: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Classes on the way to each word and the branches taken, level by level, and each feature's weight rows for the first of them."""
     place = vocabulary.leaves[words]
     classes, branches = np.empty((2, len(vocabulary.levels), len(words)), np.int64)
-    for k, first in enumerate(vocabulary.levels):
+    for k, first in reversed(list(enumerate(vocabulary.levels))):
         branches[k] = place & (BRANCHES - 1)
         place = place >> LEVEL_BITS
         classes[k] = first + place
-    rows = contexts[:, None] ^ (classes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    rows *= np.uint64(0xBF58476D1CE4E5B9)
-    rows >>= np.uint64(65 - weight_rows.bit_length())
-    return classes.ravel(), branches.ravel(), rows.view(np.int64).reshape(len(contexts), -1)
+    of_class = classes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    rows = []
+    for context, levels in zip(contexts, FEATURE_LEVELS, strict=True):
+        hashed = (of_class[:levels] ^ context) * np.uint64(0xBF58476D1CE4E5B9)
+        rows.append((hashed >> np.uint64(65 - weight_rows.bit_length())).view(np.int64).ravel())
+    return classes.ravel(), branches.ravel(), rows
 
 
-def _log_softmax(vocabulary: Vocabulary, weights: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _scores(vocabulary: Vocabulary, weights: np.ndarray, classes: np.ndarray, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of each choice's branches, their exponentials, and the sums of those."""
     scores = vocabulary.log_shares.take(classes, 0)
     for feature in rows:
-        scores += weights.take(feature, 0)
+        scores[:len(feature)] += weights.take(feature, 0)
     scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    raised = np.exp(scores)
+    return scores, raised, raised @ np.ones(BRANCHES, np.float32)
 
 
-def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct entries of ``rows`` (feature, position), and the sum of its positions' ``values``."""
-    keys = rows.ravel()
+def _sums_by_row(rows: list[np.ndarray], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct entries of ``rows``, and the sums of the ``values`` at their places; each array covers the first values."""
+    keys, places = np.concatenate(rows), np.concatenate([np.arange(len(feature)) for feature in rows])
     order = np.lexsort((keys.astype(np.uint16), (keys >> 16).astype(np.uint16)))  # short integers sort fastest
     keys = keys[order]
     begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[begins], np.add.reduceat(values.take(order % len(values), 0), begins, axis=0)
+    return keys[begins], np.add.reduceat(values.take(places[order], 0), begins, axis=0)
 
 
 def log_probabilities(vocabulary: Vocabulary, weights: np.ndarray, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -160,12 +165,13 @@ def log_probabilities(vocabulary: Vocabulary, weights: np.ndarray, words: np.nda
     for lo in range(0, len(words), _STEP_TOKENS):
         part = words[lo:lo + _STEP_TOKENS]
         classes, branches, rows = _choices(vocabulary, part, contexts[:, lo:lo + _STEP_TOKENS], len(weights))
-        chosen = _log_softmax(vocabulary, weights, classes, rows)[np.arange(len(branches)), branches]
+        scores, _, sums = _scores(vocabulary, weights, classes, rows)
+        chosen = scores[np.arange(len(branches)), branches] - np.log(sums)
         found[lo:lo + _STEP_TOKENS] = chosen.reshape(-1, len(part)).sum(0, dtype=np.float64)
     return found
 
 
-def train_weights(texts: DataFrame, vocabulary: Vocabulary, passes: int = 1, rate: float = 0.15) -> np.ndarray:
+def train_weights(texts: DataFrame, vocabulary: Vocabulary, passes: int = 1, rate: float = 0.2) -> np.ndarray:
     """Weights (feature row, branch) after ``passes`` over all texts.
 
     Every partition takes its own steps.  A new row is the mean of the
@@ -182,7 +188,7 @@ def train_weights(texts: DataFrame, vocabulary: Vocabulary, passes: int = 1, rat
 
         def step(batches, start=start):
             words, own = known.value, start.value.copy()
-            squares = np.zeros_like(own)
+            met = np.zeros(n_rows, np.float32)  # squared gradients of each row
             for batch in batches:
                 for _, tokens, endings, of_text in _sequences(batch["text"]):
                     at = find(words.hashes, tokens)
@@ -190,13 +196,12 @@ def train_weights(texts: DataFrame, vocabulary: Vocabulary, passes: int = 1, rat
                     for lo in range(0, len(tokens), _STEP_TOKENS):
                         part = slice(lo, lo + _STEP_TOKENS)
                         classes, branches, rows = _choices(words, at[part], contexts[:, part], n_rows)
-                        miss = -np.exp(_log_softmax(words, own, classes, rows))
+                        _, miss, sums = _scores(words, own, classes, rows)
+                        miss *= (-1 / sums)[:, None]
                         miss[np.arange(len(miss)), branches] += 1
                         touched, gradient = _sums_by_row(rows, miss)
-                        past = squares.take(touched, 0) + gradient ** 2
-                        squares[touched] = past
-                        own[touched] += rate * gradient / np.sqrt(past + np.float32(1e-3))
-            met = squares.sum(1)
+                        met[touched] += np.einsum("ij,ij->i", gradient, gradient)
+                        own[touched] += gradient * (rate / np.sqrt(met[touched] + np.float32(1e-3)))[:, None]
             for lo in range(0, n_rows if met.any() else 0, _PART_ROWS):
                 part = slice(lo, lo + _PART_ROWS)
                 yield pa.RecordBatch.from_arrays([pa.array([lo]), pa.array([met[part].tobytes()]), pa.array([own[part].tobytes()])], ["row", "met", "weights"])

@@ -81,7 +81,7 @@ def test_every_training_text_moves_the_weights_of_its_contexts(spark):
     for _, found, endings, of_text in lm._sequences(pa.array(texts)):
         at = lm.find(vocabulary.hashes, found)
         rows = lm._choices(vocabulary, at, lm._contexts(found, endings, at < 0, of_text), len(weights))[2]
-        assert weights[rows].any(-1).all()
+        assert all(weights[feature].any(-1).all() for feature in rows)
 
 
 def test_columns_named_like_results_are_replaced(spark):
@@ -93,11 +93,11 @@ def test_columns_named_like_results_are_replaced(spark):
 
 def test_gradients_are_summed_by_row():
     rng = np.random.default_rng(5)
-    rows, values = rng.integers(0, 40, (4, 50)) ** 2, rng.normal(size=(50, 3))
+    rows, values = [rng.integers(0, 400, n) ** 2 for n in (50, 20, 20)], rng.normal(size=(50, 3))
     touched, sums = lm._sums_by_row(rows, values)
-    assert touched.tolist() == sorted(set(rows.ravel().tolist()))
+    assert touched.tolist() == sorted(set(np.concatenate(rows).tolist()))
     for row, total in zip(touched, sums, strict=True):
-        assert np.allclose(total, ((rows == row).sum(0)[:, None] * values).sum(0))
+        assert np.allclose(total, sum(values[:len(feature)][feature == row].sum(0) for feature in rows))
 
 
 def test_empty_tables(spark):
