@@ -32,6 +32,7 @@ FEATURE_LEVELS = (None, 2, 2)  # from the root on, the levels that the word, the
 FREQUENT_SHARE = 2e-6  # so at most 500,000 words are frequent
 SLICE_TOKENS = 8_000_000
 LEAST_PARTS, ROW_TOKENS = 12, 32  # a training part sends back a whole weight table, so it has at least 32 tokens for each row
+LARGEST_WEIGHT = np.float32(20)
 END, START = np.uint64(1), np.uint64(2)  # hashes that stand for the ends and beginnings of texts
 _PART_ROWS, _STEP_TOKENS = 512, 4096
 
@@ -145,8 +146,7 @@ def _scores(vocabulary: Vocabulary, weights: np.ndarray, classes: np.ndarray, ro
     scores = vocabulary.log_shares.take(classes, 0)
     for feature in rows:
         scores[:len(feature)] += weights.take(feature, 0)
-    scores -= scores.max(1, keepdims=True)
-    raised = np.exp(scores)
+    raised = np.exp(scores)  # within the range of floats, as no weight is beyond LARGEST_WEIGHT
     return scores, raised, raised @ np.ones(BRANCHES, np.float32)
 
 
@@ -201,7 +201,9 @@ def train_weights(texts: DataFrame, vocabulary: Vocabulary, passes: int = 1, rat
                         miss[np.arange(len(miss)), branches] += 1
                         touched, gradient = _sums_by_row(rows, miss)
                         met[touched] += np.einsum("ij,ij->i", gradient, gradient)
-                        own[touched] += gradient * (rate / np.sqrt(met[touched] + np.float32(1e-3)))[:, None]
+                        gradient *= (rate / np.sqrt(met[touched] + np.float32(1e-3)))[:, None]
+                        gradient += own.take(touched, 0)
+                        own[touched] = gradient.clip(-LARGEST_WEIGHT, LARGEST_WEIGHT)
             for lo in range(0, n_rows if met.any() else 0, _PART_ROWS):
                 part = slice(lo, lo + _PART_ROWS)
                 yield pa.RecordBatch.from_arrays([pa.array([lo]), pa.array([met[part].tobytes()]), pa.array([own[part].tobytes()])], ["row", "met", "weights"])
