@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from botsight.operators import bayes as B
+from botsight.operators import features as FT
 from botsight.operators import models as M
 from botsight.plans import model_reports as MR
 
@@ -28,6 +29,12 @@ def test_spark_naive_bayes_matches_closed_form(toy):
         assert sum(__import__("math").exp(params[(label, j)]["log_theta"]) for j in range(3)) == pytest.approx(1.0)
 
 
+def test_bayes_sums_do_not_compute_the_features_again_for_each_slot(toy):
+    normalized = FT.normalize(toy, "features", "unit")
+    plan = B.bayes_parameters(normalized, 3, "unit")._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Filter" in line and "transform" in line for line in plan.splitlines())
+
+
 def test_bayes_margin_decides_prediction(toy):
     out = M.predict(M.fit("bayes", toy), toy, with_margin=True).collect()
     for r in out:
