@@ -52,17 +52,15 @@ def _dictionary(spark: SparkSession, op_codes_path: str):
 
 def parse_stream(lines: DataFrame, dictionary: DataFrame, output_dir: str, checkpoint: str,
                  available_now: bool = True, year: int | None = LOG_YEAR):
-    """Append parsed events to ``output_dir/events`` and bad lines to ``output_dir/quarantine``."""
+    """Append parsed events to ``output_dir/events`` and bad lines to ``output_dir/quarantine``.
+
+    Each table reads the batch's files itself: kept in memory, the text of a batch is many times as large as they are.
+    """
     out = output_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = PA.classify_lines(batch, dictionary, year).persist()
-        try:
-            write_batch(classified.where(F.col("reason").isNull()).select(*PA.EVENT_COLUMNS), batch_id, f"{out}/events")
-            write_batch(classified.where(F.col("reason").isNotNull())
-                        .select("line_id", "source", "reason", "line"), batch_id, f"{out}/quarantine")
-        finally:
-            classified.unpersist()
+        write_batch(PA.parse_action_log(batch, dictionary, year), batch_id, f"{out}/events")
+        write_batch(PA.quarantine_bad_lines(batch, dictionary, year), batch_id, f"{out}/quarantine")
 
     return _start(lines, handle, checkpoint, available_now)
 

@@ -36,6 +36,14 @@ def _arrive(path, inbox):
             os.link(os.path.join(path, name), os.path.join(inbox, f"{os.path.basename(path)}-{name}"))
 
 
+def test_event_stream_keeps_no_batch_in_memory(spark, data_root, scratch_dir, monkeypatch):
+    plans = []
+    write = J.write_batch
+    monkeypatch.setattr(J, "write_batch", lambda df, *args: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *args)))
+    assert J.streaming_event_parse(spark, os.path.join(data_root, "sf0.001"), scratch_dir).count() > 0
+    assert len(plans) == 2 and not any("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_event_stream_survives_restarts_exactly_once(spark, data_root, scratch_dir):
     data_dir = os.path.join(data_root, "sf0.001")
     parts = _split_log(spark, data_dir, os.path.join(scratch_dir, "parts"))
