@@ -6,6 +6,7 @@ ranked list under ``output_dir``, or under a new folder of the session's shared
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from multiprocessing.pool import ThreadPool
@@ -29,8 +30,10 @@ from .model_reports import KEY, materialized
 NEW_DAYS = 7
 PENALTIES = (0.0, 0.001, 0.01, 0.1)
 FOLDS = 3
-# Solvers run many short jobs; a few at once keep the executors busy.
-PARALLEL_FITS = 4
+# Solvers run many short jobs; some at once keep the executors busy.
+PARALLEL_FITS = 8
+# Examples that one task of a solver's step goes through; more tasks would cost more than they save.
+EXAMPLES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -119,6 +122,20 @@ def usable_folds(rows: DataFrame, folds: int = FOLDS) -> list[tuple[int, bool]]:
     return [(fold, len(labels[fold]) == 2) for fold in labels if len(others[fold]) == 2]
 
 
+@contextmanager
+def stored_for_fits(df: DataFrame):
+    """Write ``df`` once, read it back in as few parts as its size needs and keep it cached for the block."""
+    path = run_dir(df.sparkSession, "examples")
+    sinks.write_table(df, path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    # At least two parts: a union of one-part tables, such as the scores of all folds, would be a single task.
+    rows = stored.coalesce(stored.count() // EXAMPLES_PER_TASK + 2).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def fit_all(rows: DataFrame, settings: list[tuple[str, float | None, int]]) -> list[DataFrame]:
     """Held-out scores of each (model, penalty, fold), trained on the other folds; some fits run side by side."""
 
@@ -142,7 +159,9 @@ def compare_penalties(rows: DataFrame, penalties: tuple[float, ...] = PENALTIES)
     table = rows.sparkSession.createDataFrame(settings, "model string, penalty double")
     if folds:
         scores = reduce(DataFrame.unionByName, fit_all(rows, [(*s, fold) for s in settings for fold in folds]))
-        areas = CV.score_metrics(scores.select("model", "penalty", "fold", "label", "score"), ["model", "penalty", "fold"])
+        # The areas read the scores several times, so the models are applied once.
+        scores = scores.select("model", "penalty", "fold", "label", "score").checkpoint()
+        areas = CV.score_metrics(scores, ["model", "penalty", "fold"])
         areas = areas.groupBy("model", "penalty").agg(F.avg("area_roc").alias("mean_area_roc"))
     else:
         areas = table.select("model", "penalty", F.lit(None).cast("double").alias("mean_area_roc"))
@@ -154,7 +173,7 @@ def compare_penalties(rows: DataFrame, penalties: tuple[float, ...] = PENALTIES)
 def tune_penalties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The L2 penalties of the scoring models compared by cross-validation; the best are refitted on all rows and saved."""
     path = (output_dir or run_dir(spark, "tuned")).rstrip("/")
-    with materialized(with_folds(FT.normalize(DetectionInputs(spark, data_dir).features)).select(*KEY, "label", "features", "fold")) as rows:
+    with stored_for_fits(with_folds(FT.normalize(DetectionInputs(spark, data_dir).features)).select(*KEY, "label", "features", "fold")) as rows:
         sinks.write_table(compare_penalties(rows), f"{path}/penalties")
         report = spark.read.parquet(f"{path}/penalties")
         for r in report.where("is_best").collect():  # one row a model
@@ -165,7 +184,7 @@ def tune_penalties(spark: SparkSession, data_dir: str, output_dir: str | None =
 def doubtful_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All labelled actor-days ranked by how much a model that never saw their actor doubts the label."""
     path = (output_dir or run_dir(spark, "doubtful")).rstrip("/")
-    with materialized(with_folds(FT.normalize(DetectionInputs(spark, data_dir).features)).select(*KEY, "label", "is_flagged", "features", "fold")) as rows:
+    with stored_for_fits(with_folds(FT.normalize(DetectionInputs(spark, data_dir).features)).select(*KEY, "label", "is_flagged", "features", "fold")) as rows:
         folds = [fold for fold, _ in usable_folds(rows)]
         unscored = rows.where(~F.col("fold").isin(folds)).withColumn("score", F.lit(None).cast("double"))
         scored = [s.select(*unscored.columns) for s in fit_all(rows, [("logistic", None, fold) for fold in folds])]

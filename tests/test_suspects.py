@@ -96,3 +96,10 @@ def test_wrong_labels_are_doubted_first(spark, game, monkeypatch):
     monkeypatch.setattr(FT, "attach_labels", wrong)
     found = SU.doubtful_labels(spark, game).orderBy("rank").collect()
     assert len(found) == 14 * 30 and {r["actor_id"] for r in found[:15]} <= {"a03", "a04"}
+
+
+def test_solvers_get_small_examples_in_two_parts(spark):
+    examples = spark.range(300).select(F.col("id"), (F.col("id") % 2).cast("double").alias("label")).repartition(50)
+    with SU.stored_for_fits(examples) as rows:
+        assert rows.rdd.getNumPartitions() <= 2
+        assert sorted(rows.collect()) == sorted(examples.collect())
