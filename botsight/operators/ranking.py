@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Adds a 1-based ``rank`` following ``order``, which must be a total order."""
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", parts: int | None = None) -> DataFrame:
+    """Adds a 1-based ``rank`` following ``order``, which must be a total order; ``parts`` are sorted apart."""
     shared_dir(df.sparkSession)
-    ordered = (df.orderBy(*order)
+    in_order = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) if parts else df.orderBy(*order)
+    ordered = (in_order
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id()))
     ordered = ordered.checkpoint(eager=True)

@@ -12,16 +12,23 @@ from .sessions import first_copies
 SEQUENCE_LENGTHS = (2, 3, 4)
 # Events ordered together in one window; how many there are changes no result.
 BLOCK_EVENTS = 100_000
+# Events per task: a longer log gets more tasks, not larger ones.
+TASK_EVENTS = 500_000
 
 
-def placed_events(lines: DataFrame) -> DataFrame:
+def tasks_for(n_events: int) -> int:
+    """How many tasks share that many events."""
+    return n_events // TASK_EVENTS + 1
+
+
+def placed_events(lines: DataFrame, parts: int | None = None) -> DataFrame:
     """Each actor's events in order, numbered over all actors: ``place`` has no gaps.
 
     The order comes from a range-partitioned sort, so a bot that writes a tenth of
     all lines is spread over as many tasks as its events need.
     """
-    events = first_copies(lines).select("actor_id", "ts", "line_id", "op_id")
-    return global_rank(events, [F.col(c) for c in ("actor_id", "ts", "line_id")], "place")
+    events = first_copies(lines, parts).select("actor_id", "ts", "line_id", "op_id")
+    return global_rank(events, [F.col(c) for c in ("actor_id", "ts", "line_id")], "place", parts)
 
 
 def session_sequences(placed: DataFrame, lengths: tuple[int, ...] = SEQUENCE_LENGTHS, block_events: int = BLOCK_EVENTS) -> DataFrame:
@@ -31,6 +38,7 @@ def session_sequences(placed: DataFrame, lengths: tuple[int, ...] = SEQUENCE_LEN
     close the block before, so no run is cut; the session open at a block's start
     comes from one row per actor and block.
     """
+    parts = tasks_for(placed.count())
     index = F.floor((F.col("place") - 1) / block_events)
     overlap = (F.pmod(F.col("place") - 1, F.lit(block_events)) < max(lengths) - 1) & (index > 0)
     blocks = placed.withColumn("own", index).withColumn(
@@ -38,6 +46,7 @@ def session_sequences(placed: DataFrame, lengths: tuple[int, ...] = SEQUENCE_LEN
     is_session = F.col("op_id").isin(LOGIN_OP, LOGOUT_OP)
     mark = F.when(is_session, F.struct("place", "line_id", "op_id"))
     order = Window.partitionBy("actor_id", "block").orderBy("place")
+    blocks = blocks.repartition(parts, "actor_id", "block")
     blocks = blocks.withColumns({"action": F.when(~is_session, F.col("op_id")), "mark": mark})
     following = {f"next_{i}": F.lead("action", i).over(order) for i in range(1, max(lengths))}
     blocks = blocks.withColumns({**following, "open": F.last("mark", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))})
@@ -53,7 +62,7 @@ def session_sequences(placed: DataFrame, lengths: tuple[int, ...] = SEQUENCE_LEN
     runs = [F.concat(*[part for step in steps[:n] for part in (F.lit(" "), step)][1:]) for n in lengths]
     found = blocks.where(F.col("open.op_id") == LOGIN_OP).select(
         F.col("open.line_id").alias("login_line_id"), F.explode(F.array_compact(F.array(*runs))).alias("ops"))
-    return found.distinct()
+    return found.repartition(parts, "login_line_id").distinct()
 
 
 def typical_sequences(placed: DataFrame, flagged: DataFrame, min_share: float = 0.05, min_ratio: float = 2.0) -> DataFrame:

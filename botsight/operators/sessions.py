@@ -140,9 +140,15 @@ def session_gaps(events: DataFrame) -> DataFrame:
     return gaps.where(F.col("prev_op_id").isNotNull())
 
 
-def first_copies(lines: DataFrame) -> DataFrame:
-    """The events of parsed lines with their text; equal lines count once, with the smallest ``line_id``."""
-    return lines.groupBy("actor_id", "ts", "op_id", F.sha2("line", 256).alias("text")).agg(F.min("line_id").alias("line_id"))
+def first_copies(lines: DataFrame, parts: int | None = None) -> DataFrame:
+    """The events of parsed lines with their text; equal lines count once, with the smallest ``line_id``.
+
+    ``parts`` sets how many tasks compare them.
+    """
+    texts = lines.select("actor_id", "ts", "op_id", F.sha2("line", 256).alias("text"), "line_id")
+    if parts:
+        texts = texts.repartition(parts, "actor_id", "ts", "op_id", "text")
+    return texts.groupBy("actor_id", "ts", "op_id", "text").agg(F.min("line_id").alias("line_id"))
 
 
 def play_sessions(lines: DataFrame) -> DataFrame:

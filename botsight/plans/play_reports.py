@@ -21,4 +21,4 @@ def flagged_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_action_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of two to four actions typical of flagged play sessions, such as the fixed routines of plugins."""
     ctx = DetectionInputs(spark, data_dir)
-    return SQ.typical_sequences(SQ.placed_events(ctx.parsed), ctx.flagged)
+    return SQ.typical_sequences(SQ.placed_events(ctx.parsed, SQ.tasks_for(ctx.action_log.count())), ctx.flagged)

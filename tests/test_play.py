@@ -58,3 +58,10 @@ def test_lookalikes_in_a_large_group_and_beside_it(spark):
     assert set(found) == {f"n{i}" for i in range(300)} | {"near"}
     assert found["near"]["flagged_actor_id"] == "z"
     assert L.flagged_lookalikes(frame.where("NOT is_flagged"), 4).count() == 0
+
+
+def test_more_events_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(SQ, "TASK_EVENTS", 10)
+    rows = [(i + 1, "a", dt.datetime(2016, 4, 10), i, "A" if i else "5300030") for i in range(45)]
+    placed = spark.createDataFrame(rows, "place long, actor_id string, ts timestamp_ntz, line_id long, op_id string")
+    assert SQ.session_sequences(placed).rdd.getNumPartitions() == 5
