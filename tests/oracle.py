@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("action_log", "op_codes", "flagged_players", "flag_entries", "saved_features", "model_scores")
+TABLES = ("action_log", "op_codes", "flagged_players", "flag_entries", "saved_features", "model_scores", "documents")
 
 
 def data_root() -> str:
