@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import hashed_sample
+from .tables import hashed_sample, stored
+from .text import chunks, text_buffer
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind (its place in KINDS), start, end (exclusive), in code points
@@ -247,9 +248,14 @@ def fits_kind(kind: int, value: str) -> bool:
 
 
 def label_by_patterns(docs: DataFrame, most_docs: int = 3000) -> DataFrame:
-    """A small labelled table: about ``most_docs`` documents whose text has a digit or @, and their pattern spans."""
+    """A small labelled table: about ``most_docs`` documents whose text has a digit or @, and their pattern spans.
+
+    It is stored: a task that finds spans and learns from them would hold two Python
+    processes, and Spark keeps each process, with its memory, for later tasks.
+    """
     marked = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
-    return hashed_sample(marked, ["doc_id", "text"], most_docs).select("text", find_patterns(F.col("text")).alias("spans"))
+    labelled = hashed_sample(marked, ["doc_id", "text"], most_docs).select("text", find_patterns(F.col("text")).alias("spans"))
+    return stored(labelled, "labelled-texts")
 
 
 def learn_tagger(labelled: DataFrame, most_stretches: int = 6000) -> TaggingModel:
@@ -312,6 +318,7 @@ def all_spans(texts: list[str], model: TaggingModel) -> list[tuple[list[Span], l
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
+_MASKED_BYTES = 1 << 21
 
 
 def _span_rows(spans: Iterable[Span]) -> list[dict]:
@@ -353,14 +360,22 @@ def mask(text: str, spans: Iterable[Span]) -> str:
     return "".join([*out, text[done:]])
 
 
+def masked_texts(column: pa.Array, model: TaggingModel) -> pa.Array:
+    """The texts with all personal data masked; only a few at a time are Python objects."""
+    out = [pa.array([], pa.string())]
+    for first, last in chunks(text_buffer(column)[1], _MASKED_BYTES):
+        texts = column.slice(first, last - first).to_pylist()
+        found = all_spans([t or "" for t in texts], model)
+        out.append(pa.array([t and mask(t, chain(*f)) for t, f in zip(texts, found, strict=True)], pa.string()))
+    return pa.concat_arrays(out)
+
+
 def mask_personal_data(text: Column, model: TaggingModel) -> Column:
     """The text with all personal data masked; null stays null."""
 
     @F.arrow_udf("string")
     def masked(column: pa.Array) -> pa.Array:
-        texts = column.to_pylist()
-        found = all_spans([t or "" for t in texts], model)
-        return pa.array([t and mask(t, chain(*f)) for t, f in zip(texts, found, strict=True)], pa.string())
+        return masked_texts(column, model)
 
     return masked(text)
 

@@ -122,3 +122,26 @@ def test_masking_keeps_all_else(spark):
     found = docs.select(pd.find_personal_data(F.col("text"), model).alias("f")).collect()
     assert sum(len(r["f"]["matched"]) for r in found) == 2
     assert pd.learn_tagger(pd.label_by_patterns(docs.where("false"))).scores(["a"]).argmax() == 0
+
+
+def test_labelled_sample_is_read_from_files(spark):
+    """So tasks that learn from it run one Python process each, not a second one to find the patterns."""
+    docs = spark.createDataFrame(rows(["Call +1 (302) 555-8032 now", "nothing here"]), DOCUMENTS)
+    labelled = pd.label_by_patterns(docs)
+    assert "ArrowEvalPython" not in labelled._jdf.queryExecution().executedPlan().toString()
+    assert [(r["text"], len(r["spans"])) for r in labelled.collect()] == [("Call +1 (302) 555-8032 now", 1)]
+
+
+def test_few_texts_are_masked_at_a_time(spark, monkeypatch):
+    """Texts go through in runs of a bounded size; null, empty and longer ones keep their places."""
+    import numpy as np
+    import pyarrow as pa
+
+    texts = ["a" * 50, None, "", "mail a.b@c.example.com", "x 1 y", None, "b" * 9]
+    model = pd.TaggingModel({}, np.zeros((0, len(pd.KINDS) + 1)), np.zeros((len(pd.KINDS) + 1,) * 2))
+    sizes, all_spans = [], pd.all_spans
+    monkeypatch.setattr(pd, "_MASKED_BYTES", 30)
+    monkeypatch.setattr(pd, "all_spans", lambda part, model: sizes.append(len(part)) or all_spans(part, model))
+    got = pd.masked_texts(pa.array(["left out", *texts])[1:], model)
+    assert got.to_pylist() == [*texts[:3], "mail [email]", *texts[4:]]
+    assert sum(sizes) == len(texts) and len(sizes) > 2
