@@ -71,31 +71,36 @@ def _batch_days(action_log: DataFrame) -> list:
 EVENT_SCHEMA = "line_id bigint, actor_id string, ts timestamp_ntz, op_id string, day date, batch string"
 
 
-def merge_batch(ctx: DetectionInputs, batch_day, store_path: str, table_path: str) -> None:
-    """Add one receipt day's lines and merge the actor-days they touch into the table.
+def store_events(ctx: DetectionInputs, batch_days: list, store_path: str) -> None:
+    """Parse the lines of all these receipt days in one pass into a store partitioned by (day, batch).
 
-    Parsed events are kept in a store partitioned by (day, batch); writing a
-    batch replaces only its own partitions, so a repeated batch is idempotent.
-    Touched actor-days are recomputed from every stored event of their days
-    (partition pruning reads only those days) and replaced in the table of
+    Writing a batch again replaces its own partitions, so a repeated run is idempotent.
+    """
+    batch = F.coalesce(F.to_date("received_at").cast("string"), F.lit(str(None)))
+    lines = ctx.action_log.where(batch.isin([str(d) for d in batch_days]))
+    if batch_days[0] is not None:
+        # A time range reaches the parquet scan (row-group statistics; the log is written
+        # in receipt order), so a run for one new day does not read the whole log.
+        lines = lines.where(F.col("received_at") >= F.lit(str(batch_days[0])).cast("timestamp_ntz"))
+    events = ctx.with_lines(lines).parsed.select("line_id", *KEY, "ts", "op_id", batch.alias("batch"))
+    # Few files a partition, however many tasks have read its lines.
+    sinks.write_partitioned(events.hint("rebalance", "day", "batch"), store_path, ["day", "batch"])
+
+
+def merge_batch(ctx: DetectionInputs, batch_day, waiting: list, store_path: str, table_path: str) -> None:
+    """Merge the actor-days that one receipt day's stored events touch into the table.
+
+    Touched actor-days are recomputed from the stored events of their days
+    (partition pruning reads only those days), without those of the ``waiting``
+    receipt days, whose turn comes later.  They are replaced in the table of
     current actor-days, of which only the touched days are rewritten.
     """
-    spark = ctx.spark
-    batch = str(batch_day)
-    # A time range on the raw lines reaches the parquet scan (row-group
-    # statistics; the log is written in receipt order), so a batch reads
-    # only its own day of lines rather than the whole log.
-    start = F.lit(str(batch_day)).cast("timestamp_ntz")
-    lines = ctx.action_log.where((F.col("received_at") >= start)
-                                 & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
-    received = ctx.with_lines(lines).parsed
-    new_events = received.select("line_id", *KEY, "ts", "op_id").withColumn("batch", F.lit(batch))
-    sinks.write_partitioned(new_events, store_path, ["day", "batch"])
-    stored = sinks.read_if_there(spark, store_path, EVENT_SCHEMA)
-    touched = stored.where(F.col("batch") == batch).select(*KEY).distinct()
+    stored = sinks.read_if_there(ctx.spark, store_path, EVENT_SCHEMA)
+    touched = stored.where(F.col("batch") == str(batch_day)).select(*KEY).distinct()
     touched_days = [r["day"] for r in touched.select("day").distinct().collect()]
     if touched_days:
-        day_events = stored.where(F.col("day").isin(touched_days)).join(touched, KEY, "left_semi")
+        received = stored.where(F.col("day").isin(touched_days) & ~F.col("batch").isin([str(d) for d in waiting]))
+        day_events = received.join(touched, KEY, "left_semi")
         current.update(touched, ctx.with_events(day_events.drop("batch")).rated, table_path)
 
 
@@ -106,10 +111,11 @@ def run_daily_upsert(ctx: DetectionInputs, output_dir: str) -> DataFrame:
     out = output_dir.rstrip("/")
     progress = f"{out}/progress"
     done = {r["batch"] for r in sinks.read_if_there(spark, progress, "batch string").collect()}
-    for batch_day in _batch_days(ctx.action_log):
-        if str(batch_day) in done:
-            continue
-        merge_batch(ctx, batch_day, f"{out}/events", f"{out}/actor_days")
+    batch_days = [d for d in _batch_days(ctx.action_log) if str(d) not in done]
+    if batch_days:
+        store_events(ctx, batch_days, f"{out}/events")
+    for i, batch_day in enumerate(batch_days):
+        merge_batch(ctx, batch_day, batch_days[i + 1:], f"{out}/events", f"{out}/actor_days")
         marker = spark.createDataFrame([(str(batch_day),)], "batch string")
         marker.write.mode("append").parquet(progress)
     return current.features(spark, f"{out}/actor_days", ctx.flagged, ctx.on_missing_day).select(*FEATURE_COLUMNS)

@@ -66,6 +66,27 @@ def test_day_whose_last_row_stops_qualifying_becomes_empty(spark, scratch_dir):
     assert I.run_daily_upsert(later, scratch_dir).count() == later.features.count() == 0
 
 
+def test_lines_are_parsed_once_and_count_from_their_receipt_day_on(spark, scratch_dir, monkeypatch):
+    """All new receipt days are stored in one pass; a run stopped between two of them shows only the first."""
+    late = (3, "2016-03-01 13:00:00 LOGIN|[5300030]p5,s")
+    ctx, first_day = _made_up(spark, [*SESSION, late]), _made_up(spark, SESSION)
+    merge, write, stores = I.merge_batch, I.sinks.write_partitioned, []
+
+    def stop_at_second(ctx, batch_day, *args):
+        if batch_day.day == 3:
+            raise InterruptedError
+        merge(ctx, batch_day, *args)
+
+    monkeypatch.setattr(I.sinks, "write_partitioned", lambda df, path, *args: (stores.append(path), write(df, path, *args)))
+    monkeypatch.setattr(I, "merge_batch", stop_at_second)
+    with pytest.raises(InterruptedError):
+        I.run_daily_upsert(ctx, scratch_dir)
+    assert stores.count(f"{scratch_dir}/events") == 1
+    assert _rows(I.current.features(spark, f"{scratch_dir}/actor_days", ctx.flagged)) == _rows(first_day.features) != []
+    monkeypatch.setattr(I, "merge_batch", merge)
+    assert _rows(I.run_daily_upsert(ctx, scratch_dir)) == _rows(ctx.features) == []
+
+
 def test_labels_follow_the_current_flagged_list(spark, scratch_dir):
     assert [r["label"] for r in I.run_daily_upsert(_made_up(spark, SESSION), scratch_dir).collect()] == [1.0]
     grown = _made_up(spark, SESSION, [("2016-03-01", "p5")])
