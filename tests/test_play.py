@@ -60,6 +60,28 @@ def test_lookalikes_in_a_large_group_and_beside_it(spark):
     assert L.flagged_lookalikes(frame.where("NOT is_flagged"), 4).count() == 0
 
 
+def _alike_but_not_enough(spark, n):
+    """Flagged and other rows, n of each, that share buckets though no two of them are near enough."""
+    return spark.createDataFrame([(f"{side}{i}", DAY, side == "f", [0.8, 0.6] if side == "f" else [0.3, math.sqrt(0.91)]) for side in "fn" for i in range(n)],
+                                 "actor_id string, day date, is_flagged boolean, features array<double>")
+
+
+def test_rows_sent_for_lookalikes_grow_with_the_rows_not_their_pairs(spark):
+    sent = [L.in_blocks(_alike_but_not_enough(spark, n), 2).count() for n in (20, 200)]
+    assert 0 < sent[1] == 10 * sent[0]
+    assert L.flagged_lookalikes(_alike_but_not_enough(spark, 20), 2).count() == 0
+
+
+def test_blocks_of_a_large_bucket_compare_every_pair(spark):
+    rows = L.in_blocks(_alike_but_not_enough(spark, 30), 2, block_rows=7).collect()
+    cells = Counter((r["bucket"], r["block"], r["flagged_block"], r["is_flagged"]) for r in rows)
+    met = Counter()
+    for (*cell, is_flagged), n in cells.items():
+        if is_flagged:
+            met[cell[0]] += n * cells[(*cell, False)]
+    assert met and set(met.values()) == {30 * 30}
+
+
 def test_more_events_get_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(SQ, "TASK_EVENTS", 10)
     rows = [(i + 1, "a", dt.datetime(2016, 4, 10), i, "A" if i else "5300030") for i in range(45)]
