@@ -27,6 +27,7 @@ _TOKEN_KINDS[[0x20, *range(0x09, 0x0E)]] = 0
 _TOKEN_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
 _TOKEN_KINDS[[ord("'"), *range(0x80, 0x100)]] = 4
 _KNOWN_WORDS = 600_000
+_RUN_WORDS, _MARK = 100, "|"
 
 
 class WordTokenizer:
@@ -41,6 +42,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -48,15 +50,34 @@ class WordTokenizer:
         self.starts = self.lengths = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one after the other, and how many each has.
+
+        A run of words is tokenised as one text with a mark after each, which costs much less than many short texts.
+        """
+        ids, lengths = [], []
+        runs = [words[i:i + _RUN_WORDS] for i in range(0, len(words), _RUN_WORDS)]
+        marked = self.tokenizer.encode_batch_fast(["".join(f"{word} {_MARK} " for word in run) for run in runs], add_special_tokens=False)
+        for run, encoding in zip(runs, marked, strict=True):
+            own = np.array(encoding.ids, np.uint32)
+            ends = np.flatnonzero(np.isin(own, self.mark))
+            if len(ends) == len(run):
+                ids.append(np.delete(own, ends))
+                lengths.append(np.diff(ends, prepend=-1) - 1)
+            else:  # some word holds the mark itself
+                single = [e.ids for e in self.tokenizer.encode_batch_fast(run, add_special_tokens=False)]
+                ids += [np.array(x, np.uint32) for x in single]
+                lengths.append(np.array([len(x) for x in single]))
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        new = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, new), np.int64, len(new))
+        new, lengths = self._ids_of(texts)
         keys = np.concatenate([self.keys, hashes])
         starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         lengths = np.concatenate([self.lengths, lengths])
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")  # merges the two sorted parts, whose sizes differ much
         self.keys, self.starts, self.lengths = keys[order], starts[order], lengths[order]
-        self.ids = np.concatenate([self.ids, *new])
+        self.ids = np.concatenate([self.ids, new])
 
     def encode(self, column: pa.Array, end_id: int) -> pa.Array:
         """Each text's ids, then ``end_id``, as little-endian unsigned 32-bit numbers."""

@@ -34,6 +34,15 @@ def test_plan_opens_as_many_sequences_as_placing_one_by_one(lengths):
     assert len(opened) == best_fit_decreasing(lengths, 30)
 
 
+def test_runs_of_words_give_each_word_its_own_ids():
+    """Words are tokenised many at a time, also beside one that holds the mark set between them."""
+    ours = WordTokenizer(TOKENIZER)
+    for extra in ([], ["||", "|"]):
+        words = [f"word{i}" for i in range(150)] + ["É", "\u00a0", *extra]
+        ids, lengths = ours._ids_of(words)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == [ours.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+
 @given(st.lists(st.text(st.one_of(st.sampled_from(" \n'aBst.,!1é»́ ßİ<|>"), st.characters(exclude_categories=["Cs"])), max_size=25), max_size=8))
 @settings(max_examples=150, deadline=None)
 def test_word_by_word_ids_equal_whole_text_ids(texts):
