@@ -45,6 +45,7 @@ class Pieces:
                 if self.texts[-1] and " " not in piece.lstrip(" "):
                     normal.append((-model.get_score(i), i, piece))
         self.lengths = np.fromiter(map(len, self.texts), np.int64, len(self.texts))
+        self._spelled, self._starts = np.frombuffer(b"".join(self.texts), np.uint8), np.cumsum(self.lengths) - self.lengths
         self.bytes = {self.texts[i]: i for i in range(model.get_piece_size()) if model.is_byte(i)}
         total = np.log(np.sum(1 / (np.arange(len(normal)) + 10)))
         self.known = {piece: (i, float(-np.log(rank + 10) - total)) for rank, (_, i, piece) in enumerate(sorted(normal))}
@@ -76,7 +77,7 @@ class Pieces:
 
     def spell(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text that pieces stand for; a whole text's begins with a space of its own."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist()))
+        return self._spelled[spread(self._starts[ids], self.lengths[ids])].tobytes()
 
 
 def parts_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -129,7 +130,9 @@ class Lattices:
     def nodes_of(self, parts: pa.Array) -> np.ndarray:
         """The first node of each part's lattice.  Lattices of earlier calls are forgotten when they take too much memory."""
         coded = parts.dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        data, offsets = text_buffer(coded.dictionary)
+        data, offsets = data.tobytes(), offsets.tolist()
+        words = [data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         if len(self.piece) > _MOST_ARCS or self.word_bytes > _MOST_WORD_BYTES:
             self.clear()
         self._add([w for w in words if w not in self.words])
@@ -140,8 +143,10 @@ class Lattices:
         if not new:
             return
         # Every character is a node, and so is the end after each word.
-        characters = np.frombuffer(b"".join(new).decode().encode("utf-32-le"), np.uint32)
-        sizes = np.fromiter((len(w.decode()) for w in new), np.int64, len(new))
+        joined, lengths = b"".join(new), np.fromiter(map(len, new), np.int64, len(new))
+        characters = np.frombuffer(joined.decode().encode("utf-32-le"), np.uint32)
+        # Bytes 0x80 to 0xBF continue a character.
+        sizes = np.add.reduceat((np.frombuffer(joined, np.uint8) & 0xC0) != 0x80, np.cumsum(lengths) - lengths, dtype=np.int64)
         ends_at = np.cumsum(sizes + 1) - 1
         starts_at = ends_at - sizes
         codes = np.full(len(characters) + len(new), _WORD_END, np.int64)
