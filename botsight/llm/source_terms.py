@@ -1,32 +1,30 @@
 """How the sources of a language differ in the terms they use.
 
-``CountVectorizer`` counts each language's terms exactly, one sparse vector a document.  Sums of these
-vectors by source, and by language, give every term's share of each, in whole numbers.  Sources are then
-compared in pairs: blocks of terms meet blocks of sources, and a term that neither of a pair uses is
+Tasks count the terms of many texts at once, by language and source.  Sums of these counts by source, and
+by language, give every term's share of each, in whole numbers.  Sources are then compared in pairs: blocks of terms meet blocks of sources, and a term that neither of a pair uses is
 accounted for without being looked at.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import stored
+from .text import Words, chunks, lower, mix, spread, text_buffer
 
 LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 SCALE = 1_000_000_000
 TOP_TERMS = 50
-_MOST_TERMS = 2**31 - 1
-# ASCII characters as terms see them: A-Z in lower case, and a space for all but letters.
-_ASCII = "".join(map(chr, range(128)))
-_TERM_ASCII = "".join(c.lower() if c.isalpha() else " " for c in _ASCII)
+# Terms are runs of letters and of anything outside ASCII.
+_TERM_KINDS = np.zeros(256, np.uint8)
+_TERM_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = 4
+_COUNTED_BYTES = 1 << 23  # of text, for each set of counts
 
 
 @dataclass(frozen=True)
@@ -37,12 +35,32 @@ class Blocks:
     sources: int = 256
 
 
-def terms_of(text: Column) -> Column:
-    """The text's runs of letters, and of anything outside ASCII, with A-Z in lower case.
-
-    Empty terms stand between neighbouring separators and at the start, so every document has one.
-    """
-    return F.split(F.concat(F.lit(" "), F.translate(text, _ASCII, _TERM_ASCII)), " ")
+def _counts(data: np.ndarray, offsets: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """(group, term, occurrences, documents) for the terms of some texts, each of which belongs to a group."""
+    found = []
+    for first, last in chunks(offsets):
+        words = Words(data[offsets[first]:offsets[last]], offsets[first:last + 1], _TERM_KINDS)
+        text = np.repeat(np.arange(first, last), words.counts)
+        _, at, n = np.unique(words.hashes ^ mix(text.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+        found.append((words.hashes[at], group[text[at]], n, words.starts[at] + offsets[first], (words.ends - words.starts)[at]))
+    hashes, groups, n, starts, lengths = (np.concatenate(x) for x in zip(*found, strict=True))
+    _, at, same = np.unique(hashes ^ mix(groups.astype(np.uint64) + np.uint64(1)), return_index=True, return_inverse=True)
+    letters = lower(data[spread(starts[at], lengths[at])])
+    ends = np.append(0, np.cumsum(lengths[at]))
+    terms = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(letters)).cast(pa.string())
+    return groups[at], terms, np.bincount(same, n, len(at)).astype(np.int64), np.bincount(same, minlength=len(at))
+
+
+def _count_batches(batches):
+    for batch in batches:
+        lang, source = (batch[name].dictionary_encode() for name in ("lang", "source"))
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        data, offsets = text_buffer(batch["text"])
+        for first, last in chunks(offsets, _COUNTED_BYTES):
+            own, terms, n, documents = _counts(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], group[first:last])
+            of_lang, of_source = np.divmod(own, len(source.dictionary))
+            yield pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(of_lang)), source.dictionary.take(pa.array(of_source)), terms, pa.array(n), pa.array(documents)],
+                                             ["lang", "source", "term", "n", "documents"])
 
 
 def share(n: str, total: str, terms: str) -> Column:
@@ -55,17 +73,10 @@ def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Data
 
     ``docs`` has text, lang and source without nulls.
     """
-    languages = [r["lang"] for r in docs.groupBy("lang").count().where(F.col("count") >= least_documents).collect()]
-    counted = [docs.sparkSession.createDataFrame([], "lang string, source string, term string, n long")]
-    for lang in sorted(languages):
-        own = docs.where(F.col("lang") == lang).select("source", terms_of(F.col("text")).alias("terms"))
-        model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=least_documents, vocabSize=_MOST_TERMS).fit(own)
-        entries = model.transform(own).select("source", F.unwrap_udt("counts").alias("v"))
-        entries = entries.select("source", F.inline(F.arrays_zip("v.indices", "v.values")))
-        sums = entries.groupBy("source", "indices").agg(F.sum("values").cast("long").alias("n"))
-        names = docs.sparkSession.createDataFrame(pa.table({"indices": pa.array(range(len(model.vocabulary)), pa.int32()), "term": pa.array(model.vocabulary, pa.string())}))
-        counted.append(sums.join(names.where("term <> ''"), "indices").select(F.lit(lang).alias("lang"), "source", "term", "n"))
-    return reduce(DataFrame.union, counted)
+    counted = docs.select("lang", "source", "text").mapInArrow(_count_batches, "lang string, source string, term string, n long, documents long")
+    counted = stored(counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "all-term-counts")
+    frequent = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents)
+    return counted.join(frequent, ["lang", "term"], "left_semi").select("lang", "source", "term", "n")
 
 
 def _pair_sums(cells: DataFrame, block_sources: int) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 from corpora import DOCUMENTS, ODD_TEXTS, assert_matches_sql, rows, sentence
 from pyspark.sql import functions as F
 
@@ -31,6 +32,15 @@ def test_blocks_of_sources_and_terms(spark):
     assert_matches_sql(st.source_divergence(docs, blocks=st.Blocks(terms=20, sources=4)), SOURCE_DIVERGENCE_SQL, docs)
 
 
+def test_texts_counted_in_parts(spark, monkeypatch):
+    """A task that counts a few bytes of text at a time gives the same counts in more rows."""
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "en", "fr"], "source": ["a", "b", "a"], "text": ["One one É", "one2two", None]})
+    whole = {("en", "a", "one", 2, 1), ("en", "a", "É", 1, 1), ("en", "b", "one", 1, 1), ("en", "b", "two", 1, 1)}
+    for size in (1, 1000):
+        monkeypatch.setattr(st, "_COUNTED_BYTES", size)
+        assert {tuple(row.values()) for part in st._count_batches([batch]) for row in part.to_pylist()} == whole
+
+
 def test_empty_table_and_other_columns(spark):
     docs = spark.createDataFrame(rows(["a b"]), DOCUMENTS).withColumns({"term": F.lit(1), "n": F.lit(2)})
     assert st.source_divergence(docs.where("false")).count() == 0
